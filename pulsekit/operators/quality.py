@@ -313,3 +313,20 @@ def history_rows(flagged: DataFrame, params: QualityParams = DEFAULT_PARAMS) ->
             F.coalesce("customer_failures", empty).alias("customer_failures"),
         )
     )
+
+
+def dimension_rates(flagged: DataFrame, window_s: int = 300, time_col: str = "arrived_at") -> DataFrame:
+    """Rule failures and dead-lettered rows per quality dimension and arrival window."""
+    dims = sorted({r.dimension for r in ROW_RULES})
+    step = window_s * 1_000_000
+    win = F.timestamp_micros(F.floor(F.unix_micros(F.col(time_col)) / F.lit(step)).cast("long") * F.lit(step))
+    crit = F.col("severity") == "critical"
+    per_row = []
+    for d in dims:
+        fails = sum((F.col(_col_name(r)).cast("long") for r in ROW_RULES if r.dimension == d), F.lit(0).cast("long"))
+        per_row.append(F.struct(F.lit(d).alias("dimension"), fails.alias("n"), (crit & (fails > 0)).alias("dl")))
+    exploded = flagged.select(win.alias("window_start"), F.inline(F.array(*per_row))).where(F.col("n") > 0)
+    agg = exploded.groupBy("window_start", "dimension").agg(
+        F.sum("n").alias("rule_failures"), F.count_if("dl").alias("dead_lettered"))
+    return agg.select("window_start", "dimension", "rule_failures", "dead_lettered",
+                      (F.col("rule_failures") / F.lit(float(window_s))).alias("rate"))

@@ -102,3 +102,17 @@ def failure_reason(out: DataFrame) -> F.Column:
         .when(kind == "deserialization_error", F.lit("payload is not a decodable reading"))
     )
     return F.concat(kind, F.lit(": "), detail)
+
+
+def stage_counts(out: DataFrame) -> DataFrame:
+    """Messages per decoded customer id at each stage, with a '*' totals row.
+
+    Undecodable messages and null ids share the row with a null customer_id.
+    """
+    kind = F.col("failure_kind")
+    aggs = [F.count(F.lit(1)).alias("consumed"), F.count_if(F.col("outcome") == "stored").alias("stored")]
+    aggs += [F.count_if(kind == k).alias(k) for k in FAILURE_KINDS]
+    per = out.groupBy("customer_id").agg(*aggs)
+    cols = ["consumed", "stored", *FAILURE_KINDS]
+    totals = per.agg(*[F.sum(c).cast("long").alias(c) for c in cols]).select(F.lit("*").alias("customer_id"), *cols)
+    return per.unionByName(totals)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators import analytics, decode, quality, validate
+from ..operators import (analytics, deadletter, decode, detect, history, metrics, monitor_stats, quality, reports,
+                         validate)
 from ..sources.tables import read_table
 from . import ingest
 
@@ -219,3 +220,224 @@ def ingest_readings(spark, data_dir):
     return ingest_outcomes(spark, data_dir).select(
         "partition", "offset", "outcome", "failure_kind", "customer_id", "heart_rate", "event_ts",
         "is_anomaly", "anomaly_type")
+
+
+# --- device monitor ------------------------------------------------------------
+
+def _device_inputs(spark, data_dir, as_of=None):
+    raw = _t(spark, data_dir, "raw_messages")
+    decoded = decode.decode_readings(decode.unique_messages(raw))
+    readings = detect.device_readings(decoded)
+    if as_of is None:
+        as_of_us = raw.select(F.max(F.unix_micros("arrived_at"))).scalar()
+    else:
+        as_of_us = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    return readings, as_of_us
+
+
+def device_status(spark, data_dir, as_of=None):
+    readings, as_of_us = _device_inputs(spark, data_dir, as_of)
+    return detect.device_status(readings, as_of_us)
+
+
+def spikes(spark, data_dir):
+    readings, _ = _device_inputs(spark, data_dir)
+    return detect.spikes(detect.with_neighbours(readings))
+
+
+def sustained_anomalies(spark, data_dir):
+    readings, _ = _device_inputs(spark, data_dir)
+    return detect.sustained_anomalies(readings)
+
+
+def device_delays(spark, data_dir, as_of=None):
+    readings, as_of_us = _device_inputs(spark, data_dir, as_of)
+    return detect.device_delays(detect.silences(detect.with_neighbours(readings), as_of_us), as_of_us)
+
+
+def device_failures(spark, data_dir, as_of=None):
+    readings, as_of_us = _device_inputs(spark, data_dir, as_of)
+    return detect.device_failures(detect.silences(detect.with_neighbours(readings), as_of_us))
+
+
+def _cooldown_decisions(spark, data_dir, as_of=None):
+    readings, as_of_us = _device_inputs(spark, data_dir, as_of)
+    cands = detect.candidates(detect.with_neighbours(readings), readings, as_of_us)
+    return detect.cooldown(session.cut_lineage(cands))
+
+
+def alert_cooldown(spark, data_dir, as_of=None):
+    d = _cooldown_decisions(spark, data_dir, as_of)
+    return d.select("alert_type", "customer_id", F.timestamp_micros("_at").alias("at"), "partition", "offset",
+                    "emitted")
+
+
+def device_monitor(spark, data_dir, as_of=None):
+    return detect.alert_feed(_cooldown_decisions(spark, data_dir, as_of))
+
+
+def consecutive_errors(spark, data_dir):
+    raw = _t(spark, data_dir, "raw_messages")
+    checked = validate.validate_structure(decode.decode_readings(decode.unique_messages(raw)))
+    good = F.col("decoded") & F.coalesce(F.col("valid"), F.lit(False))
+    return detect.consecutive_errors(checked, good)
+
+
+def running_quality(spark, data_dir):
+    checked = validate.validate_structure(_decoded(spark, data_dir).where("decoded"))
+    return monitor_stats.running_quality(checked)
+
+
+# --- quality history -----------------------------------------------------------
+
+def _batches(spark, data_dir):
+    return history.unique_batches(_t(spark, data_dir, "dq_snapshots"))
+
+
+def dq_lifetime_summary(spark, data_dir):
+    return history.lifetime_summary(_batches(spark, data_dir))
+
+
+def dq_top_rules(spark, data_dir, n=10):
+    return history.top_failing(_batches(spark, data_dir), "rule_map", "rule_name", n)
+
+
+def dq_top_customers(spark, data_dir, n=10):
+    return history.top_failing(_batches(spark, data_dir), "customer_map", "customer_id", n)
+
+
+def dq_trend(spark, data_dir, as_of=None, window_minutes=60):
+    b = _batches(spark, data_dir)
+    return history.trend(b, _as_of(b, "recorded_at", as_of), window_minutes)
+
+
+def dq_breaker_trips(spark, data_dir, as_of=None, window_minutes=60):
+    b = _batches(spark, data_dir)
+    return history.breaker_trips(b, _as_of(b, "recorded_at", as_of), window_minutes)
+
+
+def dq_daily_report(spark, data_dir):
+    return history.daily_report(_batches(spark, data_dir)).drop("top_rule_map", "top_customer_map")
+
+
+def dq_weekly_report(spark, data_dir):
+    return history.weekly_report(_batches(spark, data_dir))
+
+
+def dq_report_severity(spark, data_dir):
+    return history.report_severity(history.daily_report(_batches(spark, data_dir)))
+
+
+def dq_status_report(spark, data_dir, as_of=None):
+    b = _batches(spark, data_dir)
+    return history.status_report(b, _as_of(b, "recorded_at", as_of))
+
+
+# --- ingest reports and stage counts ---------------------------------------------
+
+def _outcomes_and_failures(spark, data_dir):
+    out = session.cut_lineage(ingest_outcomes(spark, data_dir))
+    return out, device_failures(spark, data_dir)
+
+
+def daily_report(spark, data_dir):
+    return reports.daily_report(*_outcomes_and_failures(spark, data_dir))
+
+
+def weekly_report(spark, data_dir):
+    return reports.weekly_report(*_outcomes_and_failures(spark, data_dir))
+
+
+def monthly_report(spark, data_dir):
+    return reports.monthly_report(*_outcomes_and_failures(spark, data_dir))
+
+
+def period_to_date(spark, data_dir, as_of=None):
+    out = ingest_outcomes(spark, data_dir)
+    raw = _t(spark, data_dir, "raw_messages")
+    return reports.period_to_date(out, _as_of(raw, "arrived_at", as_of))
+
+
+def stage_counts(spark, data_dir):
+    return ingest.stage_counts(ingest_outcomes(spark, data_dir))
+
+
+def dimension_rates(spark, data_dir):
+    return quality.dimension_rates(_flagged(spark, data_dir))
+
+
+# --- dead letters ----------------------------------------------------------------
+
+def dlq_envelope(spark, data_dir):
+    out = ingest_outcomes(spark, data_dir)
+    env = deadletter.envelopes(out, ingest.failure_reason(out))
+    return env.select("partition", "offset", "original_value", "reason_kind", "failure_reason", "original_topic",
+                      "original_partition", "original_offset", "retry_count", "failed_at")
+
+
+def dlq_inspect(spark, data_dir):
+    return deadletter.inspect(_t(spark, data_dir, "dead_letters")).select(
+        "partition", "offset", "original_value", "failure_reason", "reason_kind", "retry_count",
+        "original_partition", "original_offset")
+
+
+def _replayed(spark, data_dir):
+    inspected = deadletter.inspect(_t(spark, data_dir, "dead_letters"))
+    return deadletter.replay(inspected, _t(spark, data_dir, "customer_profiles"))
+
+
+def dlq_replay(spark, data_dir):
+    return _replayed(spark, data_dir).select("partition", "offset", "outcome", "new_retry_count", "wait_seconds",
+                                             "customer_id", "heart_rate")
+
+
+def dlq_requeue(spark, data_dir):
+    return deadletter.requeue(_replayed(spark, data_dir))
+
+
+def dlq_stats(spark, data_dir):
+    return deadletter.stats(_t(spark, data_dir, "dead_letters"), _replayed(spark, data_dir))
+
+
+def dlq_depth_alert(spark, data_dir, threshold=100):
+    return deadletter.depth_alert(_t(spark, data_dir, "dead_letters"), threshold)
+
+
+# --- metric series -----------------------------------------------------------------
+
+def _samples(spark, data_dir):
+    return metrics.unique_samples(_t(spark, data_dir, "metric_samples"))
+
+
+def windowed_rates(spark, data_dir, window_s=300):
+    return metrics.windowed_rates(_samples(spark, data_dir), window_s)
+
+
+def top_rule_rates(spark, data_dir, n=10):
+    return metrics.top_rule_rates(_samples(spark, data_dir), n)
+
+
+def windowed_mean(spark, data_dir):
+    return metrics.windowed_mean(_samples(spark, data_dir))
+
+
+def histogram_quantiles(spark, data_dir):
+    return metrics.histogram_quantiles(_samples(spark, data_dir))
+
+
+def gauge_series(spark, data_dir, step_s=60):
+    return metrics.gauge_series(_samples(spark, data_dir), step_s)
+
+
+_EPISODE_COLUMNS = ("alert_name", "instance", "started_at", "fired_at", "resolved_at", "severity")
+
+
+def service_down_alerts(spark, data_dir):
+    return metrics.hold_episodes(_samples(spark, data_dir), metrics.gauge_rules(metrics.SERVICE_DOWN_RULES)).select(
+        *_EPISODE_COLUMNS)
+
+
+def dq_score_alerts(spark, data_dir):
+    s = _samples(spark, data_dir)
+    return metrics.hold_episodes(s, metrics.gauge_rules(metrics.DQ_SCORE_RULES), series=("instance", "metric")).select(
+        *_EPISODE_COLUMNS)

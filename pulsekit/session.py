@@ -29,3 +29,17 @@ def work_dir(spark: SparkSession) -> str | None:
         return spark.sparkContext.getCheckpointDir()
     except Exception:
         return None
+
+
+def cut_lineage(df):
+    """Materialise df into the cluster's checkpoint folder and return the reloaded frame.
+
+    Used where a plan would otherwise repeat a large upstream plan in several
+    joins. A checkpoint survives the loss of executors. Without a checkpoint
+    folder the frame is returned unchanged: results stay the same, only the
+    plan stays larger.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
