@@ -16,11 +16,16 @@ from ..functions.timecols import HOUR, hour_start, micros, seconds_between, utc_
 from .validate import DEFAULT_LIMITS, Limits
 
 STORED_COLUMNS = ("id", "customer_id", "heart_rate", "timestamp", "is_anomaly", "anomaly_type")
-NEWEST_FIRST = (F.col("timestamp").desc(), F.col("id").desc())
 
 
-def _ranked(df: DataFrame, n: int, order: tuple[Column, ...] = NEWEST_FIRST) -> DataFrame:
+def newest_first() -> tuple[Column, Column]:
+    """Newest first: greater timestamp, ties to the greater id."""
+    return (F.col("timestamp").desc(), F.col("id").desc())
+
+
+def _ranked(df: DataFrame, n: int, order: tuple[Column, ...] | None = None) -> DataFrame:
     """The first n rows by `order`, with rank 1..n. Sort + limit keeps n rows per task."""
+    order = order or newest_first()
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
@@ -31,7 +36,7 @@ def _last_hour(ts: Column, as_of: Column) -> Column:
 
 def latest_per_customer(readings: DataFrame) -> DataFrame:
     """Newest stored reading of every customer; ties to the greater id."""
-    w = Window.partitionBy("customer_id").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("customer_id").orderBy(*newest_first())
     return readings.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*STORED_COLUMNS)
 
 
@@ -124,7 +129,7 @@ def _log_with_names(log: DataFrame, customers: DataFrame) -> DataFrame:
 
 def recent_anomalies(log: DataFrame, customers: DataFrame, n: int = 50) -> DataFrame:
     """Newest n anomaly log rows of registered customers, with their names."""
-    return _log_with_names(log, customers).orderBy(*NEWEST_FIRST).limit(n)
+    return _log_with_names(log, customers).orderBy(*newest_first()).limit(n)
 
 
 def anomalies_last_hour(log: DataFrame, customers: DataFrame, as_of: Column) -> DataFrame:
@@ -171,7 +176,7 @@ def rolling_average(readings: DataFrame, customer: str = "CUST-001", n: int = 50
         "id", "customer_id", "timestamp", "heart_rate",
         round_ratio(F.sum(F.col("heart_rate").cast("long")).over(w), F.count(F.lit(1)).over(w), 1).alias("rolling_avg"),
     )
-    return with_avg.orderBy(*NEWEST_FIRST).limit(n)
+    return with_avg.orderBy(*newest_first()).limit(n)
 
 
 def ingestion_delay(readings: DataFrame, as_of: Column) -> DataFrame:
@@ -230,7 +235,7 @@ def kpi_summary(readings: DataFrame, log: DataFrame, customers: DataFrame, recen
                 anomaly_cap: int = 100) -> DataFrame:
     """Headline figures in one row, each a scalar subquery over its own table."""
     total = readings.select(F.count(F.lit(1))).scalar()
-    recent_avg = readings.orderBy(*NEWEST_FIRST).limit(recent).select(
+    recent_avg = readings.orderBy(*newest_first()).limit(recent).select(
         F.coalesce(F.avg("heart_rate"), F.lit(0.0))).scalar()
     anomalies = log.select(F.least(F.count(F.lit(1)), F.lit(anomaly_cap).cast("long"))).scalar()
     n_customers = customers.select(F.count(F.lit(1))).scalar()
@@ -241,7 +246,7 @@ def kpi_summary(readings: DataFrame, log: DataFrame, customers: DataFrame, recen
 
 def customer_recent_stats(readings: DataFrame, customer: str, n: int = 200) -> DataFrame:
     """Min, max and mean rate of one customer's newest n readings."""
-    top = readings.where(F.col("customer_id") == customer).orderBy(*NEWEST_FIRST).limit(n)
+    top = readings.where(F.col("customer_id") == customer).orderBy(*newest_first()).limit(n)
     agg = top.agg(F.count(F.lit(1)).alias("readings"), F.min("heart_rate").alias("min_rate"),
                   F.max("heart_rate").alias("max_rate"), F.avg("heart_rate").alias("avg_rate"))
     return agg.select(F.lit(customer).alias("customer_id"), "readings",

@@ -73,36 +73,40 @@ def _p(flag: Column) -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
-_flag, _type, _rate = F.col("is_anomaly"), F.col("anomaly_type"), F.col("heart_rate")
-_cid, _ts_text, _event = F.col("customer_id"), F.col("timestamp"), F.col("_event_ts")
-_clock = F.col("_clock")
+def _column(name: str) -> Callable[[], Column]:
+    return lambda: F.col(name)
+
+
+_flag, _type, _rate = _column("is_anomaly"), _column("anomaly_type"), _column("heart_rate")
+_cid, _ts_text, _event = _column("customer_id"), _column("timestamp"), _column("_event_ts")
+_clock = _column("_clock")
 
 # The fourteen row rules in output order.
 ROW_RULES: tuple[RowRule, ...] = (
     RowRule("anomaly_flag_type_agreement", "consistency", "warning", True,
-            lambda p: _flag.eqNullSafe(True) & _type.isNull()),
+            lambda p: _flag().eqNullSafe(True) & _type().isNull()),
     RowRule("normal_flag_type_agreement", "consistency", "warning", True,
-            lambda p: _flag.eqNullSafe(False) & _type.isNotNull()),
+            lambda p: _flag().eqNullSafe(False) & _type().isNotNull()),
     RowRule("anomaly_type_threshold_consistency", "consistency", "warning", True,
-            lambda p: _flag.eqNullSafe(True) & (
-                ((_rate < p.low) & ~_type.eqNullSafe("LOW"))
-                | ((_rate > p.high) & ~_type.eqNullSafe("HIGH")))),
+            lambda p: _flag().eqNullSafe(True) & (
+                ((_rate() < p.low) & ~_type().eqNullSafe("LOW"))
+                | ((_rate() > p.high) & ~_type().eqNullSafe("HIGH")))),
     RowRule("timestamp_not_future", "timeliness", "critical", False,
-            lambda p: F.unix_micros(_event) > F.unix_micros(_clock) + p.future_tolerance_s * 1_000_000),
+            lambda p: F.unix_micros(_event()) > F.unix_micros(_clock()) + p.future_tolerance_s * 1_000_000),
     RowRule("timestamp_not_stale", "timeliness", "warning", False,
-            lambda p: F.unix_micros(_event) < F.unix_micros(_clock) - p.max_age_s * 1_000_000),
-    RowRule("customer_id_not_null", "completeness", "critical", False, lambda p: _empty(_cid)),
-    RowRule("heart_rate_not_null", "completeness", "critical", False, lambda p: _rate.isNull()),
-    RowRule("timestamp_not_null", "completeness", "critical", False, lambda p: _empty(_ts_text)),
+            lambda p: F.unix_micros(_event()) < F.unix_micros(_clock()) - p.max_age_s * 1_000_000),
+    RowRule("customer_id_not_null", "completeness", "critical", False, lambda p: _empty(_cid())),
+    RowRule("heart_rate_not_null", "completeness", "critical", False, lambda p: _rate().isNull()),
+    RowRule("timestamp_not_null", "completeness", "critical", False, lambda p: _empty(_ts_text())),
     RowRule("customer_id_format", "validity", "critical", False,
-            lambda p: _cid.isNotNull() & ~_cid.rlike(p.id_pattern)),
+            lambda p: _cid().isNotNull() & ~_cid().rlike(p.id_pattern)),
     RowRule("heart_rate_in_range", "validity", "critical", False,
-            lambda p: _rate.isNotNull() & ~_rate.between(p.min_rate, p.max_rate)),
+            lambda p: _rate().isNotNull() & ~_rate().between(p.min_rate, p.max_rate)),
     RowRule("anomaly_type_valid_set", "validity", "warning", False,
-            lambda p: _type.isNotNull() & ~_type.isin("HIGH", "LOW")),
-    RowRule("is_anomaly_is_boolean", "validity", "warning", False, lambda p: _flag.isNull()),
+            lambda p: _type().isNotNull() & ~_type().isin("HIGH", "LOW")),
+    RowRule("is_anomaly_is_boolean", "validity", "warning", False, lambda p: _flag().isNull()),
     RowRule("timestamp_parseable", "validity", "critical", False,
-            lambda p: _ts_text.isNotNull() & _event.isNull()),
+            lambda p: _ts_text().isNotNull() & _event().isNull()),
     RowRule("no_exact_duplicates", "uniqueness", "warning", False,
             lambda p: F.col("_dup_rank") > 1),
 )

@@ -60,14 +60,15 @@ def outcomes(messages: DataFrame, customers: DataFrame,
     validation error and constraint violation for the sinks downstream.
     """
     prepared = prepared_messages(messages)
-    flagged = quality.with_rule_flags(prepared.where("decoded"), params)
-    undecodable = prepared.where(~F.col("decoded"))
-    for c in ("failed_rules",):
-        undecodable = undecodable.withColumn(c, F.lit(None).cast("array<string>"))
-    undecodable = undecodable.withColumn("severity", F.lit(None).cast("string")).withColumn(
-        "retryable", F.lit(None).cast("boolean"))
-    keep = prepared.columns + ["failed_rules", "severity", "retryable"]
-    both = flagged.select(*keep).unionByName(undecodable.select(*keep))
+    # Rules run over every message in one pass; undecodable rows (null rate,
+    # so never a duplicate of a decoded row) have their rule results masked.
+    flagged = quality.with_rule_flags(prepared, params)
+    decoded = F.col("decoded")
+    both = (
+        flagged.withColumn("failed_rules", F.when(decoded, F.col("failed_rules")))
+        .withColumn("severity", F.when(decoded, F.col("severity")))
+        .withColumn("retryable", F.when(decoded, F.col("retryable")))
+    )
     joined = with_known_customer(both, customers)
     violation = constraint_violation("_known", limits)
     kind = (

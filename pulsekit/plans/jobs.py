@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import (analytics, deadletter, decode, detect, history, metrics, monitor_stats, quality, reports,
-                         validate)
+                         registry, validate)
 from ..sources.tables import read_table
 from . import ingest
 
@@ -441,3 +441,26 @@ def dq_score_alerts(spark, data_dir):
     s = _samples(spark, data_dir)
     return metrics.hold_episodes(s, metrics.gauge_rules(metrics.DQ_SCORE_RULES), series=("instance", "metric")).select(
         *_EPISODE_COLUMNS)
+
+
+# --- registry and stored tables ---------------------------------------------------
+
+def customer_upsert(spark, data_dir):
+    return registry.insert_missing(_t(spark, data_dir, "customer_profiles"), _t(spark, data_dir, "customer_signups"))
+
+
+def persist_readings(spark, data_dir, ingested_at=None):
+    when = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
+    return registry.stored_rows(ingest_outcomes(spark, data_dir), when)
+
+
+def anomaly_log_entries(spark, data_dir):
+    return registry.anomaly_log_rows(_t(spark, data_dir, "stored_readings"))
+
+
+def reclassify_stored(spark, data_dir):
+    return registry.reconcile(_t(spark, data_dir, "stored_readings"), _t(spark, data_dir, "anomaly_log"))
+
+
+def publish_readings(spark, data_dir):
+    return decode.encode_readings(_t(spark, data_dir, "stored_readings"))

@@ -36,10 +36,12 @@ def cut_lineage(df):
 
     Used where a plan would otherwise repeat a large upstream plan in several
     joins. A checkpoint survives the loss of executors. Without a checkpoint
-    folder the frame is returned unchanged: results stay the same, only the
-    plan stays larger.
+    folder the frame is persisted instead (recomputed from its lineage if an
+    executor holding it is lost).
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
-    return df
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
