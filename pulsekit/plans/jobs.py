@@ -464,3 +464,55 @@ def reclassify_stored(spark, data_dir):
 
 def publish_readings(spark, data_dir):
     return decode.encode_readings(_t(spark, data_dir, "stored_readings"))
+
+
+# --- streaming jobs ----------------------------------------------------------------
+
+def _stream_root(spark, data_dir, job):
+    """A folder for one streaming job's tables and checkpoint, below the cluster's checkpoint folder.
+
+    The folder is named after the job and its input, so running the job again
+    resumes from its checkpoint and finds nothing new.
+    """
+    import hashlib
+    import os
+
+    base = session.work_dir(spark)
+    if not base:
+        raise ValueError("streaming jobs need spark.checkpoint.dir (a folder shared by the cluster)")
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(base, f"{job}-{tag}")
+
+
+def hourly_stats_stream(spark, data_dir, max_files_per_trigger=None):
+    from ..streaming import hourly, sources
+
+    session.configure(spark)
+    root = _stream_root(spark, data_dir, "hourly_stats_stream")
+    readings = sources.table_stream(spark, data_dir, "stored_readings", max_files_per_trigger)
+    hourly.start(readings, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return hourly.read(spark, f"{root}/table")
+
+
+def land_topic(spark, data_dir, max_files_per_trigger=None):
+    from ..streaming import land, sources
+
+    session.configure(spark)
+    root = _stream_root(spark, data_dir, "land_topic")
+    messages = sources.table_stream(spark, data_dir, "raw_messages", max_files_per_trigger)
+    land.start(messages, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return land.read(spark, f"{root}/table")
+
+
+def ingest_readings_stream(spark, data_dir, max_files_per_trigger=None):
+    from ..streaming import ingest as ingest_stream
+    from ..streaming import sources
+
+    session.configure(spark)
+    root = _stream_root(spark, data_dir, "ingest_readings_stream")
+    messages = sources.table_stream(spark, data_dir, "raw_messages", max_files_per_trigger)
+    customers = _t(spark, data_dir, "customer_profiles")
+    ingest_stream.start(messages, customers, f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return ingest_stream.read_outcomes(spark, f"{root}/tables").select(
+        "partition", "offset", "outcome", "failure_kind", "customer_id", "heart_rate", "event_ts",
+        "is_anomaly", "anomaly_type")
