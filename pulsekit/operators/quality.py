@@ -184,8 +184,7 @@ def rule_flag_columns() -> list[str]:
     return [_col_name(r) for r in ROW_RULES]
 
 
-def batch_counts(flagged: DataFrame) -> DataFrame:
-    """One row per batch with the counts every batch-level output needs."""
+def _batch_aggs() -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("batch_size"),
         F.avg("heart_rate").alias("_mean"),
@@ -195,8 +194,12 @@ def batch_counts(flagged: DataFrame) -> DataFrame:
         F.count_if(F.col("severity") == "critical").alias("critical_rows"),
         F.count_if((F.size("failed_rules") > 0) & ~F.col("retryable")).alias("quarantined"),
     ]
-    aggs += [F.count_if(F.col(_col_name(r))).alias(f"_n_{r.name}") for r in ROW_RULES]
-    return flagged.groupBy(*BATCH_KEYS).agg(*aggs)
+    return aggs + [F.count_if(F.col(_col_name(r))).alias(f"_n_{r.name}") for r in ROW_RULES]
+
+
+def batch_counts(flagged: DataFrame) -> DataFrame:
+    """One row per batch with the counts every batch-level output needs."""
+    return flagged.groupBy(*BATCH_KEYS).agg(*_batch_aggs())
 
 
 def rule_results(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS) -> DataFrame:
@@ -225,13 +228,8 @@ def rule_results(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS) -> D
         *BATCH_KEYS, "rule_name", "dimension", "total_rows", "pass_count", "fail_count", "passed")
 
 
-def batch_scores(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS) -> DataFrame:
-    """Dimension scores, weighted overall score and circuit breaker per batch.
-
-    A dimension's score is 100 * sum(pass) / sum(total) over its rules; batch
-    rules R17/R18 always count as passing rows, so the statistical score is
-    100 or 200/3.
-    """
+def _score_columns(params: QualityParams) -> dict[str, Column]:
+    """Dimension scores and the weighted overall score over batch_counts columns."""
     total = F.col("batch_size")
     per_dim: dict[str, list[tuple[Column, Column]]] = {d: [] for d in DIMENSION_WEIGHTS}
     for r in ROW_RULES:
@@ -248,12 +246,25 @@ def batch_scores(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS) -> D
     for dim, w in DIMENSION_WEIGHTS.items():
         term = F.lit(w) * scores[dim]
         overall = term if overall is None else overall + term
+    scores["overall"] = overall
+    return scores
+
+
+def batch_scores(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS) -> DataFrame:
+    """Dimension scores, weighted overall score and circuit breaker per batch.
+
+    A dimension's score is 100 * sum(pass) / sum(total) over its rules; batch
+    rules R17/R18 always count as passing rows, so the statistical score is
+    100 or 200/3.
+    """
+    scores = _score_columns(params)
     return counts.select(
         *BATCH_KEYS, "batch_size",
         *[scores[d].alias(d) for d in DIMENSION_WEIGHTS],
-        overall.alias("overall_score"),
+        scores["overall"].alias("overall_score"),
         "critical_rows",
-        (F.col("critical_rows").cast("double") / total >= params.breaker_share).alias("circuit_breaker_tripped"),
+        (F.col("critical_rows").cast("double") / F.col("batch_size") >= params.breaker_share).alias(
+            "circuit_breaker_tripped"),
     )
 
 
@@ -295,27 +306,30 @@ def history_rows(flagged: DataFrame, params: QualityParams = DEFAULT_PARAMS) ->
     """One quality history row per batch: sizes, score, breaker, rule and customer failures.
 
     rule_failures lists 'rule=count' for rules with failures; customer_failures
-    lists 'customer_id=count' of critical rows (null id as empty text). Both sorted.
+    lists 'customer_id=count' of critical rows (null id as empty text). Both
+    sorted. Everything comes from one aggregation per batch: the critical
+    customer ids of a batch (at most one per row of the batch) are collected
+    and counted inside the row.
     """
-    counts = batch_counts(flagged)
-    scores = batch_scores(counts, params)
-    results = rule_results(counts, params).where(F.col("fail_count") > 0).groupBy(*BATCH_KEYS).agg(
-        F.sort_array(F.collect_list(F.format_string("%s=%d", "rule_name", "fail_count"))).alias("rule_failures"))
-    crit = flagged.where(F.col("severity") == "critical").groupBy(
-        *BATCH_KEYS, F.coalesce(F.col("customer_id"), F.lit("")).alias("cid")).count()
-    cust = crit.groupBy(*BATCH_KEYS).agg(
-        F.sort_array(F.collect_list(F.format_string("%s=%d", "cid", "count"))).alias("customer_failures"))
-    empty = F.array().cast("array<string>")
-    return (
-        scores.join(results, list(BATCH_KEYS), "left").join(cust, list(BATCH_KEYS), "left")
-        .select(
-            *BATCH_KEYS, "batch_size",
-            (F.col("batch_size") - F.col("critical_rows")).alias("passed"),
-            F.col("critical_rows").alias("failed"),
-            "overall_score", "circuit_breaker_tripped",
-            F.coalesce("rule_failures", empty).alias("rule_failures"),
-            F.coalesce("customer_failures", empty).alias("customer_failures"),
-        )
+    crit_ids = F.collect_list(F.when(F.col("severity") == "critical", F.coalesce(F.col("customer_id"), F.lit(""))))
+    counts = flagged.groupBy(*BATCH_KEYS).agg(*_batch_aggs(), crit_ids.alias("_crit_ids"))
+    scores = _score_columns(params)
+    fails = [F.when(F.col(f"_n_{r.name}") > 0, F.format_string(f"{r.name}=%d", F.col(f"_n_{r.name}")))
+             for r in ROW_RULES]
+    rate_fail = F.col("_flagged") > F.col("batch_size") * F.lit(params.max_anomaly_share)
+    fails.append(F.when(rate_fail, F.format_string("anomaly_rate_bounded=%d", F.col("batch_size"))))
+    ids = F.array_distinct(F.col("_crit_ids"))
+    per_customer = F.transform(ids, lambda c: F.format_string(
+        "%s=%d", c, F.size(F.filter(F.col("_crit_ids"), lambda x: x == c))))
+    return counts.select(
+        *BATCH_KEYS, "batch_size",
+        (F.col("batch_size") - F.col("critical_rows")).alias("passed"),
+        F.col("critical_rows").alias("failed"),
+        scores["overall"].alias("overall_score"),
+        (F.col("critical_rows").cast("double") / F.col("batch_size") >= params.breaker_share).alias(
+            "circuit_breaker_tripped"),
+        F.array_sort(F.array_compact(F.array(*fails))).alias("rule_failures"),
+        F.array_sort(per_customer).alias("customer_failures"),
     )
 
 

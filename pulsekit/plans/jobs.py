@@ -227,7 +227,9 @@ def ingest_readings(spark, data_dir):
 def _device_inputs(spark, data_dir, as_of=None):
     raw = _t(spark, data_dir, "raw_messages")
     decoded = decode.decode_readings(decode.unique_messages(raw))
-    readings = detect.device_readings(decoded)
+    # The device readings feed several branches (neighbours, sustained counts,
+    # silences); materialise the small projection so payloads decode once.
+    readings = session.cut_lineage(detect.device_readings(decoded))
     if as_of is None:
         as_of_us = raw.select(F.max(F.unix_micros("arrived_at"))).scalar()
     else:
@@ -337,7 +339,14 @@ def dq_status_report(spark, data_dir, as_of=None):
 
 def _outcomes_and_failures(spark, data_dir):
     out = session.cut_lineage(ingest_outcomes(spark, data_dir))
-    return out, device_failures(spark, data_dir)
+    # Device readings are the decoded messages of the outcome table; no second decode.
+    readings = session.cut_lineage(out.where(
+        F.coalesce(F.col("failure_kind"), F.lit("")) != "deserialization_error").select(
+        "customer_id", "partition", "offset", "heart_rate", "arrived_at").transform(
+        lambda d: detect.device_readings(d.withColumn("decoded", F.lit(True)))))
+    as_of_us = out.select(F.max(F.unix_micros("arrived_at"))).scalar()
+    failures = detect.device_failures(detect.silences(detect.with_neighbours(readings), as_of_us))
+    return out, failures
 
 
 def daily_report(spark, data_dir):
