@@ -525,3 +525,26 @@ def ingest_readings_stream(spark, data_dir, max_files_per_trigger=None):
     return ingest_stream.read_outcomes(spark, f"{root}/tables").select(
         "partition", "offset", "outcome", "failure_kind", "customer_id", "heart_rate", "event_ts",
         "is_anomaly", "anomaly_type")
+
+
+# --- alert rules and routing -------------------------------------------------------
+
+def alert_evaluation(spark, data_dir):
+    from . import alerting
+
+    raw = _t(spark, data_dir, "raw_messages")
+    prepared = session.cut_lineage(ingest.prepared_messages(raw))
+    flagged = ingest.quality_flagged(prepared)
+    decoded = prepared.where("decoded")
+    readings = session.cut_lineage(detect.device_readings(decoded))
+    as_of_us = raw.select(F.max(F.unix_micros("arrived_at"))).scalar()
+    inspected = deadletter.inspect(_t(spark, data_dir, "dead_letters"))
+    return alerting.evaluate(flagged, decoded, readings, inspected, _samples(spark, data_dir), as_of_us)
+
+
+def alert_notifications(spark, data_dir):
+    from ..operators import alerts
+
+    episodes = session.cut_lineage(alert_evaluation(spark, data_dir))
+    as_of = _t(spark, data_dir, "raw_messages").select(F.max("arrived_at")).scalar()
+    return alerts.notifications(episodes, as_of)
