@@ -548,3 +548,15 @@ def alert_notifications(spark, data_dir):
     episodes = session.cut_lineage(alert_evaluation(spark, data_dir))
     as_of = _t(spark, data_dir, "raw_messages").select(F.max("arrived_at")).scalar()
     return alerts.notifications(episodes, as_of)
+
+
+def device_monitor_stream(spark, data_dir, max_files_per_trigger=None, delay="10 minutes"):
+    from ..streaming import monitor, sources
+
+    session.configure(spark)
+    root = _stream_root(spark, data_dir, "device_monitor_stream")
+    messages = sources.table_stream(spark, data_dir, "raw_messages", max_files_per_trigger)
+    monitor.start(messages, f"{root}/tables", f"{root}/checkpoint", delay).awaitTermination()
+    raw = _t(spark, data_dir, "raw_messages")
+    as_of_us = raw.select(F.max(F.unix_micros("arrived_at"))).first()[0]
+    return monitor.finish(spark, f"{root}/tables", as_of_us)

@@ -72,3 +72,13 @@ def test_land_topic_twice_adds_nothing(spark, odd, checkpoint_root):
     again = jobs.land_topic(spark, dst).count()
     raw = spark.read.parquet(f"{odd}/raw_messages.parquet")
     assert first == again == raw.select("topic", "partition", "offset").distinct().count()
+
+
+def test_device_monitor_stream_equals_batch(spark, odd, checkpoint_root):
+    dst = str(checkpoint_root / "data")
+    pieces = split_table(spark, odd, dst, "raw_messages", "arrived_at", 4)
+    publish(pieces, dst, "raw_messages", 2)
+    jobs.device_monitor_stream(spark, dst, max_files_per_trigger=1)
+    publish(pieces, dst, "raw_messages", 4)
+    got = rows_of(jobs.device_monitor_stream(spark, dst, max_files_per_trigger=1))
+    same(got, rows_of(jobs.device_monitor(spark, odd)))
