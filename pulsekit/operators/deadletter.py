@@ -16,7 +16,6 @@ from . import decode, validate
 
 MAX_ATTEMPTS = 3
 BACKOFF_CAP_S = 30
-_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def envelopes(outcomes: DataFrame, failure_reason: Column) -> DataFrame:
@@ -54,8 +53,7 @@ def inspect(dead_letters: DataFrame) -> DataFrame:
     """Decodable envelopes of the dead-letter topic, each (partition, offset) once."""
     rows = decode.unique_messages(dead_letters)
     text = decode.utf8_text(F.col("value"))
-    parsed = rows.withColumn("_env", F.when(F.coalesce(text.rlike(_OBJECT_START), F.lit(False)),
-                                            F.try_parse_json(text)))
+    parsed = rows.withColumn("_env", decode.parse_object(text))
     ok = parsed.where(F.col("_env").isNotNull())
     env = F.col("_env")
     reason = F.try_variant_get(env, "$.failure_reason", "string")

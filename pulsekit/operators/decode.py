@@ -20,9 +20,7 @@ MESSAGE_SCHEMA = (
 
 READING_COLUMNS = ("customer_id", "heart_rate", "timestamp", "is_anomaly", "anomaly_type")
 
-# JSON white space allowed around the payload, and the whitespace a lenient
-# integer conversion of text strips.
-_JSON_OBJECT_START = r"^[ \t\n\r]*\{"
+# The white space a lenient integer conversion of text strips.
 _INT_TEXT = r"^[ \t\n\r\f\u000B]*[+-]?[0-9]+[ \t\n\r\f\u000B]*\z"
 _NUMERIC_TYPES = ("BOOLEAN", "TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -37,6 +35,21 @@ def payload_text(value: Column) -> Column:
     return F.coalesce(utf8_text(value), F.lower(F.hex(value)))
 
 
+def parse_object(text: Column) -> Column:
+    """The JSON object held by text as a variant, or null.
+
+    The text must be exactly one JSON object with optional outer white space.
+    Spark's parser stops after the first complete value, so the text is
+    parsed inside brackets: anything after the object then either breaks the
+    array or adds a second element.
+    """
+    trimmed = F.trim(text, F.lit(" \t\n\r"))
+    looks = F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.lit(False))
+    return F.when(looks & single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
@@ -72,9 +85,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     from that column in later projections, so the parse is never repeated.
     """
     text = utf8_text(F.col("value"))
-    parsed = messages.withColumn("_text", text).withColumn(
-        "_v", F.when(F.coalesce(F.col("_text").rlike(_JSON_OBJECT_START), F.lit(False)),
-                     F.try_parse_json(F.col("_text"))))
+    parsed = messages.withColumn("_text", text).withColumn("_v", parse_object(F.col("_text")))
     v = F.col("_v")
     fields = parsed.select(
         "*",

@@ -20,6 +20,8 @@ def decode_one(spark, raw: bytes):
     (b'{"customer_id": "CUST-001", "heart_rate": -0.5, "timestamp": "t"}', 0),
     (b'{"customer_id": "CUST-001", "heart_rate": 1e2, "timestamp": "t"}', 100),
     (b'{"customer_id": "CUST-001", "heart_rate": true, "timestamp": "t"}', 1),
+    (b'{"customer_id": "CUST-001", "heart_rate": "+5", "timestamp": "t"}', 5),
+    (b'{"customer_id": "CUST-001", "heart_rate": "\\u0037\\u0032", "timestamp": "t"}', 72),
     (b'  {"customer_id": "CUST-001", "heart_rate": 1, "heart_rate": 80, "timestamp": "t"}\n', 80),
 ])
 def test_decodes_lenient_rates(spark, raw, rate):
@@ -37,6 +39,10 @@ def test_decodes_lenient_rates(spark, raw, rate):
     b'{"customer_id": "CUST\t001", "heart_rate": 72, "timestamp": "t"}',
     b'\xff\xfe{"customer_id": "CUST-001", "heart_rate": 72, "timestamp": "t"}',
     b'{"customer_id": "CUST-001", "heart_rate": 072, "timestamp": "t"}',
+    b'{"customer_id": "CUST-001", "heart_rate": 72, "timestamp": "t"} trailing',
+    b'{"customer_id": "CUST-001", "heart_rate": 72, "timestamp": "t"}{"x": 1}',
+    b'\xef\xbb\xbf{"customer_id": "CUST-001", "heart_rate": 72, "timestamp": "t"}',
+    b'{"customer_id": "CUST-001", "heart_rate": 9223372036854775808, "timestamp": "t"}',
 ])
 def test_rejects_undecodable(spark, raw):
     row = decode_one(spark, raw)

@@ -52,6 +52,11 @@ def test_ingest_stream_equals_batch(spark, odd, checkpoint_root):
     got = rows_of(jobs.ingest_readings_stream(spark, dst, max_files_per_trigger=1))
     want = rows_of(jobs.ingest_readings(spark, odd))
     same(got, want)
+    from pulsekit.streaming import ingest as ingest_stream
+
+    root = jobs._stream_root(spark, dst, "ingest_readings_stream")
+    snaps = ingest_stream.read_snapshots(spark, f"{root}/tables")
+    same(rows_of(snaps.select(*jobs.quality_history(spark, odd).columns)), rows_of(jobs.quality_history(spark, odd)))
 
 
 def test_hourly_stream_equals_batch(spark, odd, checkpoint_root):
