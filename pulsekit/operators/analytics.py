@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
-from ..functions.timecols import HOUR, hour_start, micros, seconds_between, utc_date
+from ..functions.timecols import HOUR, SECOND, hour_start, micros, seconds_between, utc_date
 from .validate import DEFAULT_LIMITS, Limits
 
 STORED_COLUMNS = ("id", "customer_id", "heart_rate", "timestamp", "is_anomaly", "anomaly_type")
@@ -220,15 +220,28 @@ def avg_rate_last_hour(readings: DataFrame, as_of: Column) -> DataFrame:
 
 
 def series_last_hour(readings: DataFrame, as_of: Column) -> DataFrame:
-    """The last hour's readings in time order with their position seq.
+    """The last hour's readings in time order with their position seq (1, 2, ...)."""
+    recent = readings.where(_last_hour(F.col("timestamp"), as_of)).select(
+        "id", "timestamp", "heart_rate", "customer_id")
+    seq = global_position(recent, micros(F.col("timestamp")), (F.col("timestamp"), F.col("id")), SECOND)
+    return seq.select("id", "seq", "timestamp", "heart_rate", "customer_id")
 
-    The hour is filtered first; the ordering window then covers only that
-    hour's rows.
+
+def global_position(df: DataFrame, key_us: Column, order: tuple[Column, ...], bucket_us: int) -> DataFrame:
+    """Add seq, the 1-based position of each row in `order` over the whole frame.
+
+    `order` must start with the time whose microseconds are key_us. Rows are
+    numbered inside fixed time buckets in parallel; each bucket's offset is
+    a running sum over the small table of bucket counts, so no task has to
+    hold every row.
     """
-    recent = readings.where(_last_hour(F.col("timestamp"), as_of))
-    w = Window.orderBy(F.col("timestamp").asc(), F.col("id").asc())
-    return recent.select(
-        "id", F.row_number().over(w).cast("long").alias("seq"), "timestamp", "heart_rate", "customer_id")
+    b = df.withColumn("_bucket", F.floor(key_us / F.lit(bucket_us)).cast("long"))
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    return numbered.join(offsets, "_bucket").withColumn(
+        "seq", (F.col("_before") + F.col("_rn")).cast("long")).drop("_bucket", "_rn", "_before")
 
 
 def kpi_summary(readings: DataFrame, log: DataFrame, customers: DataFrame, recent: int = 100,

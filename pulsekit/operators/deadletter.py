@@ -50,15 +50,17 @@ def envelope_json(env: DataFrame) -> DataFrame:
 
 
 def inspect(dead_letters: DataFrame) -> DataFrame:
-    """Decodable envelopes of the dead-letter topic, each (partition, offset) once."""
-    rows = decode.unique_messages(dead_letters)
+    """Decodable envelopes of the dead-letter topic, each (partition, offset) once.
+
+    Fields are read first and copies dropped before the decodability filter,
+    so the filter cannot be pushed under the parse and parse twice.
+    """
     text = decode.utf8_text(F.col("value"))
-    parsed = rows.withColumn("_env", decode.parse_object(text))
-    ok = parsed.where(F.col("_env").isNotNull())
+    parsed = dead_letters.withColumn("_env", decode.parse_object(text))
     env = F.col("_env")
     reason = F.try_variant_get(env, "$.failure_reason", "string")
-    return ok.select(
-        "partition", "offset", "arrived_at",
+    fields = parsed.select(
+        "partition", "offset", "arrived_at", env.isNotNull().alias("_ok"),
         F.try_variant_get(env, "$.original_value", "string").alias("original_value"),
         reason.alias("failure_reason"),
         F.substring_index(reason, ":", 1).alias("reason_kind"),
@@ -70,6 +72,7 @@ def inspect(dead_letters: DataFrame) -> DataFrame:
                F.to_json(F.try_variant_get(env, "$.metadata", "variant"))).alias("metadata"),
         F.col("key"),
     )
+    return decode.unique_messages(fields).where("_ok").drop("_ok")
 
 
 def replay(inspected: DataFrame, customers: DataFrame, limits: validate.Limits = validate.DEFAULT_LIMITS,

@@ -31,8 +31,15 @@ def prepared_messages(messages: DataFrame, batch_size: int = quality.BATCH_SIZE)
 
 
 def quality_flagged(prepared: DataFrame, params: quality.QualityParams = quality.DEFAULT_PARAMS) -> DataFrame:
-    """Decoded messages with the row rule columns."""
-    return quality.with_rule_flags(prepared.where("decoded"), params)
+    """Decoded messages with the row rule columns.
+
+    The rules run over every message and undecodable rows are dropped after
+    the duplicate window: a filter on `decoded` placed before it would be
+    pushed under the decoding projections and decode every payload twice.
+    Undecodable rows have a null rate, so they never share a duplicate group
+    with a decoded row.
+    """
+    return quality.with_rule_flags(prepared, params).where("decoded")
 
 
 def constraint_violation(known: str = "_known", limits: Limits = DEFAULT_LIMITS) -> F.Column:

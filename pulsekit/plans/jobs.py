@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from .. import session
 from ..operators import (analytics, deadletter, decode, detect, history, metrics, monitor_stats, quality, reports,
                          registry, validate)
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from . import ingest
 
 
+# Tables whose payloads are decoded in the scan tasks.
+_PAYLOAD_TABLES = ("raw_messages", "dead_letters")
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     session.configure(spark)
-    return read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name)
+    return spread(df) if name in _PAYLOAD_TABLES else df
 
 
 def _as_of(df: DataFrame, col: str, as_of) -> Column:
@@ -148,8 +153,15 @@ def classify_anomaly(spark, data_dir):
 # --- decoding, validation and quality ------------------------------------------
 
 def _decoded(spark, data_dir) -> DataFrame:
+    """Decoded messages, each (partition, offset) once.
+
+    Copies are whole-row identical, so they decode identically: decoding runs
+    in the scan tasks and only the small decoded columns are shuffled to drop
+    copies, not the payloads.
+    """
     raw = _t(spark, data_dir, "raw_messages")
-    return decode.decode_readings(decode.unique_messages(raw))
+    decoded = decode.decode_readings(raw).drop("value", "topic")
+    return decode.unique_messages(decoded)
 
 
 def decode_readings(spark, data_dir):
@@ -226,10 +238,13 @@ def ingest_readings(spark, data_dir):
 
 def _device_inputs(spark, data_dir, as_of=None):
     raw = _t(spark, data_dir, "raw_messages")
-    decoded = decode.decode_readings(decode.unique_messages(raw))
-    # The device readings feed several branches (neighbours, sustained counts,
-    # silences); materialise the small projection so payloads decode once.
-    readings = session.cut_lineage(detect.device_readings(decoded))
+    # Decode in the scan tasks, keep the five device columns, then drop copies;
+    # the projection feeds several branches, so it is materialised once.
+    # The filter of device_readings comes after the copy removal, so it is not
+    # pushed under the decoding projections.
+    decoded = decode.decode_readings(raw).select(
+        "partition", "offset", "decoded", "customer_id", "heart_rate", "arrived_at")
+    readings = session.cut_lineage(detect.device_readings(decode.unique_messages(decoded)))
     if as_of is None:
         as_of_us = raw.select(F.max(F.unix_micros("arrived_at"))).scalar()
     else:
@@ -279,8 +294,7 @@ def device_monitor(spark, data_dir, as_of=None):
 
 
 def consecutive_errors(spark, data_dir):
-    raw = _t(spark, data_dir, "raw_messages")
-    checked = validate.validate_structure(decode.decode_readings(decode.unique_messages(raw)))
+    checked = validate.validate_structure(_decoded(spark, data_dir))
     good = F.col("decoded") & F.coalesce(F.col("valid"), F.lit(False))
     return detect.consecutive_errors(checked, good)
 

@@ -23,3 +23,16 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table named `name` below folder `base`."""
     return spark.read.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer tasks than the cluster has cores.
+
+    Decoding payloads is CPU work done in the scan tasks; a small table stored
+    as one row group would otherwise decode in a single task. Large tables
+    already scan in many tasks and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
