@@ -118,7 +118,15 @@ BATCH_RULES = (
     ("anomaly_rate_bounded", "statistical"),
 )
 
-RULE_DIMENSIONS = {r.name: r.dimension for r in ROW_RULES} | dict(BATCH_RULES)
+# Rules of the full profile only (not scored by default): (name, dimension).
+FULL_PROFILE_RULES = (
+    ("required_columns_exist", "completeness"),
+    ("heart_rate_is_integer", "validity"),
+    ("heart_rate_no_excessive_nulls", "statistical"),
+)
+READING_FIELDS = ("customer_id", "heart_rate", "timestamp", "is_anomaly", "anomaly_type")
+
+RULE_DIMENSIONS = {r.name: r.dimension for r in ROW_RULES} | dict(BATCH_RULES) | dict(FULL_PROFILE_RULES)
 
 
 def rule_table(spark) -> DataFrame:
@@ -202,10 +210,25 @@ def batch_counts(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy(*BATCH_KEYS).agg(*_batch_aggs())
 
 
-def rule_results(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS) -> DataFrame:
-    """Per batch and rule: total_rows, pass_count, fail_count, passed, dimension."""
+def rule_results(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS, full_profile: bool = False,
+                 columns: tuple[str, ...] = READING_FIELDS, min_rate_share: float = 0.95) -> DataFrame:
+    """Per batch and rule: total_rows, pass_count, fail_count, passed, dimension.
+
+    full_profile adds three rules: every reading field is present among
+    `columns`, every rate is integral (always true once decoded), and at
+    least min_rate_share of the rows carry a rate.
+    """
     total = F.col("batch_size")
     entries = []
+    if full_profile:
+        missing = [c for c in READING_FIELDS if c not in columns]
+        present = F.lit(not missing)
+        nulls_fail = F.col("_rates") < total * F.lit(min_rate_share)
+        for (name, dim), failed in zip(FULL_PROFILE_RULES, (~present, F.lit(False), nulls_fail)):
+            fail_count = F.when(failed, total).otherwise(F.lit(0).cast("long"))
+            entries.append(F.struct(F.lit(name).alias("rule_name"), F.lit(dim).alias("dimension"),
+                                    (total - fail_count).alias("pass_count"), fail_count.alias("fail_count"),
+                                    (~failed).alias("passed")))
     for r in ROW_RULES:
         fail = F.col(f"_n_{r.name}")
         entries.append(F.struct(F.lit(r.name).alias("rule_name"), F.lit(r.dimension).alias("dimension"),
@@ -348,3 +371,23 @@ def dimension_rates(flagged: DataFrame, window_s: int = 300, time_col: str = "ar
         F.sum("n").alias("rule_failures"), F.count_if("dl").alias("dead_lettered"))
     return agg.select("window_start", "dimension", "rule_failures", "dead_lettered",
                       (F.col("rule_failures") / F.lit(float(window_s))).alias("rate"))
+
+
+def pipeline_metrics(flagged: DataFrame, time_col: str = "arrived_at") -> DataFrame:
+    """Per-batch pipeline measurements as (metric_name, metric_value, recorded_at) rows.
+
+    A batch is recorded at its last arrival; its sizes, failures and score
+    are unpivoted into a long table that appends to a metrics history.
+    """
+    counts = flagged.groupBy(*BATCH_KEYS).agg(*_batch_aggs(), F.max(time_col).alias("recorded_at"))
+    scores = _score_columns(DEFAULT_PARAMS)
+    wide = counts.select(
+        *BATCH_KEYS, "recorded_at",
+        F.col("batch_size").cast("double").alias("batch_size"),
+        (F.col("batch_size") - F.col("critical_rows")).cast("double").alias("passed"),
+        F.col("critical_rows").cast("double").alias("failed"),
+        F.col("quarantined").cast("double").alias("quarantined"),
+        scores["overall"].alias("overall_score"),
+    )
+    names = ["batch_size", "passed", "failed", "quarantined", "overall_score"]
+    return wide.unpivot([*BATCH_KEYS, "recorded_at"], names, "metric_name", "metric_value")

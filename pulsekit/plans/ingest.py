@@ -124,3 +124,26 @@ def stage_counts(out: DataFrame) -> DataFrame:
     cols = ["consumed", "stored", *FAILURE_KINDS]
     totals = per.agg(*[F.sum(c).cast("long").alias(c) for c in cols]).select(F.lit("*").alias("customer_id"), *cols)
     return per.unionByName(totals)
+
+
+def write_outputs(out: DataFrame, flagged: DataFrame, out_dir: str, run: str) -> None:
+    """Write the ingest's tables under out_dir as version `run` of each.
+
+    readings (stable ids from message positions, ingest time of the write),
+    anomaly_log (one row per stored anomalous reading), dead_letters (JSON
+    envelopes), quality_history (one row per batch). Writing the same run
+    again replaces it, so a rerun adds no rows.
+    """
+    from ..operators import deadletter, registry
+    from ..sources import sinks
+
+    out = out.persist()
+    try:
+        stored = registry.stored_rows(out, F.current_timestamp())
+        sinks.replace_run(stored, f"{out_dir}/readings", run)
+        sinks.replace_run(registry.anomaly_log_rows(stored), f"{out_dir}/anomaly_log", run)
+        env = deadletter.envelopes(out, failure_reason(out))
+        sinks.write_messages(deadletter.envelope_json(env), f"{out_dir}/dead_letters", run)
+        sinks.replace_run(quality.history_rows(flagged), f"{out_dir}/quality_history", run)
+    finally:
+        out.unpersist()

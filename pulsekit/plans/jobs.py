@@ -208,6 +208,15 @@ def dq_rule_results(spark, data_dir):
     return quality.rule_results(counts)
 
 
+def dq_rule_results_full(spark, data_dir):
+    counts = quality.batch_counts(_flagged(spark, data_dir))
+    return quality.rule_results(counts, full_profile=True)
+
+
+def pipeline_metrics(spark, data_dir):
+    return quality.pipeline_metrics(_flagged(spark, data_dir))
+
+
 def dq_gate(spark, data_dir):
     return quality.gate(_flagged(spark, data_dir)).select("partition", "offset", "gate", "reason")
 
