@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
-from ..functions.timecols import HOUR, SECOND, hour_start, micros, seconds_between, utc_date
+from ..functions.timecols import SECOND, hour_start, micros, seconds_between, utc_date
 from .validate import DEFAULT_LIMITS, Limits
 
 STORED_COLUMNS = ("id", "customer_id", "heart_rate", "timestamp", "is_anomaly", "anomaly_type")
@@ -31,7 +31,9 @@ def _ranked(df: DataFrame, n: int, order: tuple[Column, ...] | None = None) -> D
 
 
 def _last_hour(ts: Column, as_of: Column) -> Column:
-    return (micros(ts) >= micros(as_of) - F.lit(HOUR)) & (micros(ts) <= micros(as_of))
+    """as_of - 1 h <= ts <= as_of, as plain comparisons on the column so that a
+    literal as_of reaches the Parquet scan as a pushed filter."""
+    return (ts >= as_of - F.make_dt_interval(F.lit(0), F.lit(1))) & (ts <= as_of)
 
 
 def latest_per_customer(readings: DataFrame) -> DataFrame:

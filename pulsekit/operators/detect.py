@@ -8,9 +8,10 @@ neighbour across a bucket edge comes from a small per-bucket table (one row
 per device and non-empty hour). Range windows copy the few rows that reach
 across an edge into the next bucket instead.
 
-The cooldown recurrence is split exactly at gaps of a full cooldown; each
-remaining run is resolved by a grouped pandas step that jumps from one
-emitted alert to the next with a binary search.
+The cooldown recurrence is split exactly at gaps of a full cooldown; runs
+longer than one cooldown are folded by a pandas step over partitions sorted
+by run and time, jumping from one emitted alert to the next with a binary
+search and carrying the last emit across batches.
 """
 
 from __future__ import annotations
@@ -201,7 +202,7 @@ def cooldown(cands: DataFrame, params: MonitorParams = DEFAULT_MONITOR) -> DataF
 
     A candidate a full cooldown after the previous candidate always emits, so
     runs are cut there exactly (lag over the per-bucket neighbours); the
-    greedy fold of each run then runs in its own pandas group.
+    greedy fold of the longer runs streams through sorted partitions.
     """
     cd = params.cooldown_s * SECOND
     step = params.bucket_s * SECOND
@@ -235,19 +236,42 @@ def cooldown(cands: DataFrame, params: MonitorParams = DEFAULT_MONITOR) -> DataF
         *key, "_at", "partition", "offset", "_run", (F.col("_rn") == 1).alias("emitted"))
     long_ = runs.where(F.col("_span") >= F.lit(cd)).select(*key, "_at", "partition", "offset", "_run")
 
-    def greedy_emit(pdf):
+    def fold_sorted(batches):
         # Defined here so it ships to the Python workers by value, with no package import.
-        pdf = pdf.sort_values(["_at", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-        times = pdf["_at"].to_numpy()
-        emitted = [False] * len(times)
-        i = 0
-        while i < len(times):
-            emitted[i] = True
-            i = int(times.searchsorted(times[i] + cd, side="left"))
-        pdf["emitted"] = emitted
-        return pdf
-
-    return short.unionByName(long_.groupBy(*key, "_run").applyInPandas(greedy_emit, RUN_SCHEMA))
+        # Rows arrive sorted by (type, device, run, time, partition, offset); the
+        # last emitted time is carried across Arrow batches, so memory stays
+        # constant however long a run is.
+        import numpy as np
+
+        carried_key, carried_emit = None, None
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            times = pdf["_at"].to_numpy()
+            keys = list(zip(pdf["alert_type"], pdf["customer_id"], pdf["_run"]))
+            emitted = np.zeros(n, dtype=bool)
+            i = 0
+            while i < n:
+                j = i
+                while j < n and keys[j] == keys[i]:
+                    j += 1
+                seg = times[i:j]
+                k = 0
+                if keys[i] == carried_key and carried_emit is not None:
+                    k = int(np.searchsorted(seg, carried_emit + cd, side="left"))
+                while k < len(seg):
+                    emitted[i + k] = True
+                    carried_emit = int(seg[k])
+                    k = int(np.searchsorted(seg, seg[k] + cd, side="left"))
+                carried_key = keys[i]
+                i = j
+            pdf["emitted"] = emitted
+            yield pdf
+
+    parts = int(cands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = long_.repartition(parts, *key, "_run").sortWithinPartitions(*key, "_run", "_at", "partition", "offset")
+    return short.unionByName(ordered.mapInPandas(fold_sorted, RUN_SCHEMA))
 
 
 def alert_feed(decisions: DataFrame) -> DataFrame:

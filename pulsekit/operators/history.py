@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import DAY, HOUR, MINUTE, micros, period_end_ts, report_day, report_week_end
+from ..functions.timecols import DAY, MINUTE, micros, period_end_ts, report_day, report_week_end
 
 DIMENSIONS = ("completeness", "validity", "consistency", "timeliness", "uniqueness", "statistical")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timecols import DAY, micros, period_end_ts, report_day, report_month_start, report_week_end
+from ..functions.timecols import micros, period_end_ts, report_day, report_month_start, report_week_end
 
 
 def _figures(outcomes: DataFrame, period: Column, failures: DataFrame, failure_period: Column) -> DataFrame:
