@@ -169,16 +169,23 @@ def rate_bands(readings: DataFrame) -> DataFrame:
     ).orderBy("ord")
 
 
-def rolling_average(readings: DataFrame, customer: str = "CUST-001", n: int = 50) -> DataFrame:
-    """Newest n readings of a customer with the mean of each and the four rows before it."""
+def rolling_average(readings: DataFrame, customer: str = "CUST-001", n: int = 50, span: int = 5) -> DataFrame:
+    """Newest n readings of a customer with the mean of each and the span - 1 rows before it.
+
+    Only the newest n + span - 1 rows can feed those means, so they are taken
+    first with a distributed top-k; the window then runs over that handful of
+    rows, however many readings the customer has.
+    """
     order = (F.col("timestamp").asc(), F.col("id").asc())
-    one = readings.where(F.col("customer_id") == customer)
-    w = Window.partitionBy("customer_id").orderBy(*order).rowsBetween(-4, 0)
-    with_avg = one.select(
+    one = readings.where(F.col("customer_id") == customer).select("id", "customer_id", "timestamp", "heart_rate")
+    recent = one.orderBy(*newest_first()).limit(n + span - 1)
+    w = Window.partitionBy("customer_id").orderBy(*order).rowsBetween(-(span - 1), 0)
+    with_avg = recent.select(
         "id", "customer_id", "timestamp", "heart_rate",
         round_ratio(F.sum(F.col("heart_rate").cast("long")).over(w), F.count(F.lit(1)).over(w), 1).alias("rolling_avg"),
+        F.row_number().over(Window.partitionBy("customer_id").orderBy(*newest_first())).alias("_newest"),
     )
-    return with_avg.orderBy(*newest_first()).limit(n)
+    return with_avg.where(F.col("_newest") <= n).drop("_newest")
 
 
 def ingestion_delay(readings: DataFrame, as_of: Column) -> DataFrame:

@@ -50,16 +50,39 @@ def device_rules(readings: DataFrame, as_of_us: Column) -> DataFrame:
                          F.col("_next_t").alias("_b"), *rule_columns("HeartbeatDeviceDelayed", 60, "warning"))
     failed = sil.select(F.col("customer_id").alias("subject"), (F.col("_t") + F.lit(120 * SECOND - 1)).alias("_a"),
                         F.col("_next_t").alias("_b"), *rule_columns("HeartbeatDeviceFailed", 120, "critical"))
-    sp = detect.spikes(nb).select("customer_id", "direction", micros(F.col("at")).alias("_t"), "partition", "offset")
-    w = Window.partitionBy("customer_id", "direction").orderBy("_t", "partition", "offset")
-    sp = sp.withColumn("_back3", F.lag("_t", 3).over(w))
-    burst = sp.where(F.col("_back3").isNotNull() & (F.col("_t") < F.col("_back3") + F.lit(300 * SECOND))).select(
-        F.concat_ws("/", "customer_id", "direction").alias("subject"), (F.col("_t") - F.lit(1)).alias("_a"),
-        (F.col("_back3") + F.lit(300 * SECOND)).alias("_b"), *rule_columns("HeartbeatSuddenSpike", 30, "warning"))
+    burst = spike_bursts(detect.spikes(nb))
     cols = ["alert_name", "subject", "_a", "_b", "_hold", "severity"]
     return delayed.select(*cols).unionByName(failed.select(*cols)).unionByName(burst.select(*cols))
 
 
+def spike_bursts(spikes: DataFrame, window_s: int = 300, more_than: int = 3, bucket_s: int = 3600) -> DataFrame:
+    """Intervals with more than `more_than` spikes of one device and direction in the trailing window.
+
+    At a spike at t with at least more_than + 1 spikes in (t - W, t], the
+    condition holds from t until the oldest of the newest more_than + 1
+    leaves the window. Counting runs per (device, direction, hour) with the
+    spikes of the previous W copied in, so no device's whole history meets
+    in one task; the list per frame holds at most the spikes of one window.
+    """
+    w_us, step = window_s * SECOND, bucket_s * SECOND
+    sp = spikes.select("customer_id", "direction", micros(F.col("at")).alias("_t"))
+    sp = sp.withColumn("_b", F.floor(F.col("_t") / F.lit(step)).cast("long"))
+    reaches = F.col("_t") > (F.col("_b") + 1) * F.lit(step) - F.lit(w_us)
+    homes = F.when(reaches, F.array(F.struct(F.col("_b").alias("b"), F.lit(False).alias("ctx")),
+                                    F.struct((F.col("_b") + 1).alias("b"), F.lit(True).alias("ctx")))).otherwise(
+        F.array(F.struct(F.col("_b").alias("b"), F.lit(False).alias("ctx"))))
+    spread = sp.select("*", F.explode(homes).alias("_h")).select(
+        "customer_id", "direction", "_t", F.col("_h.b").alias("_bucket"), F.col("_h.ctx").alias("_ctx"))
+    frame = Window.partitionBy("customer_id", "direction", "_bucket").orderBy("_t").rangeBetween(-(w_us - 1), 0)
+    times = spread.withColumn("_w", F.sort_array(F.collect_list("_t").over(frame)))
+    k = more_than + 1
+    hits = times.where(~F.col("_ctx") & (F.size("_w") >= k))
+    return hits.select(
+        F.concat_ws("/", "customer_id", "direction").alias("subject"), (F.col("_t") - F.lit(1)).alias("_a"),
+        (F.element_at("_w", F.size("_w") - F.lit(k - 1)) + F.lit(w_us)).alias("_b"),
+        *rule_columns("HeartbeatSuddenSpike", 30, "warning"))
+
+
 def validation_rules(checked: DataFrame) -> DataFrame:
     """Lifetime valid and anomaly shares and the 5-minute rejection rate, as fleet samples."""
     buckets = checked.groupBy(_bucket_end(micros(F.col("arrived_at"))).alias("_t")).agg(
