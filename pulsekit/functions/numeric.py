@@ -46,3 +46,16 @@ def round_ratio(num: Column, den: Column, digits: int) -> Column:
 def round_half_even(c: Column, digits: int) -> Column:
     """Round a double half to even, as banker's rounding of its decimal text."""
     return F.bround(c, digits)
+
+
+def half_even_ratio(num: Column, den: Column, digits: int) -> Column:
+    """num / den rounded half to even at `digits` decimals, as double; exact for integral num, den > 0."""
+    scale = 10 ** digits
+    a = F.abs(_dec(num)) * F.lit(scale)
+    d = _dec(den)
+    q = floor_div(a, d)
+    r = a - q * d
+    up = (r * 2 > d) | ((r * 2 == d) & (q % 2 == 1))
+    q = F.when(up, q + 1).otherwise(q)
+    sign = F.when(num < 0, F.lit(-1)).otherwise(F.lit(1))
+    return (q * sign).cast("double") / F.lit(float(scale))

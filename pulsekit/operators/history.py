@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import half_even_ratio
 from ..functions.timecols import DAY, MINUTE, micros, period_end_ts, report_day, report_week_end
 
 DIMENSIONS = ("completeness", "validity", "consistency", "timeliness", "uniqueness", "statistical")
@@ -62,13 +63,35 @@ def _period_top(batches: DataFrame, map_col: str, period: str, n: int) -> DataFr
                     lambda x: F.struct(x["name"].alias("name"), x["count"].alias("count"))).alias(f"top_{map_col}"))
 
 
-def trend_columns(current: Column, previous: Column) -> tuple[Column, Column, Column, Column]:
-    """(current, previous, delta, trend) with the defaults for empty halves."""
-    cur = F.coalesce(current, F.lit(100.0))
-    prev = F.coalesce(previous, cur)
-    delta = cur - prev
-    trend = F.when(delta > 1, F.lit("improving")).when(delta < -1, F.lit("degrading")).otherwise(F.lit("stable"))
-    return cur, prev, delta, trend
+# Scores are summed exactly as decimals of their shortest text (10 places).
+_SCORE_SCALE = 10 ** 10
+
+
+def _scaled_sum(cond: Column) -> tuple[Column, Column]:
+    """Exact sum of overall_score * 10^10 and the count, over rows meeting cond."""
+    score = F.col("overall_score").cast("decimal(20,10)")
+    return (F.sum(F.when(cond, score)) * F.lit(_SCORE_SCALE)).cast("decimal(38,0)"), F.count_if(cond)
+
+
+def trend_columns(cur_sum: Column, cur_n: Column, prev_sum: Column, prev_n: Column
+                  ) -> tuple[Column, Column, Column, Column]:
+    """(current, previous, delta, trend) from exact half-window sums and counts.
+
+    The current half defaults to 100 and the previous half to the current;
+    the trend is tested on the exact delta and the numbers are rounded half
+    to even at 2 decimals.
+    """
+    hundred = F.lit(100 * _SCORE_SCALE).cast("decimal(38,0)")
+    c_sum = F.when(cur_n > 0, cur_sum).otherwise(hundred)
+    c_n = F.when(cur_n > 0, cur_n).otherwise(F.lit(1)).cast("decimal(38,0)")
+    p_sum = F.when(prev_n > 0, prev_sum).otherwise(c_sum)
+    p_n = F.when(prev_n > 0, prev_n.cast("decimal(38,0)")).otherwise(c_n)
+    num = c_sum * p_n - p_sum * c_n
+    den = c_n * p_n * F.lit(_SCORE_SCALE)
+    trend = (F.when(num > den, F.lit("improving")).when(num < -den, F.lit("degrading"))
+             .otherwise(F.lit("stable")))
+    return (half_even_ratio(c_sum, c_n * F.lit(_SCORE_SCALE), 2), half_even_ratio(p_sum, p_n * F.lit(_SCORE_SCALE), 2),
+            half_even_ratio(num, den, 2), trend)
 
 
 def trend(batches: DataFrame, as_of: Column, window_minutes: int = 60) -> DataFrame:
@@ -77,11 +100,12 @@ def trend(batches: DataFrame, as_of: Column, window_minutes: int = 60) -> DataFr
     t, a = micros(F.col("recorded_at")), micros(as_of)
     recent = (t > a - F.lit(w // 2)) & (t <= a)
     older = (t > a - F.lit(w)) & (t <= a - F.lit(w // 2))
-    agg = batches.agg(F.avg(F.when(recent, F.col("overall_score"))).alias("_c"),
-                      F.avg(F.when(older, F.col("overall_score"))).alias("_p"))
-    cur, prev, delta, tr = trend_columns(F.col("_c"), F.col("_p"))
-    return agg.select(F.bround(cur, 2).alias("current_score"), F.bround(prev, 2).alias("previous_score"),
-                      F.bround(delta, 2).alias("delta"), tr.alias("trend"))
+    cs, cn = _scaled_sum(recent)
+    ps, pn = _scaled_sum(older)
+    agg = batches.agg(cs.alias("_cs"), cn.alias("_cn"), ps.alias("_ps"), pn.alias("_pn"))
+    cur, prev, delta, tr = trend_columns(F.col("_cs"), F.col("_cn"), F.col("_ps"), F.col("_pn"))
+    return agg.select(cur.alias("current_score"), prev.alias("previous_score"), delta.alias("delta"),
+                      tr.alias("trend"))
 
 
 def breaker_trips(batches: DataFrame, as_of: Column, window_minutes: int = 60) -> DataFrame:
@@ -101,17 +125,18 @@ def period_report(batches: DataFrame, period: Column, period_end: Column, length
     half = length_us // 2
     t = micros(F.col("recorded_at"))
     recent = t > F.col("_end") - F.lit(half)
+    cs, cn = _scaled_sum(recent)
+    ps, pn = _scaled_sum(~recent)
     agg = b.groupBy("_period").agg(
         F.count(F.lit(1)).alias("batches"),
         F.sum("batch_size").cast("long").alias("rows"),
         F.sum("passed").cast("long").alias("passed"),
         F.sum("failed").cast("long").alias("failed"),
         F.avg("overall_score").alias("avg_score"),
-        F.avg(F.when(recent, F.col("overall_score"))).alias("_c"),
-        F.avg(F.when(~recent, F.col("overall_score"))).alias("_p"),
+        cs.alias("_cs"), cn.alias("_cn"), ps.alias("_ps"), pn.alias("_pn"),
     )
-    _, _, delta, tr = trend_columns(F.col("_c"), F.col("_p"))
-    agg = agg.select("*", tr.alias("trend"), F.bround(delta, 2).alias("delta")).drop("_c", "_p")
+    _, _, delta, tr = trend_columns(F.col("_cs"), F.col("_cn"), F.col("_ps"), F.col("_pn"))
+    agg = agg.select("*", tr.alias("trend"), delta.alias("delta")).drop("_cs", "_cn", "_ps", "_pn")
     rules = _period_top(b, "rule_map", "_period", top_n)
     custs = _period_top(b, "customer_map", "_period", top_n)
     empty = F.array().cast("array<struct<name:string,count:bigint>>")
