@@ -135,3 +135,43 @@ def depth_alert(dead_letters: DataFrame, threshold: int = 100) -> DataFrame:
     agg = first.agg(F.count(F.lit(1)).alias("depth"),
                     F.max(F.struct("arrived_at", "partition", "offset")).alias("_last"))
     return agg.where(F.col("depth") == threshold + 1).select(F.col("_last.arrived_at").alias("alert_at"), "depth")
+
+
+def requeue_messages(requeued: DataFrame) -> DataFrame:
+    """Requeued envelopes as (key, value) JSON messages, reason, metadata and coordinates kept."""
+    body = F.to_json(F.struct(
+        "original_value", "failure_reason", "original_partition", "original_offset", "retry_count",
+        F.col("wait_seconds"),
+        F.when(F.col("metadata").isNotNull(), F.parse_json("metadata")).alias("metadata"),
+    ), {"ignoreNullFields": "false"})
+    return requeued.select(F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"))
+
+
+def write_replay(replayed: DataFrame, out_dir: str, run: str) -> None:
+    """Write one replay run: recovered readings with anomaly log rows, requeued and exhausted envelopes,
+    and the outcome counts of the run. Writing the same run again replaces it.
+
+    Recovered readings take their id from the dead-letter position, in a
+    range (partition + 2^20) apart from the ids the ingest gives.
+    """
+    from ..sources import sinks
+    from . import registry
+
+    replayed = replayed.persist()
+    try:
+        ok = replayed.where(F.col("outcome") == "success")
+        readings = ok.select(
+            registry.reading_id(F.lit(1 << 20) + F.col("partition"), F.col("offset")).alias("id"),
+            "customer_id", "heart_rate", F.col("event_ts").alias("timestamp"),
+            F.col("_type").isNotNull().alias("is_anomaly"), F.col("_type").alias("anomaly_type"),
+            F.current_timestamp().alias("ingested_at"))
+        sinks.replace_run(readings, f"{out_dir}/readings", run)
+        sinks.replace_run(registry.anomaly_log_rows(readings), f"{out_dir}/anomaly_log", run)
+        sinks.write_messages(requeue_messages(requeue(replayed)), f"{out_dir}/requeued", run)
+        sinks.replace_run(replayed.where(F.col("outcome") == "exhausted").select(
+            "partition", "offset", "original_value", "failure_reason", "original_partition", "original_offset",
+            "metadata", "retry_count"), f"{out_dir}/exhausted", run)
+        counts = replayed.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
+        sinks.replace_run(counts, f"{out_dir}/replay_counts", run)
+    finally:
+        replayed.unpersist()

@@ -20,3 +20,16 @@ def test_ingest_outputs_are_idempotent(spark, odd, tmp_path):
     assert stored + dead == out.count()
     ids = spark.read.parquet(f"{target}/readings").select("id").distinct().count()
     assert ids == stored
+
+
+def test_replay_outputs(spark, odd, tmp_path):
+    from pulsekit.operators import deadletter
+
+    replayed = jobs._replayed(spark, odd)
+    target = str(tmp_path / "replay")
+    deadletter.write_replay(replayed, target, "r1")
+    deadletter.write_replay(replayed, target, "r1")
+    counts = {r.outcome: r.messages for r in spark.read.parquet(f"{target}/replay_counts").collect()}
+    assert spark.read.parquet(f"{target}/readings").count() == counts.get("success", 0)
+    assert spark.read.parquet(f"{target}/requeued").count() == counts.get("failed", 0)
+    assert spark.read.parquet(f"{target}/exhausted").count() == counts.get("exhausted", 0)
