@@ -36,3 +36,23 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the stored tables and three summary views as temporary views for SQL users.
+
+    Views: latest_readings (newest reading per customer), hourly_avg_heart_rate
+    (per customer and hour) and customer_summary (per registered customer).
+    """
+    from ..operators import analytics
+
+    names = []
+    for name in TABLES:
+        read_table(spark, base=data_dir, name=name).createOrReplaceTempView(name)
+        names.append(name)
+    readings = read_table(spark, data_dir, "stored_readings")
+    analytics.latest_per_customer(readings).createOrReplaceTempView("latest_readings")
+    analytics.hourly_stats(readings).createOrReplaceTempView("hourly_avg_heart_rate")
+    analytics.customer_summary(read_table(spark, data_dir, "customer_profiles"), readings).createOrReplaceTempView(
+        "customer_summary")
+    return names + ["latest_readings", "hourly_avg_heart_rate", "customer_summary"]

@@ -33,3 +33,13 @@ def test_replay_outputs(spark, odd, tmp_path):
     assert spark.read.parquet(f"{target}/readings").count() == counts.get("success", 0)
     assert spark.read.parquet(f"{target}/requeued").count() == counts.get("failed", 0)
     assert spark.read.parquet(f"{target}/exhausted").count() == counts.get("exhausted", 0)
+
+
+def test_register_views(spark, odd):
+    from pulsekit.sources.tables import register_views
+
+    names = register_views(spark, odd)
+    assert "customer_summary" in names
+    n = spark.sql("SELECT count(*) AS n FROM customer_summary").first().n
+    assert n == spark.read.parquet(f"{odd}/customer_profiles.parquet").count()
+    assert spark.sql("SELECT count(*) AS n FROM latest_readings").first().n > 0
