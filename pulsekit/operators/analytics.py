@@ -106,9 +106,16 @@ def customer_summary(customers: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def customers_by_anomalies(summary: DataFrame) -> DataFrame:
-    """Customer summary ranked by anomalies descending, ties by customer_id."""
-    w = Window.orderBy(F.col("anomalies").desc(), F.col("customer_id").asc())
-    return summary.withColumn("rank", F.row_number().over(w))
+    """Customer summary ranked by anomalies descending, ties by customer_id.
+
+    Ranks are numbered inside buckets of (anomalies, leading id characters),
+    which follow the ranking order, and offset by the counts of the buckets
+    before; no task ranks the whole registry.
+    """
+    buckets = (-F.col("anomalies"), F.substring(F.col("customer_id"), 1, 9))
+    order = (F.col("anomalies").desc(), F.col("customer_id").asc())
+    ranked = bucketed_position(summary, buckets, order)
+    return ranked.withColumn("rank", F.col("seq").cast("int")).drop("seq")
 
 
 def latest_readings(readings: DataFrame, n: int = 100) -> DataFrame:
@@ -237,20 +244,29 @@ def series_last_hour(readings: DataFrame, as_of: Column) -> DataFrame:
 
 
 def global_position(df: DataFrame, key_us: Column, order: tuple[Column, ...], bucket_us: int) -> DataFrame:
+    """Add seq, the 1-based position of each row in `order`, using fixed time buckets.
+
+    `order` must start with the time whose microseconds are key_us.
+    """
+    return bucketed_position(df, (F.floor(key_us / F.lit(bucket_us)).cast("long"),), order)
+
+
+def bucketed_position(df: DataFrame, buckets: tuple[Column, ...], order: tuple[Column, ...]) -> DataFrame:
     """Add seq, the 1-based position of each row in `order` over the whole frame.
 
-    `order` must start with the time whose microseconds are key_us. Rows are
-    numbered inside fixed time buckets in parallel; each bucket's offset is
-    a running sum over the small table of bucket counts, so no task has to
-    hold every row.
+    `buckets` (compared ascending) must follow `order`: every row of an
+    earlier bucket comes first. Rows are numbered inside buckets in
+    parallel; each bucket's offset is a running sum over the small table of
+    bucket counts, so no task has to hold every row.
     """
-    b = df.withColumn("_bucket", F.floor(key_us / F.lit(bucket_us)).cast("long"))
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    return numbered.join(offsets, "_bucket").withColumn(
-        "seq", (F.col("_before") + F.col("_rn")).cast("long")).drop("_bucket", "_rn", "_before")
+    names = [f"_bk{i}" for i in range(len(buckets))]
+    b = df.select("*", *[c.alias(n) for c, n in zip(buckets, names)])
+    counts = b.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*names, F.coalesce(F.sum("_n").over(
+        Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy(*names).orderBy(*order)))
+    return numbered.join(offsets, names).withColumn(
+        "seq", (F.col("_before") + F.col("_rn")).cast("long")).drop(*names, "_rn", "_before")
 
 
 def kpi_summary(readings: DataFrame, log: DataFrame, customers: DataFrame, recent: int = 100,

@@ -507,13 +507,12 @@ def _stream_root(spark, data_dir, job):
     resumes from its checkpoint and finds nothing new.
     """
     import hashlib
-    import os
 
     base = session.work_dir(spark)
     if not base:
         raise ValueError("streaming jobs need spark.checkpoint.dir (a folder shared by the cluster)")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(base, f"{job}-{tag}")
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{job}-{tag}"
 
 
 def hourly_stats_stream(spark, data_dir, max_files_per_trigger=None):

@@ -56,3 +56,24 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     analytics.customer_summary(read_table(spark, data_dir, "customer_profiles"), readings).createOrReplaceTempView(
         "customer_summary")
     return names + ["latest_readings", "hourly_avg_heart_rate", "customer_summary"]
+
+
+def _fs_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether path is a folder, on whatever file system the cluster uses."""
+    fs, hpath = _fs_status(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below a folder (empty when it does not exist)."""
+    fs, hpath = _fs_status(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]

@@ -11,8 +11,6 @@ position, batch or reading id, so a replayed micro-batch changes nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +24,7 @@ BLOCK = 50_000  # offsets per landed-table partition, for pruning touched batche
 
 def _paths(root: str) -> dict[str, str]:
     names = ("landed", "outcomes", "readings", "anomaly_log", "dead_letters", "snapshots")
-    return {n: os.path.join(root, n) for n in names}
+    return {n: f"{root.rstrip('/')}/{n}" for n in names}
 
 
 def process(batch: DataFrame, batch_id: int, customers: DataFrame, root: str) -> None:
