@@ -24,10 +24,15 @@ FAILURE_KINDS = ("deserialization_error", "dq_validation", "validation_error", "
 
 
 def prepared_messages(messages: DataFrame, batch_size: int = quality.BATCH_SIZE) -> DataFrame:
-    """Unique messages with batch ids, decoded and structurally checked."""
-    batched = quality.with_batches(messages, batch_size)
-    decoded = decode.decode_readings(batched)
-    return validate.validate_structure(decoded)
+    """Unique messages with batch ids, decoded and structurally checked.
+
+    Payloads are decoded in the scan tasks, before the shuffle by (partition,
+    batch); copies decode identically, so they are dropped after it. Only the
+    decoded columns cross the shuffle unless a later step still needs the
+    payload (dead-letter envelopes).
+    """
+    decoded = decode.decode_readings(messages)
+    return validate.validate_structure(quality.with_batches(decoded, batch_size))
 
 
 def quality_flagged(prepared: DataFrame, params: quality.QualityParams = quality.DEFAULT_PARAMS) -> DataFrame:
