@@ -582,3 +582,32 @@ def device_monitor_stream(spark, data_dir, max_files_per_trigger=None, delay="10
     raw = _t(spark, data_dir, "raw_messages")
     as_of_us = raw.select(F.max(F.unix_micros("arrived_at"))).first()[0]
     return monitor.finish(spark, f"{root}/tables", as_of_us)
+
+
+# --- writing results -----------------------------------------------------------------
+
+def write_hourly_stats(spark, data_dir, out_path):
+    """Write the hourly summary by UTC date, replacing the days it recomputes."""
+    from ..functions.timecols import utc_date
+    from ..sources import sinks
+
+    hourly = hourly_stats(spark, data_dir).withColumn("date", utc_date(F.col("hour")))
+    sinks.replace_partitions(hourly, out_path, ("date",))
+
+
+def write_report(report: DataFrame, out_path: str, period_col: str):
+    """Write report rows partitioned by their period, replacing recomputed periods."""
+    from ..sources import sinks
+
+    sinks.replace_partitions(report, out_path, (period_col,))
+
+
+def write_registry(spark, data_dir, out_path):
+    """Write the registry with new signups added as one table at out_path.
+
+    out_path must differ from the registry being read; swapping it in is the
+    catalog's job.
+    """
+    from ..sources import sinks
+
+    sinks.write_table(customer_upsert(spark, data_dir), out_path)

@@ -20,7 +20,8 @@ def batch_jobs():
         f = getattr(jobs, n)
         code = getattr(f, "__code__", None)
         if f.__module__ == jobs.__name__ and code and code.co_varnames[:2] == ("spark", "data_dir"):
-            if n not in STREAMING:
+            required = code.co_argcount - len(f.__defaults__ or ())
+            if n not in STREAMING and required == 2:
                 out.append(n)
     return sorted(out)
 

@@ -43,3 +43,16 @@ def test_register_views(spark, odd):
     n = spark.sql("SELECT count(*) AS n FROM customer_summary").first().n
     assert n == spark.read.parquet(f"{odd}/customer_profiles.parquet").count()
     assert spark.sql("SELECT count(*) AS n FROM latest_readings").first().n > 0
+
+
+def test_period_tables_replace_only_their_periods(spark, odd, tmp_path):
+    target = str(tmp_path / "hourly")
+    jobs.write_hourly_stats(spark, odd, target)
+    first = spark.read.parquet(target).count()
+    jobs.write_hourly_stats(spark, odd, target)
+    assert spark.read.parquet(target).count() == first == jobs.hourly_stats(spark, odd).count()
+    daily = str(tmp_path / "daily")
+    report = jobs.dq_daily_report(spark, odd)
+    jobs.write_report(report, daily, "day")
+    jobs.write_report(report.limit(1), daily, "day")
+    assert spark.read.parquet(daily).count() == report.count()
