@@ -125,7 +125,10 @@ def stats(dead_letters: DataFrame, replayed: DataFrame) -> DataFrame:
     undecodable = per_kind.sparkSession.range(1).select(
         F.lit(None).cast("string").alias("reason_kind"), (total - decodable).alias("envelopes"),
         zero.alias("success"), zero.alias("failed"), zero.alias("exhausted")).where(F.col("envelopes") > 0)
-    return per_kind.unionByName(undecodable)
+    # A readable envelope without a failure reason also has a null kind; it shares the null row.
+    both = per_kind.unionByName(undecodable)
+    return both.groupBy("reason_kind").agg(*[F.sum(c).cast("long").alias(c) for c in
+                                             ("envelopes", "success", "failed", "exhausted")])
 
 
 def depth_alert(dead_letters: DataFrame, threshold: int = 100) -> DataFrame:
