@@ -192,7 +192,7 @@ def rule_flag_columns() -> list[str]:
     return [_col_name(r) for r in ROW_RULES]
 
 
-def _batch_aggs() -> list[Column]:
+def batch_aggregates() -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("batch_size"),
         F.avg("heart_rate").alias("_mean"),
@@ -207,7 +207,7 @@ def _batch_aggs() -> list[Column]:
 
 def batch_counts(flagged: DataFrame) -> DataFrame:
     """One row per batch with the counts every batch-level output needs."""
-    return flagged.groupBy(*BATCH_KEYS).agg(*_batch_aggs())
+    return flagged.groupBy(*BATCH_KEYS).agg(*batch_aggregates())
 
 
 def rule_results(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS, full_profile: bool = False,
@@ -251,7 +251,7 @@ def rule_results(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS, full
         *BATCH_KEYS, "rule_name", "dimension", "total_rows", "pass_count", "fail_count", "passed")
 
 
-def _score_columns(params: QualityParams) -> dict[str, Column]:
+def score_columns(params: QualityParams) -> dict[str, Column]:
     """Dimension scores and the weighted overall score over batch_counts columns."""
     total = F.col("batch_size")
     per_dim: dict[str, list[tuple[Column, Column]]] = {d: [] for d in DIMENSION_WEIGHTS}
@@ -280,7 +280,7 @@ def batch_scores(counts: DataFrame, params: QualityParams = DEFAULT_PARAMS) -> D
     rules R17/R18 always count as passing rows, so the statistical score is
     100 or 200/3.
     """
-    scores = _score_columns(params)
+    scores = score_columns(params)
     return counts.select(
         *BATCH_KEYS, "batch_size",
         *[scores[d].alias(d) for d in DIMENSION_WEIGHTS],
@@ -335,8 +335,8 @@ def history_rows(flagged: DataFrame, params: QualityParams = DEFAULT_PARAMS) ->
     and counted inside the row.
     """
     crit_ids = F.collect_list(F.when(F.col("severity") == "critical", F.coalesce(F.col("customer_id"), F.lit(""))))
-    counts = flagged.groupBy(*BATCH_KEYS).agg(*_batch_aggs(), crit_ids.alias("_crit_ids"))
-    scores = _score_columns(params)
+    counts = flagged.groupBy(*BATCH_KEYS).agg(*batch_aggregates(), crit_ids.alias("_crit_ids"))
+    scores = score_columns(params)
     fails = [F.when(F.col(f"_n_{r.name}") > 0, F.format_string(f"{r.name}=%d", F.col(f"_n_{r.name}")))
              for r in ROW_RULES]
     rate_fail = F.col("_flagged") > F.col("batch_size") * F.lit(params.max_anomaly_share)
@@ -379,8 +379,8 @@ def pipeline_metrics(flagged: DataFrame, time_col: str = "arrived_at") -> DataFr
     A batch is recorded at its last arrival; its sizes, failures and score
     are unpivoted into a long table that appends to a metrics history.
     """
-    counts = flagged.groupBy(*BATCH_KEYS).agg(*_batch_aggs(), F.max(time_col).alias("recorded_at"))
-    scores = _score_columns(DEFAULT_PARAMS)
+    counts = flagged.groupBy(*BATCH_KEYS).agg(*batch_aggregates(), F.max(time_col).alias("recorded_at"))
+    scores = score_columns(DEFAULT_PARAMS)
     wide = counts.select(
         *BATCH_KEYS, "recorded_at",
         F.col("batch_size").cast("double").alias("batch_size"),

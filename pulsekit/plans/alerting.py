@@ -111,9 +111,9 @@ def validation_rules(checked: DataFrame) -> DataFrame:
 def quality_rules(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(samples, intervals) of the batch-score rules; a batch is scored at its last arrival."""
     per_batch = flagged.groupBy(*quality.BATCH_KEYS).agg(
-        *quality._batch_aggs(), F.max(micros(F.col("arrived_at"))).alias("_t"),
+        *quality.batch_aggregates(), F.max(micros(F.col("arrived_at"))).alias("_t"),
         F.sum(F.size("failed_rules")).alias("_rule_failures"))
-    scores = quality._score_columns(quality.DEFAULT_PARAMS)
+    scores = quality.score_columns(quality.DEFAULT_PARAMS)
     tripped = F.col("critical_rows").cast("double") / F.col("batch_size") >= quality.DEFAULT_PARAMS.breaker_share
     fleet = F.lit(FLEET).alias("subject")
     samples = per_batch.select(fleet, "_t", (scores["consistency"] < 90).alias("_on"),
