@@ -48,3 +48,27 @@ def test_sampled_episode_needs_full_hold(spark):
     df = spark.createDataFrame(rows, "alert_name string, subject string, _t long, _on boolean, _hold long, severity string")
     got = alerts.sampled_episodes(df).collect()
     assert len(got) == 1 and int(got[0].started_at.timestamp()) == 15 and int(got[0].resolved_at.timestamp()) == 75
+
+
+def test_notification_routing(spark):
+    base = dt.datetime(2026, 1, 1, 0, 0, tzinfo=UTC)
+    rows = [("DatabaseDown", "db:1", base, base + dt.timedelta(minutes=1), base + dt.timedelta(hours=2, minutes=7),
+             "critical"),
+            ("DQValidityLow", "svc:1", base, base + dt.timedelta(minutes=5), None, "warning")]
+    eps = spark.createDataFrame(rows, "alert_name string, subject string, started_at timestamp, fired_at timestamp, "
+                                      "resolved_at timestamp, severity string")
+    out = alerts.notifications(eps, F.lit(base + dt.timedelta(hours=9)))
+    got = {}
+    for r in out.collect():
+        got.setdefault(r.alert_name, []).append((r.kind, r.receiver, (r.notify_at.replace(tzinfo=UTC) - base)))
+    crit = sorted(got["DatabaseDown"], key=lambda x: x[2])
+    assert [k for k, _, _ in crit] == ["firing", "repeat", "repeat", "resolved"]
+    assert all(rcv == "critical" for _, rcv, _ in crit)
+    assert crit[0][2] == dt.timedelta(minutes=1, seconds=10)
+    assert crit[1][2] - crit[0][2] == dt.timedelta(hours=1)
+    # resolved at 2:07; notices go out on the 5-minute group interval after the first one
+    assert crit[-1][2] == dt.timedelta(hours=2, minutes=11, seconds=10)
+    warn = sorted(got["DQValidityLow"], key=lambda x: x[2])
+    assert [k for k, _, _ in warn] == ["firing", "repeat", "repeat"]
+    assert all(rcv == "default" for _, rcv, _ in warn)
+    assert warn[0][2] == dt.timedelta(minutes=5, seconds=30)
