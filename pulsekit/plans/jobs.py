@@ -361,7 +361,10 @@ def dq_status_report(spark, data_dir, as_of=None):
 # --- ingest reports and stage counts ---------------------------------------------
 
 def _outcomes_and_failures(spark, data_dir):
-    out = session.cut_lineage(ingest_outcomes(spark, data_dir))
+    # Only the columns the reports read are materialised, never the payloads.
+    out = session.cut_lineage(ingest_outcomes(spark, data_dir).select(
+        "partition", "offset", "arrived_at", "outcome", "failure_kind", "customer_id", "heart_rate", "event_ts",
+        "is_anomaly"))
     # Device readings are the decoded messages of the outcome table; no second decode.
     readings = session.cut_lineage(out.where(
         F.coalesce(F.col("failure_kind"), F.lit("")) != "deserialization_error").select(

@@ -39,9 +39,14 @@ def cut_lineage(df):
     folder the frame is persisted instead (recomputed from its lineage if an
     executor holding it is lost).
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
     from pyspark import StorageLevel
 
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        # Writing a checkpoint runs the plan a second time unless its rows are
+        # kept; they are kept only until the checkpoint files exist.
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
