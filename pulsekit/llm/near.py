@@ -26,7 +26,7 @@ from pulsekit.session import cut_lineage
 TREES = 8
 BRANCHES = 3
 HASHES = 64
-NODE_LIMIT = 128
+NODE_LIMIT = 500
 # Differing bits allowed between two sketches of 64 one-bit minwise values. Sets of
 # similarity 0.8 differ in 6.4 on average; more than 24 has a probability below 1e-8.
 SKETCH_BITS = 24
@@ -115,19 +115,16 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
     labels = spark.createDataFrame([], "node long, component long")
     nodes = branched(marks.withColumn("parent", F.lit(0)), 0)
     for level in range(levels):
-        pivots = nodes.groupBy("node").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("doc_id"), F.min_by("n", "doc_id").alias("n"),
-            F.min_by("sketch", "doc_id").alias("sketch")).where("size > 1")
-        nodes = cut_lineage(nodes.join(pivots.select(
-            "node", F.struct("doc_id", "n", "sketch").alias("pivot")), "node"))
-        # One comparison per document first: with the smallest plausible pivot of its nodes.
-        near = nodes.alias("m").where(F.col("pivot.doc_id") != F.col("doc_id")).where(
-            plausible("m", "pivot", percent))
+        nodes = cut_lineage(with_pivots(nodes))
+        # One comparison per document first, with the most central plausible pivot of its nodes.
+        near = nodes.alias("m").where(F.col("pivot.doc_id") != F.col("doc_id")).where(plausible("m", "pivot", percent))
         if level:
             near = apart(near, labels)
-        stars = near.groupBy("doc_id").agg(F.min("pivot.doc_id").alias("b")).select(F.col("doc_id").alias("a"), "b")
-        links = links.union(verified(stars))
-        labels = components(links)
+        new = verified(near.groupBy("doc_id").agg(F.max(F.struct("pivot.weight", "pivot.doc_id")).alias("best")).select(
+            F.col("doc_id").alias("a"), F.col("best.doc_id").alias("b")))
+        if not new.isEmpty():
+            links = links.union(new)
+            labels = components(links)
         # Then whoever is still outside the pivot's component, with the others of its node.
         placed = with_component(nodes, labels)
         nodes = cut_lineage(placed.join(
@@ -137,18 +134,35 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
         last = level == levels - 1
         small = outside.where(F.lit(last) | (F.col("outsiders") <= NODE_LIMIT)).select("node")
         left = nodes.where("component <> home").join(small, "node", "left_semi")
-        pairs = (left.alias("x").join(nodes.alias("y"), "node")
-                 .where(F.col("x.component") != F.col("y.component")).where(plausible("x", "y", percent))
-                 .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-        links = links.union(verified(pairs))
+        pairs = left.alias("x").join(
+            nodes.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+            & plausible("x", "y", percent)).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        new = verified(pairs)
+        links = links.union(new)
         big = outside.where(F.col("outsiders") > NODE_LIMIT).select("node")
         rest = cut_lineage(nodes.join(big, "node", "left_semi").select(F.col("node").alias("parent"), "doc_id"))
         if last or rest.isEmpty():
             return links
-        labels = components(links)
+        if not new.isEmpty():
+            labels = components(links)
         nodes = branched(rest.join(marks, "doc_id"), level + 1)
 
 
+def with_pivots(nodes: DataFrame) -> DataFrame:
+    """Members of nodes with company, each with its node's pivot.
+
+    The pivot is the member whose nodes are largest in sum: the original of a
+    group of edited copies shares more paths with the copies than they do with
+    each other.
+    """
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    shared = nodes.join(sizes, "node")
+    weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    pivots = shared.join(weights, "doc_id").groupBy("node").agg(
+        F.max(F.struct("weight", "doc_id", "n", "sketch")).alias("pivot"))
+    return nodes.join(pivots, "node")
+
+
 def with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Members with the component each belongs to so far (its own id when unlinked)."""
     return nodes.join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").withColumn(
