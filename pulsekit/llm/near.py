@@ -4,13 +4,13 @@ Documents are sets of distinct 5-word shingles. Several independent trees
 branch the corpus: at each branching a document goes to the node named by its
 minwise token under a hash function of that level, so similar sets tend to
 take the same path. A node is compared exhaustively once few of its members
-are still unconnected; a larger one branches again. Two sets of similarity s
+are strangers to its pivot; a larger one branches again. Two sets of similarity s
 part in all trees with probability (1 - s) ** TREES (3e-7 at 0.85).
 
-Only groups matter, not every pair in them, so a node first compares its
-members with one pivot, and members already known to be connected are not
-compared again: a group of n copies costs about n comparisons. Every link is
-confirmed on the full sets.
+Each document is first compared with one pivot, the most central member of its
+nodes. Documents around one pivot then find each other through what sets them
+apart from it, so a group of n edited copies costs about n comparisons, not n
+squared. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -85,6 +85,25 @@ def confirm(percent: int):
     return run
 
 
+def differences(batches):
+    """The shingles that only one of two sets has, as sorted fingerprints."""
+    for batch in batches:
+        rows = []
+        for x, y in zip(batch.column("set_x"), batch.column("set_y"), strict=True):
+            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+            rows.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
+        sizes = np.cumsum([0, *map(len, rows)])
+        yield pa.RecordBatch.from_arrays([
+            batch.column("a"), batch.column("b"),
+            pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))],
+            ["a", "b", "diff"])
+
+
+def similar(n_x: Column, n_y: Column, apart: Column, percent: int) -> Column:
+    """The similarity test from two set sizes and the number of shingles that only one of them has."""
+    return 100 * (n_x + n_y - apart) >= percent * (n_x + n_y + apart)
+
+
 def plausible(x: str, y: str, percent: int) -> Column:
     """Whether two members could be similar enough, by set sizes and sketches."""
     low, high = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
@@ -94,58 +113,72 @@ def plausible(x: str, y: str, percent: int) -> Column:
 
 def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets among marks(doc_id, n, sketch, mins), one row per set."""
-    spark = docs.sparkSession
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    def with_sets(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary")
-        sets = cut_lineage(sets)
-        both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_x")), "a")
+        sets = cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary"))
+        return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_x")), "a")
                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_y")), "b"))
-        return cut_lineage(both.mapInArrow(confirm(percent), "a long, b long"))
 
     def branched(members: DataFrame, level: int) -> DataFrame:
         first, count = (0, TREES) if level == 0 else (TREES + (level - 1) * BRANCHES, BRANCHES)
         return members.select("doc_id", "n", "sketch", "parent", F.posexplode(F.slice("mins", first + 1, count))
                               ).select(F.xxhash64("parent", "pos", "col").alias("node"), "doc_id", "n", "sketch")
 
+    nodes = cut_lineage(with_pivots(branched(marks.withColumn("parent", F.lit(0)), 0)))
+    # Every document is compared with the most central plausible pivot of its nodes.
+    near = nodes.alias("m").where(F.col("pivot.doc_id") != F.col("doc_id")).where(plausible("m", "pivot", percent))
+    stars = cut_lineage(near.groupBy("doc_id").agg(F.max(F.struct("pivot.weight", "pivot.doc_id")).alias("best")).select(
+        F.col("doc_id").alias("a"), F.col("best.doc_id").alias("b")))
+    links, homes = around_pivots(cut_lineage(with_sets(stars).mapInArrow(
+        differences, "a long, b long, diff array<long>")), marks, percent)
+
     levels = 1 + (HASHES - TREES) // BRANCHES
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "node long, component long")
-    nodes = branched(marks.withColumn("parent", F.lit(0)), 0)
     for level in range(levels):
-        nodes = cut_lineage(with_pivots(nodes))
-        # One comparison per document first, with the most central plausible pivot of its nodes.
-        near = nodes.alias("m").where(F.col("pivot.doc_id") != F.col("doc_id")).where(plausible("m", "pivot", percent))
-        if level:
-            near = apart(near, labels)
-        new = verified(near.groupBy("doc_id").agg(F.max(F.struct("pivot.weight", "pivot.doc_id")).alias("best")).select(
-            F.col("doc_id").alias("a"), F.col("best.doc_id").alias("b")))
-        if not new.isEmpty():
-            links = links.union(new)
-            labels = components(links)
-        # Then whoever is still outside the pivot's component, with the others of its node.
-        placed = with_component(nodes, labels)
-        nodes = cut_lineage(placed.join(
-            placed.where(F.col("doc_id") == F.col("pivot.doc_id")).select("node", F.col("component").alias("home")),
-            "node"))
-        outside = nodes.where("component <> home").groupBy("node").agg(F.count("*").alias("outsiders"))
+        # What is left are members that were not compared with their node's pivot, each with all others of the node.
+        nodes = cut_lineage(nodes.join(homes, "doc_id", "left").withColumn(
+            "stranger", ~F.col("pivot.doc_id").eqNullSafe(F.col("home")) & (F.col("pivot.doc_id") != F.col("doc_id"))))
+        counts = nodes.where("stranger").groupBy("node").agg(F.count("*").alias("strangers"))
         last = level == levels - 1
-        small = outside.where(F.lit(last) | (F.col("outsiders") <= NODE_LIMIT)).select("node")
-        left = nodes.where("component <> home").join(small, "node", "left_semi")
-        pairs = left.alias("x").join(
-            nodes.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-            & plausible("x", "y", percent)).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        new = verified(pairs)
-        links = links.union(new)
-        big = outside.where(F.col("outsiders") > NODE_LIMIT).select("node")
+        small = counts.where(F.lit(last) | (F.col("strangers") <= NODE_LIMIT)).select("node")
+        left = nodes.where("stranger").join(small, "node", "left_semi")
+        x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+        known = F.coalesce((x("home") == y("home")) | (x("home") == y("doc_id")), F.lit(False)) | F.coalesce(
+            y("home") == x("doc_id"), F.lit(False))
+        pairs = left.alias("x").join(nodes.alias("y"), (x("node") == y("node")) & (x("doc_id") != y("doc_id")) & ~known
+                                     & plausible("x", "y", percent)).select(
+            F.least(x("doc_id"), y("doc_id")).alias("a"), F.greatest(x("doc_id"), y("doc_id")).alias("b"))
+        links = links.union(cut_lineage(with_sets(cut_lineage(pairs.distinct())).mapInArrow(
+            confirm(percent), "a long, b long")))
+        big = counts.where(F.col("strangers") > NODE_LIMIT).select("node")
         rest = cut_lineage(nodes.join(big, "node", "left_semi").select(F.col("node").alias("parent"), "doc_id"))
         if last or rest.isEmpty():
             return links
-        if not new.isEmpty():
-            labels = components(links)
-        nodes = branched(rest.join(marks, "doc_id"), level + 1)
+        nodes = with_pivots(branched(rest.join(marks, "doc_id"), level + 1))
+    return links
+
+
+def around_pivots(compared: DataFrame, marks: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """All links with and among the documents compared with one pivot, and each one's pivot (doc_id, home).
+
+    Two sets differ exactly where their differences from the pivot differ. If
+    one of them is not linked with the pivot, a link between the two takes a
+    shared difference, so an index over the differences finds every such link
+    and counts it exactly: independent copies of one original never meet.
+    """
+    sized = compared.join(marks.select(F.col("doc_id").alias("a"), "n"), "a").join(
+        marks.select(F.col("doc_id").alias("b"), F.col("n").alias("n_pivot")), "b").select(
+        "a", "b", "n", "diff", F.size("diff").cast("long").alias("apart"), "n_pivot")
+    judged = cut_lineage(sized.withColumn("linked", similar(F.col("n"), F.col("n_pivot"), F.col("apart"), percent)))
+    parts = judged.select("b", "a", "n", "apart", "linked", F.explode("diff").alias("e"))
+    x, y = parts.where("not linked").alias("x"), parts.alias("y")
+    both = (F.col("x.b") == F.col("y.b")) & (F.col("x.e") == F.col("y.e")) & (
+        F.col("y.linked") | (F.col("x.a") < F.col("y.a")))
+    met = x.join(y, both).groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b")).agg(
+        F.count("*").alias("shared"), F.first("x.n").alias("n_x"), F.first("y.n").alias("n_y"),
+        F.first(F.col("x.apart") + F.col("y.apart")).alias("apart"))
+    found = met.where(similar(F.col("n_x"), F.col("n_y"), F.col("apart") - 2 * F.col("shared"), percent))
+    links = cut_lineage(judged.where("linked").select("a", "b").union(found.select("a", "b")))
+    return links, judged.select(F.col("a").alias("doc_id"), F.col("b").alias("home"))
 
 
 def with_pivots(nodes: DataFrame) -> DataFrame:
@@ -163,19 +196,6 @@ def with_pivots(nodes: DataFrame) -> DataFrame:
     return nodes.join(pivots, "node")
 
 
-def with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members with the component each belongs to so far (its own id when unlinked)."""
-    return nodes.join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-
-
-def apart(near: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members that are not yet connected with their pivot."""
-    pivot = labels.select(F.col("node").alias("pivot_id"), F.col("component").alias("pivot_component"))
-    return (with_component(near, labels).withColumn("pivot_id", F.col("pivot.doc_id")).join(pivot, "pivot_id", "left")
-            .where(F.col("component") != F.coalesce("pivot_component", "pivot_id")))
-
-
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents linked by 100 * shared shingles >= percent * all shingles of the two.
 
