@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pulsekit.llm.blocks import _BYTE_CODES, blocks, mix, powers, span_hashes, word_hashes, words
+from pulsekit.llm.packing import pack, unpack
 from pulsekit.llm.pieces import gathered
 from pulsekit.session import work_dir
 
@@ -37,21 +38,6 @@ def held_out(doc_id):
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == HELD_OUT
 
 
-def pack(raw: np.ndarray | bytes) -> bytes:
-    """Compress an array for the shuffle."""
-    import zstandard
-
-    return zstandard.ZstdCompressor(level=1).compress(raw if isinstance(raw, bytes) else np.ascontiguousarray(raw))
-
-
-def unpack(column: pa.Array, kind=np.uint8) -> list[np.ndarray]:
-    """The arrays of a column."""
-    import zstandard
-
-    tool = zstandard.ZstdDecompressor()
-    return [np.frombuffer(tool.decompress(x), kind) for x in column.to_pylist()]
-
-
 def dealt_words(shards: int):
     """Per block and shard: distinct words with the documents that use them and how often."""
     def run(batches):

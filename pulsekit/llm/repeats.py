@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pulsekit.llm.blocks import blocks, chained, mix, span_hashes, word_hashes, words
+from pulsekit.llm.packing import pack, unpack
 from pulsekit.llm.pieces import gathered
 from pulsekit.llm.wavelet import WaveletMatrix
 
@@ -74,11 +75,12 @@ def segments(shards: int, window: int):
                 least = np.empty(len(order), np.int64)
                 least[order] = np.repeat(owner[order][group], np.diff(np.r_[group, len(order)]))
                 known = owner > least
-                yield packed(-1, owner[known], first_word[known], sizes[known], anchor[:0], hashes[:0])
+                codes = (hashes >> np.uint64(32)).astype(np.uint32)
+                if known.any():
+                    yield packed(-1, owner[known], first_word[known], sizes[known], anchor[:0], codes[:0])
                 shard = (anchor % np.uint64(shards)).astype(np.int64)
                 order = np.flatnonzero(~known)
                 order = order[np.argsort(shard[order], kind="stable")]
-                codes = (hashes >> np.uint64(32)).astype(np.uint32)
                 bounds = np.flatnonzero(np.r_[True, np.diff(shard[order]) != 0, True]) if len(order) else np.zeros(1, int)
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                     part = order[a:b]
@@ -88,17 +90,16 @@ def segments(shards: int, window: int):
 
 
 def packed(shard, doc_ids, starts, sizes, anchors, codes) -> pa.RecordBatch:
-    """One row of segments; the codes are compressed."""
-    return pa.RecordBatch.from_arrays([
-        pa.array([shard], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (
-            doc_ids, starts.astype(np.int32), sizes.astype(np.int32), anchors)),
-        pa.array([pa.compress(codes.tobytes(), "zstd", asbytes=True) if len(codes) else b""], pa.binary()),
-    ], ["shard", "doc_ids", "starts", "sizes", "anchors", "codes"])
+    """One row of segments with compressed columns; 32 bits of an anchor tell it apart well enough."""
+    columns = (doc_ids, starts.astype(np.int32), sizes.astype(np.int32), (anchors >> np.uint64(32)).astype(np.uint32), codes)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([shard], pa.int32()), *(pa.array([pack(x)], pa.binary()) for x in columns)],
+        ["shard", "doc_ids", "starts", "sizes", "anchors", "codes"])
 
 
 def unpacked(column: pa.ChunkedArray, kind) -> np.ndarray:
-    """The arrays of a binary column, joined."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    """The arrays of a packed column, joined."""
+    return np.concatenate(unpack(column, kind))
 
 
 class FMIndex:
@@ -136,8 +137,7 @@ def shard_spans(window: int):
         starts, sizes = (unpacked(table.column(c), np.int32).astype(np.int64) for c in ("starts", "sizes"))
         if table.column("shard")[0].as_py() < 0:
             return spans(doc_ids, starts, starts + sizes)
-        codes = np.frombuffer(b"".join(zstd(x.as_buffer()) for x in table.column("codes")), np.uint32)
-        anchors = unpacked(table.column("anchors"), np.uint64)
+        codes, anchors = (unpacked(table.column(c), np.uint32) for c in ("codes", "anchors"))
         begins = np.cumsum(sizes) - sizes
         maybe = repeated(anchors, doc_ids)
         if maybe.any():  # the anchor's neighbourhood of 7 words on one side lies in every window around it
@@ -174,13 +174,6 @@ def shard_spans(window: int):
     return run
 
 
-def zstd(buffer: pa.Buffer) -> bytes:
-    """Decompress one packed code array."""
-    import zstandard
-
-    return zstandard.ZstdDecompressor().decompressobj().decompress(buffer) if buffer.size else b""
-
-
 def repeated(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Which rows have a key that more than one document has."""
     order = np.lexsort((doc_ids, keys))
@@ -199,7 +192,7 @@ def near_anchor(codes, begins, sizes, doc_ids, anchors, window) -> np.ndarray:
     counts = sizes - half + 1
     rows = np.repeat(np.arange(len(sizes)), counts)
     at = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts) + begins[rows]
-    return np.bincount(rows, repeated(runs[at] ^ anchors[rows], doc_ids[rows]), len(sizes)) > 0
+    return np.bincount(rows, repeated(runs[at] ^ anchors[rows].astype(np.uint64), doc_ids[rows]), len(sizes)) > 0
 
 
 def spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
@@ -219,7 +212,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, shards: int | Non
     packs = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         segments(shards, window), SEGMENTS)
     key = F.when(F.col("shard") < 0, -1 - F.pmod(F.xxhash64("doc_ids"), F.lit(shards))).otherwise(F.col("shard"))
-    return packs.where(F.length("doc_ids") > 0).groupBy(key.alias("part")).applyInArrow(shard_spans(window), SPANS)
+    return packs.groupBy(key.alias("part")).applyInArrow(shard_spans(window), SPANS)
 
 
 def kept_text(batches):
