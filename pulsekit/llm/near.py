@@ -27,6 +27,7 @@ TREES = 8
 BRANCHES = 3
 HASHES = 64
 NODE_LIMIT = 500
+AROUND = 70  # percent of similarity with a pivot from which a document counts as near it
 # Differing bits allowed between two sketches of 64 one-bit minwise values. Sets of
 # similarity 0.8 differ in 6.4 on average; more than 24 has a probability below 1e-8.
 SKETCH_BITS = 24
@@ -168,6 +169,8 @@ def around_pivots(compared: DataFrame, marks: DataFrame, percent: int) -> tuple[
     sized = compared.join(marks.select(F.col("doc_id").alias("a"), "n"), "a").join(
         marks.select(F.col("doc_id").alias("b"), F.col("n").alias("n_pivot")), "b").select(
         "a", "b", "n", "diff", F.size("diff").cast("long").alias("apart"), "n_pivot")
+    # Further away from the pivot, differences say little; those documents stay strangers to it.
+    sized = sized.where(similar(F.col("n"), F.col("n_pivot"), F.col("apart"), AROUND))
     judged = cut_lineage(sized.withColumn("linked", similar(F.col("n"), F.col("n_pivot"), F.col("apart"), percent)))
     parts = judged.select("b", "a", "n", "apart", "linked", F.explode("diff").alias("e"))
     x, y = parts.where("not linked").alias("x"), parts.alias("y")
