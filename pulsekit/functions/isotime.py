@@ -59,7 +59,7 @@ def parse_iso(text: Column) -> Column:
     offset_ok = (off_h <= 23) & (off_m <= 59)
     offset_us = sign * (off_h.cast("long") * 3600 + off_m.cast("long") * 60) * F.lit(1_000_000)
     instant = F.timestamp_micros(F.unix_micros(local) - offset_us)
-    return F.when(matches & offset_ok & local.isNotNull(), instant)
+    return F.when(matches & offset_ok & (seconds < 60) & local.isNotNull(), instant)
 
 
 def iso_utc_text(ts: Column) -> Column:

@@ -44,7 +44,7 @@ def envelope_json(env: DataFrame) -> DataFrame:
         "original_value", "failure_reason",
         iso_utc_text(F.col("failed_at")).alias("failed_at"),
         "original_topic", "original_partition", "original_offset", "retry_count",
-        F.coalesce(F.to_json("metadata"), F.lit("{}")).alias("metadata"),
+        F.parse_json(F.coalesce(F.to_json("metadata"), F.lit("{}"))).alias("metadata"),
     ), {"ignoreNullFields": "false"})
     return env.select("key", F.encode(body, "UTF-8").alias("value"))
 

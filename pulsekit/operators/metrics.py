@@ -146,7 +146,9 @@ def gauge_series(samples: DataFrame, step_s: int = 60, lookback_s: int = 300) ->
     first_step = -F.floor(-F.col("_t") / F.lit(step)).cast("long") * F.lit(step)
     last_step = F.floor((F.col("_t") + F.lit(back - 1)) / F.lit(step)).cast("long") * F.lit(step)
     spread = g.select(*SERIES, "_t", "value",
-                      F.explode(F.sequence(first_step, last_step, F.lit(step))).alias("_s"))
+                      # With long steps a sample may be too old for the next one.
+                      F.explode(F.when(first_step <= last_step, F.sequence(
+                          first_step, F.greatest(first_step, last_step), F.lit(step)))).alias("_s"))
     latest = spread.groupBy(*SERIES, "_s").agg(F.max_by("value", "_t").alias("value"))
     kept = latest.join(bounds, list(SERIES)).where((F.col("_s") >= F.col("_first")) & (F.col("_s") <= F.col("_last")))
     return kept.select("instance", "metric", F.col("labels_set").alias("labels"),

@@ -188,10 +188,14 @@ def validation_stats(spark, data_dir):
 
 
 def constraint_gate(spark, data_dir):
+    return _gated(spark, data_dir).select("partition", "offset", F.col("violation").isNull().alias("ok"), "violation")
+
+
+def _gated(spark, data_dir) -> DataFrame:
+    """Validated readings with the store constraint each one breaks, if any."""
     validated = _split(spark, data_dir).where(F.col("status") == "validated")
     joined = ingest.with_known_customer(validated, _t(spark, data_dir, "customer_profiles"))
-    violation = ingest.constraint_violation("_known")
-    return joined.select("partition", "offset", violation.isNull().alias("ok"), violation.alias("violation"))
+    return joined.withColumn("violation", ingest.constraint_violation("_known"))
 
 
 def _flagged(spark, data_dir) -> DataFrame:
@@ -486,7 +490,8 @@ def customer_upsert(spark, data_dir):
 
 def persist_readings(spark, data_dir, ingested_at=None):
     when = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
-    return registry.stored_rows(ingest_outcomes(spark, data_dir), when)
+    passing = _gated(spark, data_dir).where(F.col("violation").isNull())
+    return registry.stored_rows(passing.withColumn("outcome", F.lit("stored")), when)
 
 
 def anomaly_log_entries(spark, data_dir):
