@@ -7,12 +7,10 @@ columns of documents.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pulsekit.llm import bpe, decontaminate, near, personal, quality
-from pulsekit.session import work_dir
+from pulsekit.llm.storage import new_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table; each stage's result goes to a new folder in shared storage."""
-    folder = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")

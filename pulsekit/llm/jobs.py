@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.llm import (article, bpe, decontaminate, lattice, near, personal, quality, repeats, token_files)
-from pulsekit.session import work_dir
+from pulsekit.llm.storage import new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +50,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards in the shared folder and report what they hold."""
-    folder = f"{work_dir(spark)}/token-shards-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "token-shards")
     token_files.write(table(spark, data_dir, "documents"), folder)
     return token_files.read_digests(spark, folder)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 from pulsekit.llm.blocks import _BYTE_CODES, blocks, mix, powers, span_hashes, word_hashes, words
 from pulsekit.llm.packing import pack, unpack
 from pulsekit.llm.pieces import gathered
-from pulsekit.session import work_dir
+from pulsekit.llm.storage import new_folder
 
 HELD_OUT = 1  # remainder of crc32(doc_id) by FOLDS that marks held-out documents
 FOLDS = 5
@@ -228,9 +228,10 @@ def text_scores(documents: DataFrame, model_path: str | None = None, folder: str
         model = file.read()
     docs = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").withColumn(
         "held_out", held_out(F.col("doc_id")))
-    where = f"{folder or work_dir(spark)}/word-index-{uuid.uuid4().hex}"
+    where = f"{folder}/word-index-{uuid.uuid4().hex}" if folder else new_folder(spark, "word-index")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs.mapInArrow(dealt_words(shards), PACKS).groupBy("shard").applyInArrow(counted_shard(model), SHARDS).write.parquet(where)
+    packs = docs.mapInArrow(dealt_words(shards), PACKS)
+    packs.groupBy("shard").applyInArrow(counted_shard(model), SHARDS).write.parquet(where)
     index = spark.read.parquet(where)
     names = docs.select("doc_id", "held_out").distinct()
     ends = names.where("not held_out").count()
