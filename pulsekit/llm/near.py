@@ -4,8 +4,8 @@ Documents are sets of distinct 5-word shingles. Several independent trees
 branch the corpus: at each branching a document goes to the node named by its
 minwise token under a hash function of that level, so similar sets tend to
 take the same path. A node is compared exhaustively once few of its members
-are strangers to its pivot; a larger one branches again. Two sets of similarity s
-part in all trees with probability (1 - s) ** TREES (3e-7 at 0.85).
+are strangers to its largest known group; a larger one branches again. Two sets
+of similarity 0.85 part in all trees with a probability of about 1e-6.
 
 Each document is first compared with one pivot, the most central member of its
 nodes. Documents around one pivot then find each other through what sets them
@@ -15,6 +15,8 @@ squared. Every link is confirmed on the full sets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -24,16 +26,17 @@ from pulsekit.llm.graph import components
 from pulsekit.session import cut_lineage
 
 TREES = 8
-BRANCHES = 3
+BRANCHES = 2
 HASHES = 64
 NODE_LIMIT = 500
 AROUND = 70  # percent of similarity with a pivot from which a document counts as near it
-# Differing bits allowed between two sketches of 64 one-bit minwise values. Sets of
-# similarity 0.8 differ in 6.4 on average; more than 24 has a probability below 1e-8.
-SKETCH_BITS = 24
+# A sketch keeps four bits of each of the 64 minwise values, as four bit-planes. Sets of
+# similarity 0.85 differ in 9 values on average; more than 24 has a probability below 1e-6.
+PLANES = 4
+SKETCH_APART = 24
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-MARKS = "doc_id long, n_shingles long, set_a long, set_b long, sketch long, mins array<int>"
+MARKS = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, mins array<int>"
 
 
 def signatures(batches):
@@ -52,11 +55,13 @@ def signatures(batches):
                     mins[some, k] = np.minimum.reduceat(values * seed, starts) >> np.uint64(32)
                 print_a[some] = np.add.reduceat(values, starts)
                 print_b[some] = np.add.reduceat(mix(values ^ _SEEDS[0]), starts)
-            spread = (mins * np.uint32(0x9E3779B1)) >> np.uint32(31)
-            sketch = np.packbits(spread.astype(np.uint8), axis=1).view(np.int64).ravel()
+            spread = (mins * np.uint32(0x9E3779B1)) >> np.uint32(32 - PLANES)
+            sketch = np.stack([np.packbits((spread >> np.uint32(k) & np.uint32(1)).astype(np.uint8), axis=1).view(np.int64)
+                               for k in range(PLANES)], axis=1).ravel()
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(block.first, block.last - block.first).cast(pa.int64()),
-                pa.array(sizes), pa.array(print_a.view(np.int64)), pa.array(print_b.view(np.int64)), pa.array(sketch),
+                pa.array(sizes), pa.array(print_a.view(np.int64)), pa.array(print_b.view(np.int64)),
+                pa.ListArray.from_arrays(np.arange(0, len(sketch) + 1, PLANES, dtype=np.int32), pa.array(sketch)),
                 pa.ListArray.from_arrays(np.arange(0, mins.size + 1, HASHES, dtype=np.int32),
                                          pa.array(mins.view(np.int32).ravel())),
             ], ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "mins"])
@@ -108,8 +113,8 @@ def similar(n_x: Column, n_y: Column, apart: Column, percent: int) -> Column:
 def plausible(x: str, y: str, percent: int) -> Column:
     """Whether two members could be similar enough, by set sizes and sketches."""
     low, high = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
-    return (low * 100 >= high * percent) & (
-        F.bit_count(F.col(f"{x}.sketch").bitwiseXOR(F.col(f"{y}.sketch"))) <= SKETCH_BITS)
+    apart = reduce(Column.bitwiseOR, (F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k]) for k in range(PLANES)))
+    return (low * 100 >= high * percent) & (F.bit_count(apart) <= SKETCH_APART)
 
 
 def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
@@ -122,39 +127,41 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
 
     def branched(members: DataFrame, level: int) -> DataFrame:
         first, count = (0, TREES) if level == 0 else (TREES + (level - 1) * BRANCHES, BRANCHES)
-        return members.select("doc_id", "n", "sketch", "parent", F.posexplode(F.slice("mins", first + 1, count))
-                              ).select(F.xxhash64("parent", "pos", "col").alias("node"), "doc_id", "n", "sketch")
+        return members.select("*", F.posexplode(F.slice("mins", first + 1, count))).withColumn(
+            "node", F.xxhash64("parent", "pos", "col")).drop("mins", "parent", "pos", "col")
 
-    nodes = cut_lineage(with_pivots(branched(marks.withColumn("parent", F.lit(0)), 0)))
     # Every document is compared with the most central plausible pivot of its nodes.
-    near = nodes.alias("m").where(F.col("pivot.doc_id") != F.col("doc_id")).where(plausible("m", "pivot", percent))
+    roots = marks.withColumn("parent", F.lit(0))
+    near = with_pivots(cut_lineage(branched(roots, 0))).alias("m").where(
+        F.col("pivot.doc_id") != F.col("doc_id")).where(plausible("m", "pivot", percent))
     stars = cut_lineage(near.groupBy("doc_id").agg(F.max(F.struct("pivot.weight", "pivot.doc_id")).alias("best")).select(
         F.col("doc_id").alias("a"), F.col("best.doc_id").alias("b")))
     links, homes = around_pivots(cut_lineage(with_sets(stars).mapInArrow(
         differences, "a long, b long, diff array<long>")), marks, percent)
 
+    # Documents of one home know each other. What is left are pairs from different homes that share a node.
+    marks = cut_lineage(marks.join(homes, "doc_id", "left").withColumn("home", F.coalesce("home", "doc_id")))
+    nodes = branched(marks.withColumn("parent", F.lit(0)), 0)
     levels = 1 + (HASHES - TREES) // BRANCHES
     for level in range(levels):
-        # What is left are members that were not compared with their node's pivot, each with all others of the node.
-        nodes = cut_lineage(nodes.join(homes, "doc_id", "left").withColumn(
-            "stranger", ~F.col("pivot.doc_id").eqNullSafe(F.col("home")) & (F.col("pivot.doc_id") != F.col("doc_id"))))
-        counts = nodes.where("stranger").groupBy("node").agg(F.count("*").alias("strangers"))
+        groups = nodes.groupBy("node", "home").agg(F.count("*").alias("size"))
+        mixed = groups.groupBy("node").agg(F.max(F.struct("size", "home")).alias("top"), F.sum("size").alias("all")).select(
+            "node", F.col("top.home").alias("top"), (F.col("all") - F.col("top.size")).alias("strangers"))
+        nodes = cut_lineage(nodes.join(mixed.where("strangers > 0"), "node"))
         last = level == levels - 1
-        small = counts.where(F.lit(last) | (F.col("strangers") <= NODE_LIMIT)).select("node")
-        left = nodes.where("stranger").join(small, "node", "left_semi")
+        small = nodes.where(F.lit(last) | (F.col("strangers") <= NODE_LIMIT))
         x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-        known = F.coalesce((x("home") == y("home")) | (x("home") == y("doc_id")), F.lit(False)) | F.coalesce(
-            y("home") == x("doc_id"), F.lit(False))
-        pairs = left.alias("x").join(nodes.alias("y"), (x("node") == y("node")) & (x("doc_id") != y("doc_id")) & ~known
-                                     & plausible("x", "y", percent)).select(
+        pairs = small.where("home <> top").alias("x").join(
+            small.alias("y"), (x("node") == y("node")) & ((y("home") == y("top")) | (x("doc_id") < y("doc_id")))
+            & (x("home") != y("home")) & (x("home") != y("doc_id")) & (y("home") != x("doc_id"))
+            & plausible("x", "y", percent)).select(
             F.least(x("doc_id"), y("doc_id")).alias("a"), F.greatest(x("doc_id"), y("doc_id")).alias("b"))
         links = links.union(cut_lineage(with_sets(cut_lineage(pairs.distinct())).mapInArrow(
             confirm(percent), "a long, b long")))
-        big = counts.where(F.col("strangers") > NODE_LIMIT).select("node")
-        rest = cut_lineage(nodes.join(big, "node", "left_semi").select(F.col("node").alias("parent"), "doc_id"))
+        rest = nodes.where(F.col("strangers") > NODE_LIMIT).select(F.col("node").alias("parent"), "doc_id")
         if last or rest.isEmpty():
             return links
-        nodes = with_pivots(branched(rest.join(marks, "doc_id"), level + 1))
+        nodes = branched(rest.join(marks, "doc_id"), level + 1)
     return links
 
 
