@@ -45,7 +45,9 @@ def corpus():
     return list(enumerate(rows))
 
 
-def test_near_duplicates(docs, corpus):
+@pytest.mark.parametrize("node_limit", [near.NODE_LIMIT, 8])
+def test_near_duplicates(docs, corpus, monkeypatch, node_limit):
+    monkeypatch.setattr(near, "NODE_LIMIT", node_limit)  # with small nodes, the edited copies branch
     sets = {i: shingles(t) for i, t in corpus}
     group = {i: i for i in sets}
     for i, x in sets.items():
