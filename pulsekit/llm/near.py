@@ -9,8 +9,9 @@ of similarity 0.85 part in all trees with a probability of about 1e-6.
 
 Each document is first compared with one pivot, the most central member of its
 nodes. Documents around one pivot then find each other through what sets them
-apart from it, so a group of n edited copies costs about n comparisons, not n
-squared. Every link is confirmed on the full sets.
+apart from it, so n copies close to their pivot cost about n comparisons, not n
+squared; members further from it than AROUND meet in pairs in the small nodes.
+Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
