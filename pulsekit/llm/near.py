@@ -31,12 +31,14 @@ BRANCHES = 2
 HASHES = 64
 NODE_LIMIT = 500
 AROUND = 70  # percent of similarity with a pivot from which a document counts as near it
-# A sketch keeps four bits of each of the 64 minwise values, as four bit-planes. Sets of
-# similarity 0.85 differ in 9 values on average; more than 24 has a probability below 1e-6.
-PLANES = 4
-SKETCH_APART = 24
-
-_SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+# A sketch keeps two bits of each of 256 minwise values, as two bit-planes of four words. Sets of
+# similarity 0.85 differ in 29 values on average; more than 56 has a probability of about 4e-7.
+SKETCHED = 256
+PLANES = 2
+WORDS = SKETCHED // 64
+SKETCH_APART = 56
+
+_SEEDS = mix(np.arange(1, SKETCHED + 1, dtype=np.uint64)) | np.uint64(1)
 MARKS = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, mins array<int>"
 
 
@@ -49,7 +51,7 @@ def signatures(batches):
             some = np.flatnonzero(sizes)
             values = np.concatenate(sets)
             starts = (np.cumsum(sizes) - sizes)[some]
-            mins = np.zeros((len(sets), HASHES), np.uint32)
+            mins = np.zeros((len(sets), SKETCHED), np.uint32)
             print_a, print_b = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
             if len(some):
                 for k, seed in enumerate(_SEEDS):
@@ -57,14 +59,15 @@ def signatures(batches):
                 print_a[some] = np.add.reduceat(values, starts)
                 print_b[some] = np.add.reduceat(mix(values ^ _SEEDS[0]), starts)
             spread = (mins * np.uint32(0x9E3779B1)) >> np.uint32(32 - PLANES)
-            sketch = np.stack([np.packbits((spread >> np.uint32(k) & np.uint32(1)).astype(np.uint8), axis=1).view(np.int64)
-                               for k in range(PLANES)], axis=1).ravel()
+            sketch = np.concatenate([
+                np.packbits((spread >> np.uint32(k) & np.uint32(1)).astype(np.uint8), axis=1).view(np.int64)
+                for k in range(PLANES)], axis=1).ravel()
+            paths = np.ascontiguousarray(mins[:, :HASHES]).view(np.int32).ravel()
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(block.first, block.last - block.first).cast(pa.int64()),
                 pa.array(sizes), pa.array(print_a.view(np.int64)), pa.array(print_b.view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(0, len(sketch) + 1, PLANES, dtype=np.int32), pa.array(sketch)),
-                pa.ListArray.from_arrays(np.arange(0, mins.size + 1, HASHES, dtype=np.int32),
-                                         pa.array(mins.view(np.int32).ravel())),
+                pa.ListArray.from_arrays(np.arange(0, len(sketch) + 1, PLANES * WORDS, dtype=np.int32), pa.array(sketch)),
+                pa.ListArray.from_arrays(np.arange(0, len(paths) + 1, HASHES, dtype=np.int32), pa.array(paths)),
             ], ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "mins"])
 
 
@@ -114,8 +117,9 @@ def similar(n_x: Column, n_y: Column, apart: Column, percent: int) -> Column:
 def plausible(x: str, y: str, percent: int) -> Column:
     """Whether two members could be similar enough, by set sizes and sketches."""
     low, high = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
-    apart = reduce(Column.bitwiseOR, (F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k]) for k in range(PLANES)))
-    return (low * 100 >= high * percent) & (F.bit_count(apart) <= SKETCH_APART)
+    unlike = [F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k]) for k in range(PLANES * WORDS)]
+    apart = sum(F.bit_count(reduce(Column.bitwiseOR, unlike[word::WORDS])) for word in range(WORDS))
+    return (low * 100 >= high * percent) & (apart <= SKETCH_APART)
 
 
 def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
