@@ -586,10 +586,10 @@ def device_monitor_stream(spark, data_dir, max_files_per_trigger=None, delay="10
     session.configure(spark)
     root = _stream_root(spark, data_dir, "device_monitor_stream")
     messages = sources.table_stream(spark, data_dir, "raw_messages", max_files_per_trigger)
+    monitor.land_readings(messages, f"{root}/tables", f"{root}/readings_checkpoint").awaitTermination()
     monitor.start(messages, f"{root}/tables", f"{root}/checkpoint", delay).awaitTermination()
     raw = _t(spark, data_dir, "raw_messages")
-    as_of_us = raw.select(F.max(F.unix_micros("arrived_at"))).first()[0]
-    return monitor.finish(spark, f"{root}/tables", as_of_us)
+    return monitor.settled(spark, f"{root}/tables", raw.select(F.max(F.unix_micros("arrived_at"))).scalar())
 
 
 # --- writing results -----------------------------------------------------------------

@@ -5,8 +5,9 @@ recomputes the quality batches it touched from all landed rows of those
 batches, so quality batches follow message offsets, never micro-batch
 bounds. The outcome of a message does not depend on the rest of its batch;
 the batch snapshot does, and it is rewritten whenever a late part of its
-batch arrives. All outputs are merge-on-read versions keyed by message
-position, batch or reading id, so a replayed micro-batch changes nothing.
+batch arrives. Every message is written by the first micro-batch that brought
+it, so readings, log rows and dead letters are stored once and need no merge;
+only snapshots are merge-on-read. A replayed micro-batch rewrites its own rows.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import deadletter, quality, registry
 from ..plans import ingest
+from ..sources.sinks import RUN_COLUMN
 from . import versions
 
+POSITION = ["partition", "offset"]
 BLOCK = 50_000  # offsets per landed-table partition, for pruning touched batches
 
 
@@ -31,15 +34,17 @@ def process(batch: DataFrame, batch_id: int, customers: DataFrame, root: str) ->
     """Work of one micro-batch."""
     p = _paths(root)
     spark = batch.sparkSession
-    new = batch.dropDuplicates(["partition", "offset"]).withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(BLOCK)).cast("long"))
+    new = batch.dropDuplicates(POSITION).withColumn("_block", F.floor(F.col("offset") / F.lit(BLOCK)).cast("long"))
     versions.write_version(new, p["landed"], batch_id, ("_block",))
-    touched = new.select("partition", "_block", F.floor(F.col("offset") / F.lit(quality.BATCH_SIZE)).cast(
-        "long").alias("_batch")).distinct()
-    landed = spark.read.parquet(p["landed"]).withColumn(
+    # A micro-batch touches few blocks of offsets; only their folders are read again.
+    blocks = [r["_block"] for r in new.select("_block").distinct().toLocalIterator()]
+    landed = spark.read.parquet(p["landed"]).where(F.col("_block").isin(blocks)).withColumn(
         "_batch", F.floor(F.col("offset") / F.lit(quality.BATCH_SIZE)).cast("long"))
-    rows = landed.join(touched, ["partition", "_block", "_batch"], "left_semi").drop("run", "_block", "_batch")
-    out = ingest.outcomes(rows, customers).persist()
+    earlier = landed.where(F.col(RUN_COLUMN).cast("long") < batch_id).select(*POSITION)
+    fresh = new.select(*POSITION).join(earlier, POSITION, "left_anti")
+    touched = landed.where(F.col(RUN_COLUMN).cast("long") == batch_id).select("partition", "_batch").distinct()
+    rows = landed.join(touched, ["partition", "_batch"], "left_semi").drop(RUN_COLUMN, "_block", "_batch")
+    out = ingest.outcomes(rows, customers).join(fresh, POSITION, "left_semi").persist()
     try:
         versions.write_version(out.drop("key", "value"), p["outcomes"], batch_id)
         stored = registry.stored_rows(out, F.col("arrived_at"))
@@ -63,7 +68,7 @@ def start(messages: DataFrame, customers: DataFrame, root: str, checkpoint: str,
 
 
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return versions.read_latest(spark, _paths(root)["outcomes"], ["partition", "offset"])
+    return spark.read.parquet(_paths(root)["outcomes"]).drop(RUN_COLUMN)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulsekit.plans import jobs
+from pulsekit.streaming import monitor, sources
 
 from .compare import rows_of, same
+from .helpers import at, messages, payload
 
 
 def split_table(spark, src_dir, dst_dir, name, order_col, parts, extra_tables=()):
@@ -55,6 +57,11 @@ def test_ingest_stream_equals_batch(spark, odd, checkpoint_root):
     from pulsekit.streaming import ingest as ingest_stream
 
     root = jobs._stream_root(spark, dst, "ingest_readings_stream")
+    # Quality batches are split over the pieces, yet plain reads find every row once.
+    for table, key in (("readings", ["id"]), ("anomaly_log", ["reading_id"]), ("dead_letters", ["partition", "offset"])):
+        stored = spark.read.parquet(f"{root}/tables/{table}")
+        key = [c if c in stored.columns else f"original_{c}" for c in key]
+        assert 0 < stored.count() == stored.select(*key).distinct().count()
     snaps = ingest_stream.read_snapshots(spark, f"{root}/tables")
     same(rows_of(snaps.select(*jobs.quality_history(spark, odd).columns)), rows_of(jobs.quality_history(spark, odd)))
 
@@ -79,11 +86,27 @@ def test_land_topic_twice_adds_nothing(spark, odd, checkpoint_root):
     assert first == again == raw.select("topic", "partition", "offset").distinct().count()
 
 
-def test_device_monitor_stream_equals_batch(spark, odd, checkpoint_root):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_device_monitor_stream_equals_batch(spark, odd, checkpoint_root, newest_first):
     dst = str(checkpoint_root / "data")
     pieces = split_table(spark, odd, dst, "raw_messages", "arrived_at", 4)
+    if newest_first:
+        pieces.reverse()
     publish(pieces, dst, "raw_messages", 2)
     jobs.device_monitor_stream(spark, dst, max_files_per_trigger=1)
     publish(pieces, dst, "raw_messages", 4)
     got = rows_of(jobs.device_monitor_stream(spark, dst, max_files_per_trigger=1))
     same(got, rows_of(jobs.device_monitor(spark, odd)))
+
+
+def test_quiet_device_raises_live_alerts(spark, checkpoint_root):
+    """One device stops; the readings of another move the time on."""
+    values = [payload("CUST-001")] + [payload("CUST-002") for _ in range(40)]
+    dst = str(checkpoint_root / "data")
+    messages(spark, values, [at(0)] + [at(20 * i) for i in range(40)]).coalesce(1).write.parquet(f"{dst}/raw_messages.parquet")
+    stream = sources.table_stream(spark, dst, "raw_messages")
+    monitor.start(stream, f"{dst}/out", f"{dst}/checkpoint", delay="1 minute").awaitTermination()
+    live = spark.read.parquet(f"{dst}/out/live_alerts").where("customer_id = 'CUST-001'")
+    start = int(at(0).timestamp()) * 1_000_000
+    assert sorted((r.alert_type, (r.alert_at_us - start) // 1_000_000) for r in live.collect()) == [
+        ("delay", 30), ("failure", 120)]
