@@ -1,11 +1,12 @@
 """Near-duplicate documents by a chosen-path similarity join over word shingles.
 
 Documents are sets of distinct 5-word shingles. Several independent trees
-branch the corpus: at each branching a document goes to the node named by its
-minwise token under a hash function of that level, so similar sets tend to
-take the same path. A node is compared exhaustively once few of its members
-are strangers to its largest known group; a larger one branches again. Two sets
-of similarity 0.85 part in all trees with a probability of about 1e-6.
+branch the corpus: at each branching a document goes to the nodes named by its
+minwise tokens under two hash functions, so similar sets tend to take the same
+path. Nodes of a level branch by different functions: a pair that parts in one
+node still meets below another. A node is compared exhaustively once few of its
+members are strangers to its largest known group; a larger one branches again.
+Two sets of similarity 0.85 part everywhere with a probability of about 1e-6.
 
 Each document is first compared with one pivot, the most central member of its
 nodes. Documents around one pivot then find each other through what sets them
@@ -28,7 +29,7 @@ from pulsekit.session import cut_lineage
 
 TREES = 8
 BRANCHES = 2
-HASHES = 64
+LEVELS = 29
 NODE_LIMIT = 500
 AROUND = 70  # percent of similarity with a pivot from which a document counts as near it
 # A sketch keeps two bits of each of 256 minwise values, as two bit-planes of four words. Sets of
@@ -37,9 +38,12 @@ SKETCHED = 256
 PLANES = 2
 WORDS = SKETCHED // 64
 SKETCH_APART = 56
+# The first TREES minwise values name the roots. The others are dealt to the levels below, for each level
+# BRANCHES values in each of TREES variants; only paths longer than FRESH levels meet a variant again.
+FRESH = (SKETCHED - TREES) // (TREES * BRANCHES)
 
 _SEEDS = mix(np.arange(1, SKETCHED + 1, dtype=np.uint64)) | np.uint64(1)
-MARKS = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, mins array<int>"
+MARKS = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, roots array<int>, paths array<short>"
 
 
 def signatures(batches):
@@ -62,13 +66,16 @@ def signatures(batches):
             sketch = np.concatenate([
                 np.packbits((spread >> np.uint32(k) & np.uint32(1)).astype(np.uint8), axis=1).view(np.int64)
                 for k in range(PLANES)], axis=1).ravel()
-            paths = np.ascontiguousarray(mins[:, :HASHES]).view(np.int32).ravel()
+            roots = np.ascontiguousarray(mins[:, :TREES]).view(np.int32).ravel()
+            # Below a root, the lower half of a value tells the members of a node apart well enough.
+            paths = mins[:, TREES:].astype(np.uint16).view(np.int16).ravel()
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(block.first, block.last - block.first).cast(pa.int64()),
                 pa.array(sizes), pa.array(print_a.view(np.int64)), pa.array(print_b.view(np.int64)),
                 pa.ListArray.from_arrays(np.arange(0, len(sketch) + 1, PLANES * WORDS, dtype=np.int32), pa.array(sketch)),
-                pa.ListArray.from_arrays(np.arange(0, len(paths) + 1, HASHES, dtype=np.int32), pa.array(paths)),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "mins"])
+                pa.ListArray.from_arrays(np.arange(0, len(roots) + 1, TREES, dtype=np.int32), pa.array(roots)),
+                pa.ListArray.from_arrays(np.arange(0, len(paths) + 1, SKETCHED - TREES, dtype=np.int32), pa.array(paths)),
+            ], ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "roots", "paths"])
 
 
 def full_sets(batches):
@@ -122,22 +129,32 @@ def plausible(x: str, y: str, percent: int) -> Column:
     return (low * 100 >= high * percent) & (apart <= SKETCH_APART)
 
 
+def branched(members: DataFrame, level: int) -> DataFrame:
+    """Send members to their nodes of a level, below the node `parent` from level 1 on.
+
+    The lowest digit of a node's number, to the base TREES, chooses the variant
+    of hash functions it branches by. Each tree's roots have one of their own.
+    """
+    if level == 0:
+        found = members.select("*", F.posexplode("roots")).withColumn(
+            "node", F.shiftleft(F.xxhash64("pos", "col"), TREES.bit_length() - 1).bitwiseOR(F.col("pos").cast("long")))
+    else:
+        variant = F.pmod("parent", F.lit(TREES)).cast("int") + (level - 1) % FRESH * TREES
+        found = members.select("*", F.posexplode(F.slice("paths", variant * BRANCHES + 1, F.lit(BRANCHES)))).withColumn(
+            "node", F.xxhash64("parent", "pos", "col")).drop("parent")
+    return found.drop("roots", "paths", "pos", "col")
+
+
 def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets among marks(doc_id, n, sketch, mins), one row per set."""
+    """Links (a, b) that connect all similar sets among marks(doc_id, n, sketch, roots, paths), one row per set."""
     def with_sets(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary"))
         return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_x")), "a")
                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_y")), "b"))
 
-    def branched(members: DataFrame, level: int) -> DataFrame:
-        first, count = (0, TREES) if level == 0 else (TREES + (level - 1) * BRANCHES, BRANCHES)
-        return members.select("*", F.posexplode(F.slice("mins", first + 1, count))).withColumn(
-            "node", F.xxhash64("parent", "pos", "col")).drop("mins", "parent", "pos", "col")
-
     # Every document is compared with the most central plausible pivot of its nodes.
-    roots = marks.withColumn("parent", F.lit(0))
-    near = with_pivots(cut_lineage(branched(roots, 0))).alias("m").where(
+    near = with_pivots(cut_lineage(branched(marks, 0))).alias("m").where(
         F.col("pivot.doc_id") != F.col("doc_id")).where(plausible("m", "pivot", percent))
     stars = cut_lineage(near.groupBy("doc_id").agg(F.max(F.struct("pivot.weight", "pivot.doc_id")).alias("best")).select(
         F.col("doc_id").alias("a"), F.col("best.doc_id").alias("b")))
@@ -146,14 +163,13 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
 
     # Documents of one home know each other. What is left are pairs from different homes that share a node.
     marks = cut_lineage(marks.join(homes, "doc_id", "left").withColumn("home", F.coalesce("home", "doc_id")))
-    nodes = branched(marks.withColumn("parent", F.lit(0)), 0)
-    levels = 1 + (HASHES - TREES) // BRANCHES
-    for level in range(levels):
+    nodes = branched(marks, 0)
+    for level in range(LEVELS):
         groups = nodes.groupBy("node", "home").agg(F.count("*").alias("size"))
         mixed = groups.groupBy("node").agg(F.max(F.struct("size", "home")).alias("top"), F.sum("size").alias("all")).select(
             "node", F.col("top.home").alias("top"), (F.col("all") - F.col("top.size")).alias("strangers"))
         nodes = cut_lineage(nodes.join(mixed.where("strangers > 0"), "node"))
-        last = level == levels - 1
+        last = level == LEVELS - 1
         small = nodes.where(F.lit(last) | (F.col("strangers") <= NODE_LIMIT))
         x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
         pairs = small.where("home <> top").alias("x").join(
@@ -227,7 +243,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     classes = cut_lineage(marks.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(
         F.min("doc_id").alias("class_id")))
     heads = marks.join(classes.withColumnRenamed("class_id", "doc_id"), ["doc_id", *same]).dropDuplicates(["doc_id"])
-    heads = cut_lineage(heads.select("doc_id", F.col("n_shingles").alias("n"), "sketch", "mins"))
+    heads = cut_lineage(heads.select("doc_id", F.col("n_shingles").alias("n"), "sketch", "roots", "paths"))
     labels = components(linked_classes(docs, heads, percent).union(
         marks.where("n_shingles > 0").join(classes, same).where("doc_id <> class_id").select("doc_id", "class_id")))
     return marks.select("doc_id", "n_shingles").join(

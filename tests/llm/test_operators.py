@@ -60,6 +60,18 @@ def test_near_duplicates(docs, corpus, monkeypatch, node_limit):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_similar_sets_part_in_some_nodes_only(base_session):
+    """Two sets that differ in both values by which one of their nodes branches still meet below others."""
+    n = near.SKETCHED - near.TREES
+    for apart in range(0, near.TREES * near.BRANCHES, near.BRANCHES):
+        other = [int(apart <= k < apart + near.BRANCHES) for k in range(n)]
+        rows = base_session.createDataFrame([(1, [7] * near.TREES, [0] * n), (2, [7] * near.TREES, other)],
+                                            "doc_id long, roots array<int>, paths array<short>").coalesce(1)
+        parents = near.branched(rows, 0).withColumnRenamed("node", "parent")
+        nodes = Counter(r.node for r in near.branched(parents.join(rows, "doc_id"), 1).collect())
+        assert sum(k == 2 for k in nodes.values()) == (near.TREES - 1) * near.BRANCHES
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near.near_duplicates(docs([])).count() == 0
 
