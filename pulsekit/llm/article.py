@@ -5,7 +5,9 @@ around it, halved from the parent to the grandparent and reduced by the share
 of its text that stands in links. The element with the most points is the main
 container; siblings that score well beside it belong to the text too. Menus,
 page headers and footers, sidebars, notices, adverts, forms, scripts and reader
-comments are told by their elements and class names and never count.
+comments are told by their elements and class names and never count. A name of
+several words, such as no-sidebar, may as well describe what stands around the
+article; such an element counts if it holds most of the text.
 """
 
 from __future__ import annotations
@@ -27,21 +29,23 @@ APART_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "complementary", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social",
                "sponsor", "sponsored", "subscribe", "widget"}
+READERS = {"comment", "comments", "disqus"}
+FRAMES = {"html", "body", "main", "article"}  # whatever their names say, the article is in them
 # Elements that a start tag of the same group closes when their end tag is left out.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SIBLING_SHARE = 0.2
 
 
-def set_apart(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element holds something else than the article."""
+def set_apart(tag: str, attributes: str, inside_article: bool) -> tuple[bool, set[str]]:
+    """Whether an element holds something else than the article, and else the parts of its names that hint at it."""
     if tag in APART or tag == "header" and not inside_article:
-        return True
-    if "=" not in attributes:
-        return False
+        return True, set()
+    if tag in FRAMES or "=" not in attributes:
+        return False, set()
     names = " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)).lower()
-    return any(word in APART_NAMES for word in re.split(r"[^a-z]+", names)) or (
-        not inside_article and "header" in re.split(r"[^a-z]+", names))
+    telling = APART_NAMES if inside_article else APART_NAMES | {"header"}
+    return not telling.isdisjoint(names.split()), telling.intersection(re.split(r"[^a-z]+", names))
 
 
 class Page:
@@ -50,6 +54,7 @@ class Page:
     def __init__(self, source: str):
         self.parents, self.tags = [-1], [""]
         self.blocks: list[tuple[int, str, int]] = []
+        self.hints: dict[int, set[str]] = {}  # elements that may be set apart, with the parts of names that say so
         stack = [(0, "", False, False)]  # element, tag, set apart, inside an article
         text: list[str] = []
         links = at = 0
@@ -95,11 +100,28 @@ class Page:
                 while len(stack) > 1 and stack[-1][1] in SELF_CLOSING.get(tag, ()):
                     stack.pop()
                 parent, _, apart, article = stack[-1]
-                apart = apart or set_apart(tag, attributes, article)
                 self.parents.append(parent)
                 self.tags.append(tag)
+                if not apart:
+                    apart, hints = set_apart(tag, attributes, article)
+                    if hints and not apart:
+                        self.hints[len(self.tags) - 1] = hints
                 stack.append((len(self.tags) - 1, tag, apart, article or tag in ("article", "main")))
         close_block()
+        if self.hints:
+            self.blocks = self.without_hinted() or self.blocks
+
+    def without_hinted(self) -> list[tuple[int, str, int]]:
+        """The blocks outside hinted elements; those that hold <main>, or most of the text and no comments, stay."""
+        held = dict.fromkeys(self.hints, 0)
+        for element, text, links in self.blocks:
+            for e in held.keys() & self.above(element):
+                held[e] += len(text) - links
+        total = sum(len(text) - links for _, text, links in self.blocks)
+        around_main = {e for k, tag in enumerate(self.tags) if tag == "main" for e in self.above(k)}
+        apart = {e for e, hints in self.hints.items()
+                 if e not in around_main and (2 * held[e] <= total or not READERS.isdisjoint(hints))}
+        return [b for b in self.blocks if apart.isdisjoint(self.above(b[0]))]
 
     def main_blocks(self) -> list[str]:
         """Texts of the blocks that belong to the main container and its good siblings."""

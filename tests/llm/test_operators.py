@@ -207,6 +207,16 @@ def test_main_text():
     assert article.main_text(None) == article.main_text("") == article.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<body class="home right-sidebar">', "</body>"), ('<div class="content no-sidebar">', "</div>"),
+    ('<main class="banner">', "</main>"), ('<article class="share">', "</article>")])
+def test_main_text_within_elements_named_for_their_layout(start, end):
+    text = "The river rose in the night, and by noon, after more rain, the lower road was closed."
+    page = (f'{start}<div class="main-menu"><p>Start, news, contact</p></div><p>{text}</p><p>{text}</p>'
+            f'<div class="sidebar"><p>Most read, this week</p></div>{end}<div class="site-footer"><p>All rights kept</p></div>')
+    assert article.main_text(page) == f"{text}\n\n{text}"
+
+
 def test_revisits(base_session):
     at = lambda h: datetime(2026, 1, 1, h)
     rows = [(1, "http://www.A.org:80/x#f", at(1), 200, {"ETag": '"1"', "Date": "d1", "Content-Type": "t"}, "one"),
