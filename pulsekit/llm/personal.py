@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -32,6 +33,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 
 MAX_TOKENS = 14
+CONTEXT = 40
 SAMPLE_TEXTS = 300
 EPOCHS = 4
 RATE = 0.3
@@ -75,22 +77,18 @@ def joined(spans: list[Span]) -> str:
 
 
 def regions(text: str) -> list[tuple[int, list[str]]]:
-    """Stretches of tokens around digits and at signs: (start of the stretch, tokens)."""
-    out: list[tuple[int, list[str]]] = []
-    last = -1
+    """Stretches of tokens around digits and at signs: (start of the stretch, tokens).
+
+    Each digit and at sign stands with CONTEXT characters on both sides in one stretch, so no stretch cuts a number.
+    """
+    edges: list[list[int]] = []
     for m in re.finditer(r"[0-9@]+", text):
-        if m.start() < last:
-            continue
-        start = max(last, m.start() - 40, 0)
-        stop = m.end()
-        while True:  # as long as the next digit or at sign is near, the stretch goes on
-            more = re.compile(r"[^0-9@]{0,12}[0-9@]+").match(text, stop)
-            if not more:
-                break
-            stop = more.end()
-        last = min(len(text), stop + 40)
-        out.append((start, TOKENS.findall(text, start, last)))
-    return out
+        start, stop = max(m.start() - CONTEXT, 0), min(m.end() + CONTEXT, len(text))
+        if edges and start <= edges[-1][1]:
+            edges[-1][1] = stop
+        else:
+            edges.append([start, stop])
+    return [(start, TOKENS.findall(text, start, stop)) for start, stop in edges]
 
 
 def shape(token: str) -> str:
@@ -194,9 +192,10 @@ def examples(text: str) -> list[tuple[list[str], set[tuple[str, int, int]]]]:
         if any(a < 0 or b < 0 or b - a > MAX_TOKENS for _, a, b in inside):
             continue  # cut by the edge of the region
         out.append((tokens, set(inside)))
-        for kind, a, _ in inside:
-            if kind == "phone":
-                out.append((tokens[:a] + tokens[a + 1:], {(k, i - (i > a), j - (j > a)) for k, i, j in inside}))
+        plus = sorted(a for kind, a, _ in inside if kind == "phone")
+        if plus:
+            out.append(([t for a, b in zip([-1, *plus], [*plus, len(tokens)]) for t in tokens[a + 1:b]],
+                        {(k, i - bisect_left(plus, i), j - bisect_left(plus, j)) for k, i, j in inside}))
     return out
 
 
@@ -213,15 +212,16 @@ def train(texts: list[str], epochs: int = EPOCHS, rate: float = RATE) -> SpanFie
 
 def added_spans(field: SpanField, text: str, base: list[Span]) -> list[Span]:
     """Spans the field finds where no pattern matched."""
-    out = []
+    out, taken = [], bytearray(len(text))
+    for _, a, b in base:
+        taken[a:b] = b"\1" * (b - a)
     for start, tokens in regions(text):
         edges = np.cumsum([start, *map(len, tokens)]).tolist()
-        taken = [(a, b) for _, a, b in base if a < edges[-1] and b > start]
-        if all(any(a <= p < b for a, b in taken) for p, t in zip(edges, tokens) if t.isdigit() or t == "@"):
+        if all(taken[p] for p, t in zip(edges, tokens) if t.isdigit() or t == "@"):
             continue
         for kind, i, j in field.best(tokens):
             a, b = edges[i], edges[j]
-            if all(b <= x or a >= y for x, y in taken):
+            if 1 not in taken[a:b]:
                 out.append((kind, a, b))
     return out
 

@@ -197,6 +197,13 @@ def test_personal_data(docs):
     assert [r.text for r in personal.masked(docs([(1, texts[0]), (2, None)]), field).collect()] == ["mail <email> or x@y", None]
 
 
+def test_numbers_near_others_are_seen_whole():
+    # Invented numbers.
+    for gap in range(100):
+        text = f"Order 12 {'is closed; please ring our desk on ' * 3}"[:9 + gap].rstrip() + " 555 867 5309 or 555 867 5310"
+        assert sum("555 867 5309" in "".join(tokens) for _, tokens in personal.regions(text)) == 1
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="side-bar sidebar">More</div>
     <article><h1>A &amp; B</h1><p>First,  one<br>two<p>Second <script>x("</p>")</script><div class="comments"><p>Nice!</p></div>
