@@ -1,8 +1,9 @@
 """Likelihood of texts under a subword unigram model, summed over all segmentations.
 
-The vocabulary is an existing one. Its segmentation of the training words gives
-each piece's weight; a word's probability is then the sum over every way to cut
-it into pieces, computed by a forward recursion in log space. Segmentations
+The vocabulary is an existing one. Its pieces start with weights from its own
+scores and adapt to the training words by expectation maximisation. A word's
+probability is the sum over every way to cut it into pieces, computed by a
+forward recursion in log space. Segmentations
 never cross white space, so each distinct word is scored once for the whole
 corpus, and a document's score is the sum over its words.
 
@@ -27,10 +28,11 @@ from pulsekit.llm.storage import new_folder
 HELD_OUT = 1  # remainder of crc32(doc_id) by FOLDS that marks held-out documents
 FOLDS = 5
 SMOOTHING = 0.5
+ROUNDS = 3  # of expectation maximisation
 
 PACKS = "shard int, docs binary, train binary, text binary, sizes binary, uses binary, owners binary, times binary"
 SHARDS = ("docs binary, text binary, sizes binary, counts binary, uses binary, owners binary, times binary, "
-          "tokens long, kinds long, pieces binary")
+          "tokens long, kinds long")
 
 
 def held_out(doc_id):
@@ -74,43 +76,28 @@ def dealt_words(shards: int):
     return run
 
 
-def counted_shard(model: bytes):
-    """Join a shard's packs: each word once, with its training count, and the pieces its training uses give."""
-    def run(table: pa.Table) -> pa.Table:
-        from sentencepiece import SentencePieceProcessor
-
-        columns = {c: unpack(table.column(c), kind) for c, kind in (
-            ("docs", np.int64), ("train", bool), ("text", np.uint8), ("sizes", np.int32), ("uses", np.int32),
-            ("owners", np.int32), ("times", np.int32))}
-        shift = np.cumsum([0, *map(len, columns["docs"])])
-        owners = np.concatenate([x.astype(np.int64) + s for x, s in zip(columns["owners"], shift[:-1], strict=True)])
-        docs, train, text, sizes, uses, times = (
-            np.concatenate(columns[c]) for c in ("docs", "train", "text", "sizes", "uses", "times"))
-        sizes, starts = sizes.astype(np.int64), np.cumsum(sizes, dtype=np.int64) - sizes
-        _, where, word = np.unique(span_hashes(_BYTE_CODES[text], starts, starts + sizes), return_index=True,
-                                   return_inverse=True)
-        word = np.repeat(word, uses)
-        counts = np.bincount(word, times * train[owners], len(where)).astype(np.int64)
-        order = np.argsort(word, kind="stable")
-        text, sizes = gathered(text, starts[where], sizes[where]), sizes[where]
-        ends = np.cumsum(sizes).tolist()
-        raw, seen = text.tobytes(), np.flatnonzero(counts)
-        tool = SentencePieceProcessor(model_proto=model)
-        pieces = np.zeros(tool.get_piece_size(), np.int64)
-        for a in range(0, len(seen), 20_000):
-            some = seen[a:a + 20_000]
-            cut = tool.encode([raw[ends[i] - n:ends[i]].decode() for i, n in zip(some.tolist(), sizes[some].tolist())],
-                              num_threads=1)
-            ids = np.concatenate([np.array(x, np.int64) for x in cut])
-            pieces += np.bincount(ids, np.repeat(counts[some], [len(x) for x in cut]), len(pieces)).astype(np.int64)
-        return pa.table({
-            **{name: pa.array([pack(x)], pa.binary()) for name, x in (
-                ("docs", docs), ("text", text), ("sizes", sizes.astype(np.int32)), ("counts", counts),
-                ("uses", np.bincount(word, minlength=len(where)).astype(np.int32)),
-                ("owners", owners[order].astype(np.int32)), ("times", times[order]))},
-            "tokens": pa.array([int(counts.sum())]), "kinds": pa.array([len(seen)]),
-            "pieces": pa.array([pack(pieces)], pa.binary())})
-    return run
+def counted_shard(table: pa.Table) -> pa.Table:
+    """Join a shard's packs: each word once, with its training count."""
+    columns = {c: unpack(table.column(c), kind) for c, kind in (
+        ("docs", np.int64), ("train", bool), ("text", np.uint8), ("sizes", np.int32), ("uses", np.int32),
+        ("owners", np.int32), ("times", np.int32))}
+    shift = np.cumsum([0, *map(len, columns["docs"])])
+    owners = np.concatenate([x.astype(np.int64) + s for x, s in zip(columns["owners"], shift[:-1], strict=True)])
+    docs, train, text, sizes, uses, times = (
+        np.concatenate(columns[c]) for c in ("docs", "train", "text", "sizes", "uses", "times"))
+    sizes, starts = sizes.astype(np.int64), np.cumsum(sizes, dtype=np.int64) - sizes
+    _, where, word = np.unique(span_hashes(_BYTE_CODES[text], starts, starts + sizes), return_index=True,
+                               return_inverse=True)
+    word = np.repeat(word, uses)
+    counts = np.bincount(word, times * train[owners], len(where)).astype(np.int64)
+    order = np.argsort(word, kind="stable")
+    text, sizes = gathered(text, starts[where], sizes[where]), sizes[where]
+    return pa.table({
+        **{name: pa.array([pack(x)], pa.binary()) for name, x in (
+            ("docs", docs), ("text", text), ("sizes", sizes.astype(np.int32)), ("counts", counts),
+            ("uses", np.bincount(word, minlength=len(where)).astype(np.int32)),
+            ("owners", owners[order].astype(np.int32)), ("times", times[order]))},
+        "tokens": pa.array([int(counts.sum())]), "kinds": pa.array([int(np.count_nonzero(counts))])})
 
 
 class PieceModel:
@@ -131,43 +118,67 @@ class PieceModel:
         keys = span_hashes(_BYTE_CODES[flat], begins, begins + sizes)
         order = np.argsort(keys)
         self.keys = keys[order]
+        names = list(weight)
+        self.pieces = [names[i] for i in order.tolist()]
         self.logs = np.log10((np.fromiter(weight.values(), float) + SMOOTHING) / total)[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys >> np.uint64(44)] = True
 
-    def words(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word text[start:start + size]."""
-        out = np.empty(len(starts))
+    def by_length(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        """Words text[start:start + size] in parts of one length: (their places, their letters as rows of bytes)."""
         order = np.argsort(sizes, kind="stable")
-        heads = np.flatnonzero(np.r_[True, np.diff(sizes[order]) > 0]) if len(order) else []
-        for a, b in zip(heads, [*heads[1:], len(order)], strict=True):
+        edges = [0, *(np.flatnonzero(np.diff(sizes[order])) + 1).tolist(), len(order)] if len(order) else []
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
             size = int(sizes[order[a]])
             step = max(1, 2_000_000 // (size + 2))
             for at in range(a, b, step):
                 rows = order[at:min(b, at + step)]
-                out[rows] = self.forward(text[starts[rows][:, None] + np.arange(size)])
+                yield rows, text[starts[rows][:, None] + np.arange(size)]
+
+    def words(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word text[start:start + size]."""
+        out = np.empty(len(starts))
+        for rows, letters in self.by_length(text, starts, sizes):
+            out[rows] = self.forward(letters)[-1]
+        return out
+
+    def uses(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each of `pieces` is used, on average over all segmentations, if words occur `counts` times (> 0)."""
+        out = np.zeros(len(self.keys))
+        for rows, letters in self.by_length(text, starts, sizes):
+            alpha = self.forward(letters)
+            beta = np.full_like(alpha, -np.inf)
+            beta[-1] = np.log10(counts[rows]) - alpha[-1]
+            for start, end, hit, place in self.matches(letters, backward=True):
+                logs = beta[end, hit] + self.logs[place]
+                np.add.at(out, place, np.power(10.0, alpha[start, hit] + logs))
+                beta[start, hit] = added(beta[start, hit], logs)
         return out
 
     def forward(self, letters: np.ndarray) -> np.ndarray:
-        """Forward recursion over words of one length, given as rows of bytes."""
+        """Log10 probability of each beginning of some words of one length; the last row is that of the words."""
+        alpha = np.full((letters.shape[1] + 2, letters.shape[0]), -np.inf)
+        alpha[0] = 0
+        for start, end, hit, place in self.matches(letters):
+            alpha[end, hit] = added(alpha[end, hit], alpha[start, hit] + self.logs[place])
+        return alpha
+
+    def matches(self, letters: np.ndarray, backward: bool = False):
+        """Pieces in words of one length, in the order of their ends: (start, end, words, places of the pieces)."""
         rows, size = letters.shape[0], letters.shape[1] + 1
         codes = np.empty((size, rows), np.uint64)
         codes[0], codes[1:] = _BYTE_CODES[0x20], _BYTE_CODES[letters.T]
         up, down = powers(size + 1)
         sums = np.zeros((size + 1, rows), np.uint64)
         np.cumsum(codes * up[:size, None], axis=0, out=sums[1:])
-        alpha = np.full((size + 1, rows), -np.inf)
-        alpha[0] = 0
-        for end in range(1, size + 1):
+        for end in range(size, 0, -1) if backward else range(1, size + 1):
             for start in range(max(0, end - self.longest), end):
                 key = mix((sums[end] - sums[start]) * down[start] ^ np.uint64(end - start))
                 hit = np.flatnonzero(self.maybe[key >> np.uint64(44)])
                 if len(hit):
                     place = np.minimum(np.searchsorted(self.keys, key[hit]), len(self.keys) - 1)
                     same = self.keys[place] == key[hit]
-                    hit, logs = hit[same], self.logs[place[same]]
-                    alpha[end, hit] = added(alpha[end, hit], alpha[start, hit] + logs)
-        return alpha[size]
+                    yield start, end, hit[same], place[same]
 
 
 def added(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -176,15 +187,19 @@ def added(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return high + np.log1p(np.power(10.0, low - high)) / np.log(10)
 
 
-def with_whole_word(logs: np.ndarray, counts: np.ndarray, total: int, kinds: int) -> np.ndarray:
-    """Add the uncut word to its segmentations, as often as training held it.
-
-    The share left to segmentations is that of first occurrences in training,
-    kinds / (total + kinds), so unseen words keep a fair probability.
-    """
-    with np.errstate(divide="ignore"):
-        whole = np.log10(counts / (total + kinds + 1))
-    return added(whole, logs + np.log10((kinds + 1) / (total + kinds + 1)))
+def piece_uses(model: PieceModel):
+    """Per batch of shards: how often the training words use each of the model's pieces."""
+    def run(batches):
+        out = np.zeros(len(model.keys))
+        for batch in batches:
+            columns = [unpack(batch.column(c), kind) for c, kind in (
+                ("text", np.uint8), ("sizes", np.int32), ("counts", np.int64))]
+            for text, sizes, counts in zip(*columns, strict=True):
+                sizes, seen = sizes.astype(np.int64), np.flatnonzero(counts)
+                out += model.uses(text, (np.cumsum(sizes) - sizes)[seen], sizes[seen], counts[seen])
+        some = np.flatnonzero(out)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(out[some])], ["piece", "uses"])
+    return run
 
 
 def document_sums(model: PieceModel, total: int, kinds: int):
@@ -196,8 +211,7 @@ def document_sums(model: PieceModel, total: int, kinds: int):
                 ("owners", np.int32), ("times", np.int32))]
             for docs, text, sizes, counts, uses, owners, times in zip(*columns, strict=True):
                 sizes = sizes.astype(np.int64)
-                score = with_whole_word(model.words(text, np.cumsum(sizes) - sizes, sizes), counts, total, kinds)
-                score = np.repeat(score, uses)
+                score = np.repeat(model.words(text, np.cumsum(sizes) - sizes, sizes), uses)
                 base = np.repeat(np.log10((counts + SMOOTHING) / (total + SMOOTHING * (kinds + 1))), uses)
                 known = np.repeat(counts > 0, uses)
                 sums = [np.bincount(owners, times * x, len(docs)) for x in (1, known, base, score)]
@@ -231,38 +245,42 @@ def text_scores(documents: DataFrame, model_path: str | None = None, folder: str
     where = f"{folder}/word-index-{uuid.uuid4().hex}" if folder else new_folder(spark, "word-index")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packs = docs.mapInArrow(dealt_words(shards), PACKS)
-    packs.groupBy("shard").applyInArrow(counted_shard(model), SHARDS).write.parquet(where)
+    packs.groupBy("shard").applyInArrow(counted_shard, SHARDS).write.parquet(where)
     index = spark.read.parquet(where)
     names = docs.select("doc_id", "held_out").distinct()
     ends = names.where("not held_out").count()
     tokens, kinds = index.agg(F.sum("tokens"), F.sum("kinds")).first()
     tokens, kinds = (tokens or 0) + ends, (kinds or 0) + (ends > 0)
 
-    tool = SentencePieceProcessor(model_proto=model)
-    size = tool.get_piece_size()
-
-    def piece_sums(batches):
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            total += sum(unpack(batch.column("pieces"), np.int64), np.zeros(size, np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["piece", "uses"])
-
-    # One row per vocabulary piece.
-    uses = np.zeros(size, np.int64)
-    for piece, count in index.select("pieces").mapInArrow(piece_sums, "piece long, uses long").groupBy("piece").agg(
-            F.sum("uses")).collect():
-        uses[piece] = count
-    scorer = PieceModel([piece_bytes(tool, i) for i in range(size)], uses, ends)
-    parts = index.drop("tokens", "kinds", "pieces").mapInArrow(
+    scorer = PieceModel(*start_weights(SentencePieceProcessor(model_proto=model)), 0)
+    for _ in range(ROUNDS):
+        uses = np.zeros(len(scorer.pieces))
+        # One row per vocabulary piece.
+        for piece, count in index.select("text", "sizes", "counts").mapInArrow(
+                piece_uses(scorer), "piece long, uses double").groupBy("piece").agg(F.sum("uses")).collect():
+            uses[piece] = count
+        scorer = PieceModel(scorer.pieces, uses, ends)
+    parts = index.drop("tokens", "kinds").mapInArrow(
         document_sums(scorer, tokens, kinds), "doc_id long, words long, known long, base double, score double")
     sums = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("words", "known", "base", "score")))
-    end_score = float(with_whole_word(np.array([scorer.end]), np.array([ends]), tokens, kinds)[0])
     end_base = float(np.log10((ends + SMOOTHING) / (tokens + SMOOTHING * (kinds + 1))))
     return names.join(sums, "doc_id", "left").select(
         "doc_id", "held_out", (F.coalesce("words", F.lit(0)) + 1).alias("n_tokens"),
         (F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.coalesce("base", F.lit(0.0)) + end_base).alias("base_score"),
-        (F.coalesce("score", F.lit(0.0)) + end_score).alias("score"))
+        (F.coalesce("score", F.lit(0.0)) + scorer.end).alias("score"))
+
+
+def start_weights(tool) -> tuple[list[bytes], np.ndarray]:
+    """The vocabulary's pieces with a weight from their scores.
+
+    Scores of merged pieces are negative ranks, not probabilities; a piece's
+    weight falls with its rank as word frequencies do. Single bytes, which have
+    no rank, are left to the smoothing.
+    """
+    size = tool.get_piece_size()
+    weights = [0.0 if tool.is_byte(i) else size / (1 - tool.get_score(i)) for i in range(size)]
+    return [piece_bytes(tool, i) for i in range(size)], np.array(weights)
 
 
 def piece_bytes(tool, piece: int) -> bytes:

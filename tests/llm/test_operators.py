@@ -132,7 +132,9 @@ def test_wavelet_matrix():
     assert matrix.rank(values[at], at).tolist() == [np.count_nonzero(values[:p] == values[p]) for p in at]
 
 
-def test_text_scores(docs, corpus, tmp_path):
+def test_text_scores(docs, corpus, tmp_path, monkeypatch):
+    models, sums = [], lattice.document_sums
+    monkeypatch.setattr(lattice, "document_sums", lambda model, *rest: models.append(model) or sums(model, *rest))
     found = {r.doc_id: r for r in lattice.text_scores(docs(corpus), folder=str(tmp_path)).collect()}
     tokens = {i: [*words((t or "").translate(LOWER)), None] for i, t in corpus}
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in tokens}
@@ -143,7 +145,11 @@ def test_text_scores(docs, corpus, tmp_path):
         r = found[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
             held[i], len(ws), sum(counts[w] > 0 for w in ws), total)
-        assert r.base_score == pytest.approx(base) and r.score < 0
+        assert r.base_score == pytest.approx(base)
+        letters = [w.encode() for w in ws[:-1]]  # known words, too, are scored by their pieces alone
+        sizes = np.array([len(w) for w in letters], np.int64)
+        score = models[0].words(np.frombuffer(b"".join(letters), np.uint8), np.cumsum(sizes) - sizes, sizes).sum()
+        assert r.score == pytest.approx(score + models[0].end)
 
 
 def test_lattice_sums_all_segmentations():
@@ -158,6 +164,15 @@ def test_lattice_sums_all_segmentations():
             {b" a", b" ab", b"b", b"bc", b"c", b" ", b"a"})
     score = model.words(np.frombuffer(b"abc", np.uint8), np.array([0]), np.array([3]))[0]
     assert 10 ** score == pytest.approx(total(b" abc"))
+    def cuts(word):
+        return [()] if not word else [(word[:k], *rest) for k in range(1, len(word) + 1) if word[:k] in model.pieces
+                                      for rest in cuts(word[k:])]
+    uses = Counter()
+    for cut in cuts(b" abc"):
+        for piece in cut:
+            uses[piece] += 3 * np.prod([p(x) for x in cut]) / total(b" abc")
+    found = model.uses(np.frombuffer(b"abc", np.uint8), np.array([0]), np.array([3]), np.array([3]))
+    assert {x: n for x, n in zip(model.pieces, found.tolist(), strict=True) if n} == pytest.approx(dict(uses))
 
 
 def test_quality_ledger(docs, corpus):
