@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pulsekit.llm import (article, bpe, decontaminate, lattice, near, personal, quality, repeats, token_files)
+from pulsekit.llm import (
+    article, bpe, decontaminate, lattice, near, personal, quality, repeats, token_files, url_filter, whitening)
 from pulsekit.llm.storage import new_folder
 
+# Which parts of the web a crawl takes: verdict, host (with its subdomains), start of the path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the Parquet tables."""
@@ -58,3 +68,14 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measurements, failed rules and verdict of every document."""
     return quality.verdicts(quality.ledger(table(spark, data_dir, "documents")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl's rules, or the hosts they mostly block, let every page in."""
+    return url_filter.url_verdicts(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding; a deviation beyond 64 bits is null."""
+    found = whitening.whitened(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
