@@ -9,10 +9,12 @@ members are strangers to its largest known group; a larger one branches again.
 Two sets of similarity 0.85 part everywhere with a probability of about 1e-6.
 
 Each document is first compared with one pivot, the most central member of its
-nodes. Documents around one pivot then find each other through what sets them
-apart from it, so n copies close to their pivot cost about n comparisons, not n
-squared; members further from it than AROUND meet in pairs in the small nodes.
-Every link is confirmed on the full sets.
+nodes. The group then moves to the member that is closest to what most of them
+share: the original, where the others are edited copies of it. Documents around
+a pivot find each other through shingles that both have and the pivot lacks, and
+only copies that lost more than they gained also through what they lost. So n
+edited copies cost about n comparisons, not n squared; members far from their
+pivot meet in pairs in the small nodes. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,18 +33,19 @@ TREES = 8
 BRANCHES = 2
 LEVELS = 29
 NODE_LIMIT = 500
-AROUND = 70  # percent of similarity with a pivot from which a document counts as near it
-# A sketch keeps two bits of each of 256 minwise values, as two bit-planes of four words. Sets of
-# similarity 0.85 differ in 29 values on average; more than 56 has a probability of about 4e-7.
+AROUND = 15  # how far below the linking percentage a document still counts as near its pivot
+# A sketch keeps two bits of each of 256 minwise values, as two bit-planes of four words. It differs in a
+# quarter fewer values than the sets do. Pairs are kept up to 5.4 standard deviations above that.
 SKETCHED = 256
+SKETCH_DEVIATIONS = 5.4
 PLANES = 2
 WORDS = SKETCHED // 64
-SKETCH_APART = 56
 # The first TREES minwise values name the roots. The others are dealt to the levels below, for each level
 # BRANCHES values in each of TREES variants; only paths longer than FRESH levels meet a variant again.
 FRESH = (SKETCHED - TREES) // (TREES * BRANCHES)
 
 _SEEDS = mix(np.arange(1, SKETCHED + 1, dtype=np.uint64)) | np.uint64(1)
+DIFFERENCES = "a long, b long, own array<long>, gone array<long>"
 MARKS = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, roots array<int>, paths array<short>"
 
 
@@ -103,17 +106,21 @@ def confirm(percent: int):
 
 
 def differences(batches):
-    """The shingles that only one of two sets has, as sorted fingerprints."""
+    """The shingles that only the document a has (own), and those that only its pivot b has (gone), sorted."""
     for batch in batches:
-        rows = []
+        own, gone = [], []
         for x, y in zip(batch.column("set_x"), batch.column("set_y"), strict=True):
             x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            rows.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
-        sizes = np.cumsum([0, *map(len, rows)])
-        yield pa.RecordBatch.from_arrays([
-            batch.column("a"), batch.column("b"),
-            pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))],
-            ["a", "b", "diff"])
+            own.append(np.setdiff1d(x, y, assume_unique=True).view(np.int64))
+            gone.append(np.setdiff1d(y, x, assume_unique=True).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), listed(own), listed(gone)], ["a", "b", "own", "gone"])
+
+
+def listed(rows: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of long as a column."""
+    sizes = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
 
 def similar(n_x: Column, n_y: Column, apart: Column, percent: int) -> Column:
@@ -126,7 +133,9 @@ def plausible(x: str, y: str, percent: int) -> Column:
     low, high = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
     unlike = [F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k]) for k in range(PLANES * WORDS)]
     apart = sum(F.bit_count(reduce(Column.bitwiseOR, unlike[word::WORDS])) for word in range(WORDS))
-    return (low * 100 >= high * percent) & (apart <= SKETCH_APART)
+    share = (1 - percent / 100) * (1 - 0.5 ** PLANES)
+    most = SKETCHED * share + SKETCH_DEVIATIONS * (SKETCHED * share * (1 - share)) ** 0.5
+    return (low * 100 >= high * percent) & (apart <= int(most))
 
 
 def branched(members: DataFrame, level: int) -> DataFrame:
@@ -145,23 +154,33 @@ def branched(members: DataFrame, level: int) -> DataFrame:
     return found.drop("roots", "paths", "pos", "col")
 
 
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the full sets of both."""
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_x")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_y")), "b"))
+
+
 def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets among marks(doc_id, n, sketch, roots, paths), one row per set."""
-    def with_sets(pairs: DataFrame) -> DataFrame:
+    def full(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary"))
-        return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_x")), "a")
-                .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_y")), "b"))
+        return cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary"))
 
-    # Every document is compared with the most central plausible pivot of its nodes.
+    # Every document is compared with the most central plausible pivot of its nodes, then with the group's best one.
     near = with_pivots(cut_lineage(branched(marks, 0))).alias("m").where(
         F.col("pivot.doc_id") != F.col("doc_id")).where(plausible("m", "pivot", percent))
     stars = cut_lineage(near.groupBy("doc_id").agg(F.max(F.struct("pivot.weight", "pivot.doc_id")).alias("best")).select(
         F.col("doc_id").alias("a"), F.col("best.doc_id").alias("b")))
-    links, homes = around_pivots(cut_lineage(with_sets(stars).mapInArrow(
-        differences, "a long, b long, diff array<long>")), marks, percent)
+    sets = full(stars)
+    compared = cut_lineage(with_sets(stars, sets).mapInArrow(differences, DIFFERENCES))
+    links, homes = around_pivots(cut_lineage(with_sets(centred(compared), sets).mapInArrow(
+        differences, DIFFERENCES)), marks, percent)
 
     # Documents of one home know each other. What is left are pairs from different homes that share a node.
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = cut_lineage(pairs.distinct())
+        return with_sets(pairs, full(pairs)).mapInArrow(confirm(percent), "a long, b long")
+
     marks = cut_lineage(marks.join(homes, "doc_id", "left").withColumn("home", F.coalesce("home", "doc_id")))
     nodes = branched(marks, 0)
     for level in range(LEVELS):
@@ -177,8 +196,7 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
             & (x("home") != y("home")) & (x("home") != y("doc_id")) & (y("home") != x("doc_id"))
             & plausible("x", "y", percent)).select(
             F.least(x("doc_id"), y("doc_id")).alias("a"), F.greatest(x("doc_id"), y("doc_id")).alias("b"))
-        links = links.union(cut_lineage(with_sets(cut_lineage(pairs.distinct())).mapInArrow(
-            confirm(percent), "a long, b long")))
+        links = links.union(cut_lineage(confirmed(pairs)))
         rest = nodes.where(F.col("strangers") > NODE_LIMIT).select(F.col("node").alias("parent"), "doc_id")
         if last or rest.isEmpty():
             return links
@@ -186,30 +204,57 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
     return links
 
 
-def around_pivots(compared: DataFrame, marks: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """All links with and among the documents compared with one pivot, and each one's pivot (doc_id, home).
+def centred(compared: DataFrame) -> DataFrame:
+    """Move each group to the member closest to what most of its members share: pairs (a, b) with the new pivots.
+
+    Two sets differ exactly where their differences from a third set differ, so
+    the members' differences from the old pivot are enough to tell.
+    """
+    parts = compared.select("a", "b", F.explode(F.concat("own", "gone")).alias("e"))
+    sizes = compared.groupBy("b").agg(F.count("*").alias("members"))
+    common = parts.groupBy("b", "e").agg(F.count("*").alias("n")).join(sizes, "b").where("2 * n > members + 1").select("b", "e")
+    shared = parts.join(common, ["b", "e"]).groupBy("a", "b").agg(F.count("*").alias("common"))
+    distance = F.size("own") + F.size("gone") - 2 * F.coalesce("common", F.lit(0))
+    best = compared.join(shared, ["a", "b"], "left").groupBy("b").agg(
+        F.min(F.struct(distance.alias("distance"), "a")).alias("best")).select(
+        "b", F.when(F.col("best.distance") < 0, F.col("best.a")).otherwise(F.col("b")).alias("pivot"))
+    members = compared.select("a", "b").union(best.select("b", "b"))
+    return members.join(best, "b").select("a", F.col("pivot").alias("b")).where("a <> b").distinct()
 
-    Two sets differ exactly where their differences from the pivot differ. If
-    one of them is not linked with the pivot, a link between the two takes a
-    shared difference, so an index over the differences finds every such link
-    and counts it exactly: independent copies of one original never meet.
+
+def around_pivots(compared: DataFrame, marks: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links that connect all similar documents compared with one pivot, and each one's pivot (doc_id, home).
+
+    Documents linked with the pivot are connected by it. Let x be one that is
+    not, and y similar to it. If they share no shingle that the pivot lacks, y
+    must have lost more shingles than it gained, and x has lost over
+    (1 - s) * lost + s * gained of those, where s = percent / (100 + percent).
+    So x and y meet in an index of what members have of their own, or in one
+    of enough of what y lost.
     """
     sized = compared.join(marks.select(F.col("doc_id").alias("a"), "n"), "a").join(
-        marks.select(F.col("doc_id").alias("b"), F.col("n").alias("n_pivot")), "b").select(
-        "a", "b", "n", "diff", F.size("diff").cast("long").alias("apart"), "n_pivot")
+        marks.select(F.col("doc_id").alias("b"), F.col("n").alias("n_pivot")), "b").withColumn(
+        "apart", (F.size("own") + F.size("gone")).cast("long"))
     # Further away from the pivot, differences say little; those documents stay strangers to it.
-    sized = sized.where(similar(F.col("n"), F.col("n_pivot"), F.col("apart"), AROUND))
+    sized = sized.where(similar(F.col("n"), F.col("n_pivot"), F.col("apart"), percent - AROUND))
     judged = cut_lineage(sized.withColumn("linked", similar(F.col("n"), F.col("n_pivot"), F.col("apart"), percent)))
-    parts = judged.select("b", "a", "n", "apart", "linked", F.explode("diff").alias("e"))
-    x, y = parts.where("not linked").alias("x"), parts.alias("y")
-    both = (F.col("x.b") == F.col("y.b")) & (F.col("x.e") == F.col("y.e")) & (
-        F.col("y.linked") | (F.col("x.a") < F.col("y.a")))
-    met = x.join(y, both).groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b")).agg(
-        F.count("*").alias("shared"), F.first("x.n").alias("n_x"), F.first("y.n").alias("n_y"),
-        F.first(F.col("x.apart") + F.col("y.apart")).alias("apart"))
-    found = met.where(similar(F.col("n_x"), F.col("n_y"), F.col("apart") - 2 * F.col("shared"), percent))
+    overlap = F.floor(((100 * F.size("gone") + percent * F.size("own")) / (100 + percent))).cast("int")
+    gone = F.when(F.size("gone") > F.size("own"), F.slice("gone", F.lit(1), F.size("gone") - overlap)).otherwise(
+        F.array().cast("array<long>"))
+    pairs = None
+    for left, right in (("own", F.col("own")), ("gone", gone)):
+        x = judged.where("not linked").select("a", "b", F.explode(left).alias("e")).alias("x")
+        y = judged.select("a", "b", "linked", F.explode(right).alias("e")).alias("y")
+        met = x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.e") == F.col("y.e")) & (F.col("x.a") != F.col("y.a"))).select(
+            F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.col("x.b").alias("home")).distinct()
+        pairs = pairs.union(met) if pairs else met
+    sides = [judged.select(F.col("a").alias(side), F.col("b").alias("home"), F.struct(
+        "n", "apart", F.concat("own", "gone").alias("diff")).alias(f"of_{side}")) for side in ("a", "b")]
+    apart = F.col("of_a.apart") + F.col("of_b.apart") - 2 * F.size(F.array_intersect("of_a.diff", "of_b.diff"))
+    found = pairs.distinct().join(sides[0], ["a", "home"]).join(sides[1], ["b", "home"]).where(
+        similar(F.col("of_a.n"), F.col("of_b.n"), apart, percent))
     links = cut_lineage(judged.where("linked").select("a", "b").union(found.select("a", "b")))
-    return links, judged.select(F.col("a").alias("doc_id"), F.col("b").alias("home"))
+    return links, judged.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("home"))
 
 
 def with_pivots(nodes: DataFrame) -> DataFrame:
