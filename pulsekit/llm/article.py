@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
-VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr", "br"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var"}
+VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "source", "track"}
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
+          "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var",
+          "wbr"}
 APART = {"nav", "footer", "aside", "form", "button", "select", "svg", "dialog", "menu", "head"}
 APART_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "complementary", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation",
@@ -56,6 +58,7 @@ class Page:
         self.blocks: list[tuple[int, str, int]] = []
         self.hints: dict[int, set[str]] = {}  # elements that may be set apart, with the parts of names that say so
         stack = [(0, "", False, False)]  # element, tag, set apart, inside an article
+        open_tags = Counter()
         text: list[str] = []
         links = at = 0
         in_link = False
@@ -92,13 +95,15 @@ class Page:
                 close_block()
             elif closing:
                 close_block()
-                if any(tag == x[1] for x in stack):
-                    while stack.pop()[1] != tag:
-                        pass
+                while open_tags[tag]:
+                    last = stack.pop()[1]
+                    open_tags[last] -= 1
+                    if last == tag:
+                        break
             else:
                 close_block()
                 while len(stack) > 1 and stack[-1][1] in SELF_CLOSING.get(tag, ()):
-                    stack.pop()
+                    open_tags[stack.pop()[1]] -= 1
                 parent, _, apart, article = stack[-1]
                 self.parents.append(parent)
                 self.tags.append(tag)
@@ -107,21 +112,35 @@ class Page:
                     if hints and not apart:
                         self.hints[len(self.tags) - 1] = hints
                 stack.append((len(self.tags) - 1, tag, apart, article or tag in ("article", "main")))
+                open_tags[tag] += 1
         close_block()
         if self.hints:
             self.blocks = self.without_hinted() or self.blocks
 
     def without_hinted(self) -> list[tuple[int, str, int]]:
         """The blocks outside hinted elements; those that hold <main>, or most of the text and no comments, stay."""
-        held = dict.fromkeys(self.hints, 0)
-        for element, text, links in self.blocks:
-            for e in held.keys() & self.above(element):
-                held[e] += len(text) - links
-        total = sum(len(text) - links for _, text, links in self.blocks)
-        around_main = {e for k, tag in enumerate(self.tags) if tag == "main" for e in self.above(k)}
+        held, has_main = self.own_lengths(), [tag == "main" for tag in self.tags]
+        for e in range(len(self.tags) - 1, 0, -1):
+            held[self.parents[e]] += held[e]
+            has_main[self.parents[e]] |= has_main[e]
         apart = {e for e, hints in self.hints.items()
-                 if e not in around_main and (2 * held[e] <= total or not READERS.isdisjoint(hints))}
-        return [b for b in self.blocks if apart.isdisjoint(self.above(b[0]))]
+                 if not has_main[e] and (2 * held[e] <= held[0] or not READERS.isdisjoint(hints))}
+        inside = self.within(apart)
+        return [b for b in self.blocks if not inside[b[0]]]
+
+    def own_lengths(self) -> list[int]:
+        """Characters outside links in each element's own blocks."""
+        out = [0] * len(self.tags)
+        for element, text, links in self.blocks:
+            out[element] += len(text) - links
+        return out
+
+    def within(self, chosen: set[int]) -> list[bool]:
+        """For every element, whether it or one around it is chosen."""
+        out: list[bool] = []
+        for e, parent in enumerate(self.parents):
+            out.append(e in chosen or parent >= 0 and out[parent])
+        return out
 
     def main_blocks(self) -> list[str]:
         """Texts of the blocks that belong to the main container and its good siblings."""
@@ -145,10 +164,26 @@ class Page:
             kept = {article[-1]}
         else:
             kept = {best} | {e for e in range(len(points)) if self.parents[e] == parent >= 0 and points[e] >= least > 0}
+            kept |= self.sections_beside(best)
             if parent >= 0:  # headings and paragraphs that stand beside the container
                 kept |= {e for e, text, links in self.blocks
                          if self.parents[e] == parent and links * 4 < len(text)}
-        return [text for element, text, _ in self.blocks if not kept.isdisjoint(self.above(element))]
+        inside = self.within(kept)
+        return [text for element, text, _ in self.blocks if inside[element]]
+
+    def sections_beside(self, best: int) -> set[int]:
+        """Short parts of an article cut into equal elements: siblings of the best one's kind that are not mostly links."""
+        parent, tag = self.parents[best], self.tags[best]
+        if parent < 0 or tag != "section" and self.tags[parent] in ("", "html", "body"):
+            return set()
+        beside = {e for e in range(len(self.tags)) if self.parents[e] == parent and self.tags[e] == tag}
+        plain, linked = Counter(), Counter()
+        for element, text, links in self.blocks:
+            while element > parent and element not in beside:
+                element = self.parents[element]
+            plain[element] += len(text) - links
+            linked[element] += links
+        return {e for e in beside if plain[e] > 3 * linked[e]}
 
     def above(self, element: int) -> list[int]:
         """An element and all around it, innermost first."""

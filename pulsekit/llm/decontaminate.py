@@ -14,6 +14,9 @@ with fewer than eight shingles are looked up in the whole set instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -72,26 +75,58 @@ class Items:
         return np.unique(np.array(found, np.int64))
 
 
+def hits(items: Items, percent: int, texts: pa.Array):
+    """Items whose containment in a text reaches the limit: (row, item, shared shingles, its shingles)."""
+    for block in blocks(texts):
+        for k, shingles in enumerate(shingle_sets(block.lowered())):
+            if len(shingles):
+                for i in items.candidates(shingles).tolist():
+                    own = items.sets[i]
+                    place = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+                    shared = int(np.count_nonzero(shingles[place] == own))
+                    if 100 * shared >= percent * len(own):
+                        yield block.first + k, items.ids[i], shared, len(own)
+
+
 def search(items: Items, percent: int):
     """Pairs of document and item whose containment reaches the limit."""
     def run(batches):
         for batch in batches:
-            names, rows = batch.column("doc_id").to_pylist(), []
-            for block in blocks(batch.column("text")):
-                for k, shingles in enumerate(shingle_sets(block.lowered())):
-                    if len(shingles):
-                        for i in items.candidates(shingles).tolist():
-                            own = items.sets[i]
-                            place = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
-                            shared = int(np.count_nonzero(shingles[place] == own))
-                            if 100 * shared >= percent * len(own):
-                                rows.append((names[block.first + k], items.ids[i], shared, len(own)))
+            names = batch.column("doc_id").to_pylist()
+            rows = [(names[row], *found) for row, *found in hits(items, percent, batch.column("text"))]
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              ["doc_id", "item_id", "n_shared", "n_shingles"])
     return run
 
 
+def keep_clean(items: Items, percent: int):
+    """Keep the rows that hold no item."""
+    def run(batches):
+        for batch in batches:
+            clean = np.ones(len(batch), bool)
+            clean[[row for row, *_ in hits(items, percent, batch.column("text"))]] = False
+            yield batch.filter(pa.array(clean))
+    return run
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark in blocks of at most about ITEM_BYTES of text."""
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
+    parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow()
+        yield Items(rows.column("item_id").to_pylist(), [
+            s for column in rows.column("text").chunks for block in blocks(column) for s in shingle_sets(block.lowered())])
+
+
+def clean_documents(documents: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents that hold no benchmark item (see `contained_items`), with all columns; each row is judged alone."""
+    for items in item_blocks(benchmark):
+        documents = documents.mapInArrow(keep_clean(items, percent), documents.schema)
+    return documents
+
+
 def contained_items(documents: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """Pairs of documents(doc_id, text) and benchmark(item_id, text) where the document holds the item.
 
@@ -104,17 +139,5 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, percent: int = 8
     The benchmark is the query set: it passes over the documents in blocks of at
     most 16 MB of text.
     """
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // ITEM_BYTES
-    found = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow()
-        sets = [s for column in rows.column("text").chunks for block in blocks(column)
-                for s in shingle_sets(block.lowered())]
-        found.append(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            search(Items(rows.column("item_id").to_pylist(), sets), percent), HITS))
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    docs = documents.select(F.col("doc_id").cast("long"), "text")
+    return reduce(DataFrame.union, [docs.mapInArrow(search(items, percent), HITS) for items in item_blocks(benchmark)])

@@ -91,9 +91,14 @@ def regions(text: str) -> list[tuple[int, list[str]]]:
     return [(start, TOKENS.findall(text, start, stop)) for start, stop in edges]
 
 
+def numeric(token: str) -> bool:
+    """Whether a token is a run of digits 0 to 9; raised and foreign digits are letters or signs here."""
+    return "0" <= token[:1] <= "9"
+
+
 def shape(token: str) -> str:
     """What a span sees of a token."""
-    if token.isdigit():
+    if numeric(token):
         return f"9{min(len(token), 6)}"
     return "a" if token.isalpha() else " " if token.isspace() else token
 
@@ -101,11 +106,11 @@ def shape(token: str) -> str:
 def features(tokens: list[str], i: int, j: int) -> list[str]:
     """Features of the whole span tokens[i:j]."""
     span = tokens[i:j]
-    digits = "".join(t for t in span if t.isdigit())
-    marks = "".join(sorted({shape(t) for t in span if not t.isdigit()}))
+    digits = "".join(filter(numeric, span))
+    marks = "".join(sorted({shape(t) for t in span if not numeric(t)}))
     n = len(digits)
-    groups = sum(t.isdigit() for t in span)
-    octets = groups == 4 and all(int(t[-4:]) < 256 and len(t) < 4 for t in span if t.isdigit())
+    groups = sum(map(numeric, span))
+    octets = groups == 4 and all(int(t[-4:]) < 256 and len(t) < 4 for t in span if numeric(t))
     out = ["bias", f"first={shape(span[0])[0]}", f"last={shape(span[-1])[0]}", f"marks={marks}", f"digits={min(n, 20)}",
            f"groups={min(groups, 6)}", f"octets={octets}", f"size={'few' if n < 9 else 'phone' if n < 13 else 'long'}"]
     if 13 <= n <= 19:
@@ -129,7 +134,7 @@ class SpanField:
             row = []
             for i in range(max(0, j - self.longest), j):
                 if (tokens[i].isspace() or tokens[j - 1].isspace()
-                        or not any(t.isdigit() or t == "@" for t in tokens[i:j])):
+                        or not any(numeric(t) or t == "@" for t in tokens[i:j])):
                     continue
                 names = features(tokens, i, j)
                 row += [(i, kind, sum(self.weights.get((kind, f), 0.0) for f in names)) for kind in KINDS]
@@ -217,7 +222,7 @@ def added_spans(field: SpanField, text: str, base: list[Span]) -> list[Span]:
         taken[a:b] = b"\1" * (b - a)
     for start, tokens in regions(text):
         edges = np.cumsum([start, *map(len, tokens)]).tolist()
-        if all(taken[p] for p, t in zip(edges, tokens) if t.isdigit() or t == "@"):
+        if all(taken[p] for p, t in zip(edges, tokens) if numeric(t) or t == "@"):
             continue
         for kind, i, j in field.best(tokens):
             a, b = edges[i], edges[j]
@@ -234,10 +239,17 @@ def all_spans(field: SpanField, text: str) -> tuple[list[Span], list[Span]]:
 
 
 def fitted(documents: DataFrame, sample: int = SAMPLE_TEXTS) -> SpanField:
-    """Train on at most `sample` texts with an at or plus sign, chosen by a hash of their content."""
-    marked = documents.select("text").where(F.col("text").contains("@") | F.col("text").contains("+"))
-    rows = marked.orderBy(F.xxhash64("text"), "text").limit(sample).collect()
-    return train([row["text"] for row in rows])
+    """Train on at most `sample` different texts with an at or plus sign, those whose hashes are smallest.
+
+    The hashes are chosen first, so only the sample's texts reach the driver.
+    """
+    marked = documents.where(F.col("text").contains("@") | F.col("text").contains("+")).select(
+        F.xxhash64("text").alias("hash"), "text")
+    chosen = [row["hash"] for row in marked.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    if not chosen:
+        return train([])
+    rows = marked.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash")
+    return train([row["text"] for row in rows.collect()])
 
 
 def texts_with_spans(field: SpanField, column: pa.Array):

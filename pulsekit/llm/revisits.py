@@ -33,15 +33,21 @@ def opaque(etag: Column) -> Column:
     return F.nullif(F.regexp_replace(F.trim(etag), r"^W/", ""), F.lit(""))
 
 
+def lowered(headers: Column) -> Column:
+    """Header entries with names in lower case; values of names that differ only in case are joined by commas."""
+    entries = F.transform(F.map_entries(headers), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    return F.transform(F.array_distinct(F.transform(entries, lambda e: e["key"])), lambda name: F.struct(
+        name.alias("key"),
+        F.array_join(F.transform(F.filter(entries, lambda e: e["key"] == name), lambda e: e["value"]), ", ").alias("value")))
+
+
 def latest_responses(records: DataFrame, hour: str = "hour") -> DataFrame:
     """For each revisit the latest earlier full response of its URL: (record_id, source_id, match).
 
     match is 'validated', 'mismatch' (no validator in common agrees) or 'missing'
     (no earlier response).
     """
-    headers = F.map_from_entries(F.transform(
-        F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>"))),
-        lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))))
+    headers = F.map_from_entries(lowered(F.coalesce("headers", F.create_map().cast("map<string,string>"))))
     slim = records.select(
         "record_id", canonical_url(F.col("url")).alias("page"), "fetched_at",
         (F.col("status") == 200).alias("full"), (F.col("status") == 304).alias("revisit"), headers.alias("h"),
@@ -66,9 +72,6 @@ def latest_responses(records: DataFrame, hour: str = "hour") -> DataFrame:
 
 def merged_headers(stored: Column, revisit: Column) -> Column:
     """Stored headers, updated by those that a not-modified answer may change; names in lower case."""
-    def lowered(h: Column) -> Column:
-        return F.transform(F.map_entries(h), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
-
     update = F.filter(lowered(revisit), lambda e: ~e["key"].isin(*FIXED_HEADERS))
     names = F.transform(update, lambda e: e["key"])
     kept = F.filter(lowered(stored), lambda e: ~F.array_contains(names, e["key"]))

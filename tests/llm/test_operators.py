@@ -133,8 +133,8 @@ def test_wavelet_matrix():
 
 
 def test_text_scores(docs, corpus, tmp_path, monkeypatch):
-    models, sums = [], lattice.document_sums
-    monkeypatch.setattr(lattice, "document_sums", lambda model, *rest: models.append(model) or sums(model, *rest))
+    models, scores = [], lattice.word_scores
+    monkeypatch.setattr(lattice, "word_scores", lambda model: models.append(model) or scores(model))
     found = {r.doc_id: r for r in lattice.text_scores(docs(corpus), folder=str(tmp_path)).collect()}
     tokens = {i: [*words((t or "").translate(LOWER)), None] for i, t in corpus}
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in tokens}
@@ -253,3 +253,43 @@ def test_revisits(base_session):
         3: (1, "validated", "one"), 4: (2, "mismatch", None), 5: (None, "missing", None), 6: (None, "missing", None),
         7: (None, "missing", None)}
     assert found[3].headers == {"etag": 'W/"1"', "date": "d2", "content-type": "t"}
+
+
+def test_long_words_are_scored_alike(monkeypatch):
+    model = lattice.PieceModel([b" a", b" ab", b"b", b"bc", b"c", b" "], np.array([5, 4, 3, 2, 1, 6]), 2)
+    pick = random.Random(4)
+    found = ["".join(pick.choice("abcé") for _ in range(n)).encode() for n in (1, 5, 40, 300)]
+    sizes = np.array(list(map(len, found)))
+    rest = np.frombuffer(b"".join(found), np.uint8), np.cumsum(sizes) - sizes, sizes
+    monkeypatch.setattr(lattice, "LONG_WORD", 1 << 30)
+    scores, uses = model.words(*rest), model.uses(*rest, np.array([3, 1, 2, 5]))
+    monkeypatch.setattr(lattice, "LONG_WORD", 1)
+    assert np.allclose(model.words(*rest), scores) and np.allclose(model.uses(*rest, np.array([3, 1, 2, 5])), uses)
+
+
+def test_foreign_and_raised_digits(docs):
+    # Invented texts with digits that int() does not read, or that no pattern counts as digits.
+    texts = ["about 3 × 10⁵ to 4 people, a@b.example", "٣٣٣ ٤٤٤ ٥٥٥٥ and 5 ² ³ @", "+1 988 555 2485 ⁵"]
+    found = personal.personal_data(docs(list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_phone) for r in found] == [(1, 0), (0, 0), (0, 1)]
+
+
+def test_articles_keep_short_sections_images_and_word_breaks():
+    long = "Many words stand here, and more, so that this part scores well. " * 5
+    page = f"<body><div><section><p>{long}</p></section><section><p>A short end.</p></section></div></body>"
+    assert article.main_text(page) == f"{long.strip()}\n\nA short end."
+    assert article.main_text("<p>super<wbr>cali <img src=x>fragilistic, words") == "supercali fragilistic, words"
+    deep = "<div>" * 20_000 + f"<p>{long}</p>"
+    assert article.main_text(deep) == long.strip()
+
+
+def test_header_names_in_two_spellings(base_session):
+    # Made-up archive records.
+    rows = [(1, "http://a.example/", datetime(2026, 1, 1), 200, {"ETag": '"x"', "etag": '"y"', "Vary": "a", "vary": "b"}, "body"),
+            (2, "http://a.example/", datetime(2026, 1, 2), 304, {"Age": "1", "age": "2"}, None)]
+    frame = base_session.createDataFrame(
+        rows, "record_id long, url string, fetched_at timestamp, status int, headers map<string,string>, body string")
+    found = revisits.resolve_revisits(frame).collect()
+    assert len(found) == 1 and found[0].match == "mismatch" and found[0].headers == {"Age": "1", "age": "2"}
+    merged = frame.where("status = 200").select(revisits.merged_headers(frame.headers, frame.headers).alias("h")).first().h
+    assert merged["vary"] == "a, b" and len(merged) == 2
