@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps,
 written as Parquet before the next stage reads them. All but the last keep the
-columns of documents.
+columns of documents. Filters judge every row by itself, so rows with a null or
+repeated doc_id are kept or dropped like any other; a null text counts as empty.
 """
 
 from __future__ import annotations
@@ -15,25 +16,31 @@ from pulsekit.llm.storage import new_folder
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that pass the current quality policy."""
-    good = quality.verdicts(quality.ledger(docs)).where("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    return quality.passing(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    first = near.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that repeat an id and a text one stays. Rows without an id are compared with each other only, for equal texts.
+    """
+    later = near.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated"))
+    same = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    firsts = docs.join(later, "doc_id", "left_anti")
+    return firsts.join(repeated, same, "left_anti").union(
+        firsts.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return docs.join(decontaminate.contained_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return decontaminate.clean_documents(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind and count the characters anew."""
-    return personal.masked(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    out = personal.masked(docs)
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
