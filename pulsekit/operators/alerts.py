@@ -80,37 +80,78 @@ def rule_columns(name: str, hold_s: int, severity: str) -> list[Column]:
     return [F.lit(name).alias("alert_name"), F.lit(hold_s * SECOND).alias("_hold"), F.lit(severity).alias("severity")]
 
 
-# Routes of fired alerts: receiver, wait before the first notice, repeat interval (seconds).
+# Routes of fired alerts: receiver, wait before a group's first notice, repeat interval (seconds).
 DEFAULT_ROUTE = ("default", 30, 4 * 3600)
 CRITICAL_ROUTE = ("critical", 10, 3600)
 GROUP_INTERVAL_S = 300
+# Rules whose subject is a device, for spikes with the direction behind it; others are grouped by name alone.
+DEVICE_ALERTS = ("HeartbeatDeviceDelayed", "HeartbeatDeviceFailed", "HeartbeatSuddenSpike")
+NOTICE = ("alert_name string, customer_id string, severity string, receiver string, notify_at long, kind string, "
+          "firing array<string>, resolved array<string>")
+
+
+def group_timeline(alerts: list[tuple[int, int | None, str]], wait: int, repeat: int, interval: int, until: int):
+    """Notices (time, kind, firing, resolved) of one group from its alerts (fired, resolved or None, subject), sorted by time.
+
+    A group opens with an alert and sends its first notice after `wait`; from
+    then on it looks at its alerts once an interval. It sends a notice when an
+    alert joined or was resolved, or when the last notice is `repeat` old, and
+    closes once nothing fires. Quiet intervals are skipped at once.
+    """
+    at = 0
+    while at < len(alerts):
+        tick, sent, told, live = alerts[at][0] + wait, set(), None, set()
+        while tick <= until:
+            while at < len(alerts) and alerts[at][0] <= tick:
+                live.add(at)
+                at += 1
+            firing = {k for k in live if alerts[k][1] is None or alerts[k][1] > tick}
+            joined, gone = firing - sent, sent - firing
+            if joined or gone or firing and tick >= told + repeat:
+                kind = "firing" if joined else "resolved" if gone else "repeat"
+                yield tick, kind, *(sorted({alerts[k][2] for k in some}) for some in (firing, gone))
+                told = tick
+            sent, live = firing, set(firing)
+            if not firing:
+                break
+            due = [told + repeat, *(alerts[k][1] for k in firing if alerts[k][1] is not None)] + (
+                [alerts[at][0]] if at < len(alerts) else [])
+            tick += max(1, -((tick - min(due)) // interval)) * interval
+        else:
+            return
 
 
 def notifications(episodes: DataFrame, as_of: Column) -> DataFrame:
-    """Notification rows for fired episodes, grouped by alert name and subject.
+    """Notices for fired episodes, grouped by alert name and device.
 
     Critical alerts go to the critical receiver (wait 10 s, repeat hourly),
-    others to the default one (wait 30 s, repeat every 4 h). A firing notice
-    follows the wait, repeats while the alert still fires, and a resolution
-    notice follows at the next group interval after it resolves.
+    others to the default one (wait 30 s, repeat every 4 h); see
+    `group_timeline`. Returns alert_name, customer_id (empty for alerts that
+    belong to no device), severity, receiver, notify_at, kind, and the subjects
+    that fire and that were resolved since the last notice.
+
+    A group is worked through in stretches: after a pause of more than its wait
+    and one interval without any alert it has closed and starts anew.
     """
-    critical = F.col("severity") == "critical"
-    receiver = F.when(critical, F.lit(CRITICAL_ROUTE[0])).otherwise(F.lit(DEFAULT_ROUTE[0]))
-    wait = F.when(critical, F.lit(CRITICAL_ROUTE[1] * SECOND)).otherwise(F.lit(DEFAULT_ROUTE[1] * SECOND))
-    repeat = F.when(critical, F.lit(CRITICAL_ROUTE[2] * SECOND)).otherwise(F.lit(DEFAULT_ROUTE[2] * SECOND))
-    first = F.unix_micros("fired_at") + wait
-    until = F.coalesce(F.unix_micros("resolved_at"), F.unix_micros(as_of))
-    e = episodes.select("*", receiver.alias("receiver"), first.alias("_first"), until.alias("_until"),
-                        repeat.alias("_repeat"))
-    e = e.where(F.col("_first") <= F.col("_until"))
-    sends = e.select("alert_name", "subject", "severity", "receiver", "started_at",
-                     F.posexplode(F.sequence(F.col("_first"), F.col("_until"), F.col("_repeat"))).alias("_n", "_at"))
-    firing = sends.select("alert_name", "subject", "severity", "receiver", "started_at",
-                          F.when(F.col("_n") == 0, F.lit("firing")).otherwise(F.lit("repeat")).alias("kind"),
-                          from_micros(F.col("_at")).alias("notify_at"))
-    gi = GROUP_INTERVAL_S * SECOND
-    resolved = e.where(F.col("resolved_at").isNotNull()).select(
-        "alert_name", "subject", "severity", "receiver", "started_at", F.lit("resolved").alias("kind"),
-        from_micros(F.col("_first") + (-F.floor(-(F.unix_micros("resolved_at") - F.col("_first")) / F.lit(gi)))
-                    .cast("long") * F.lit(gi)).alias("notify_at"))
-    return firing.unionByName(resolved)
+    device = F.when(F.col("alert_name").isin(*DEVICE_ALERTS), F.regexp_replace("subject", "/(up|down)$", "")).otherwise(F.lit(""))
+    alerts = episodes.select("alert_name", device.alias("customer_id"), "severity", "subject", F.unix_micros("fired_at").alias("_a"),
+                             F.unix_micros("resolved_at").alias("_b"), F.unix_micros(as_of).alias("_until"))
+    group = Window.partitionBy("alert_name", "customer_id", "severity").orderBy("_a", "subject")
+    reach = F.max(F.coalesce("_b", F.lit(2 ** 62))).over(group.rowsBetween(Window.unboundedPreceding, -1))
+    pause = (GROUP_INTERVAL_S + max(DEFAULT_ROUTE[1], CRITICAL_ROUTE[1])) * SECOND
+    opens = F.coalesce(F.col("_a") > reach + F.lit(pause), F.lit(True)).cast("long")
+    stretches = alerts.withColumn("_open", opens).withColumn("_stretch", F.sum("_open").over(group))
+
+    def fold(key, rows):
+        import pandas as pd
+
+        name, customer, severity, _ = key
+        receiver, wait, repeat = CRITICAL_ROUTE if severity == "critical" else DEFAULT_ROUTE
+        ends = [None if pd.isna(b) else int(b) for b in rows["_b"]]
+        found = sorted(zip(rows["_a"].tolist(), ends, rows["subject"], strict=True), key=lambda r: (r[0], r[2]))
+        notices = group_timeline(found, wait * SECOND, repeat * SECOND, GROUP_INTERVAL_S * SECOND, int(rows["_until"].iloc[0]))
+        return pd.DataFrame([(name, customer, severity, receiver, *n) for n in notices], columns=[
+            "alert_name", "customer_id", "severity", "receiver", "notify_at", "kind", "firing", "resolved"])
+
+    sent = stretches.groupBy("alert_name", "customer_id", "severity", "_stretch").applyInPandas(fold, NOTICE)
+    return sent.withColumn("notify_at", from_micros(F.col("notify_at")))

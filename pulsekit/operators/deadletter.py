@@ -66,6 +66,7 @@ def inspect(dead_letters: DataFrame) -> DataFrame:
         F.substring_index(reason, ":", 1).alias("reason_kind"),
         F.coalesce(F.try_variant_get(env, "$.retry_count", "int"), F.lit(0)).alias("retry_count"),
         F.try_variant_get(env, "$.original_topic", "string").alias("original_topic"),
+        F.try_variant_get(env, "$.failed_at", "string").alias("failed_at"),
         F.try_variant_get(env, "$.original_partition", "int").alias("original_partition"),
         F.try_variant_get(env, "$.original_offset", "bigint").alias("original_offset"),
         F.when(~F.coalesce(F.is_variant_null(F.try_variant_get(env, "$.metadata", "variant")), F.lit(True)),
@@ -104,11 +105,30 @@ def replay(inspected: DataFrame, customers: DataFrame, limits: validate.Limits =
     )
 
 
+def audit(inspected: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per failed message: its attempts on the topic, how the last one ended, and whether its reading was stored since.
+
+    Attempts of a message share payload and original coordinates, nulls
+    included. Payloads are decoded once per message, after the attempts are
+    joined.
+    """
+    last = F.max_by(F.struct("reason_kind", "retry_count"), F.struct("arrived_at", "partition", "offset"))
+    messages = inspected.groupBy("original_value", "original_partition", "original_offset").agg(
+        F.count(F.lit(1)).alias("attempts"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"),
+        last.alias("_last"))
+    decoded = decode.decode_readings(messages.withColumn("value", F.encode(F.col("original_value"), "UTF-8")))
+    stored = readings.select("customer_id", F.col("heart_rate").cast("long").alias("heart_rate"),
+                             F.col("timestamp").alias("event_ts"), F.lit(True).alias("_stored")).distinct()
+    return decoded.join(stored, ["customer_id", "heart_rate", "event_ts"], "left").select(
+        "original_value", "original_partition", "original_offset", "attempts", "first_at", "last_at", "_last.reason_kind",
+        "_last.retry_count", F.coalesce("_stored", F.lit(False)).alias("recovered"))
+
+
 def requeue(replayed: DataFrame) -> DataFrame:
     """Envelopes whose replay failed, with raised retry_count, kept reason and metadata."""
     return replayed.where(F.col("outcome") == "failed").select(
         "partition", "offset", "original_value", "failure_reason", "original_partition", "original_offset",
-        "metadata", F.col("new_retry_count").alias("retry_count"), "wait_seconds")
+        "metadata", F.col("new_retry_count").alias("retry_count"), "wait_seconds", "original_topic", "failed_at", "key")
 
 
 def stats(dead_letters: DataFrame, replayed: DataFrame) -> DataFrame:
@@ -143,11 +163,11 @@ def depth_alert(dead_letters: DataFrame, threshold: int = 100) -> DataFrame:
 def requeue_messages(requeued: DataFrame) -> DataFrame:
     """Requeued envelopes as (key, value) JSON messages, reason, metadata and coordinates kept."""
     body = F.to_json(F.struct(
-        "original_value", "failure_reason", "original_partition", "original_offset", "retry_count",
-        F.col("wait_seconds"),
+        "original_value", "failure_reason", "failed_at", "original_topic", "original_partition", "original_offset",
+        "retry_count", F.col("wait_seconds"),
         F.when(F.col("metadata").isNotNull(), F.parse_json("metadata")).alias("metadata"),
     ), {"ignoreNullFields": "false"})
-    return requeued.select(F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"))
+    return requeued.select("key", F.encode(body, "UTF-8").alias("value"))
 
 
 def write_replay(replayed: DataFrame, out_dir: str, run: str) -> None:

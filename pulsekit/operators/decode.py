@@ -40,13 +40,13 @@ def parse_object(text: Column) -> Column:
 
     The text must be exactly one JSON object with optional outer white space.
     Spark's parser stops after the first complete value, so the text is
-    parsed inside brackets with its own length behind it: anything after the
-    object then breaks the array, moves the length or hides it.
+    parsed inside brackets with its own hash behind it: anything after the
+    object then breaks the array, moves the hash or hides it.
     """
     trimmed = F.trim(text, F.lit(" \t\n\r"))
     looks = F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
-    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "long") == F.length(text), F.lit(False)) & F.try_variant_get(
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "long") == F.xxhash64(text), F.lit(False)) & F.try_variant_get(
         wrapped, "$[2]", "variant").isNull()
     return F.when(looks & single, F.try_variant_get(wrapped, "$[0]", "variant"))
 

@@ -42,13 +42,20 @@ def _bucket_end(t_us: Column) -> Column:
     return (F.floor(t_us / F.lit(BUCKET_US)).cast("long") + 1) * F.lit(BUCKET_US)
 
 
+def with_expiry(buckets: DataFrame, window_s: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add an empty bucket where each bucket leaves the trailing window, so conditions are judged again there."""
+    counts = [c for c in buckets.columns if c not in ("_t", *keys)]
+    gone = buckets.select(*keys, (F.col("_t") + F.lit(window_s * SECOND)).alias("_t"), *[F.lit(0).cast("long").alias(c) for c in counts])
+    return buckets.select(*keys, "_t", *counts).unionByName(gone).groupBy(*keys, "_t").agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def device_rules(readings: DataFrame, as_of_us: Column) -> DataFrame:
     """Delayed, failed and spike-burst intervals per device."""
     nb = detect.with_neighbours(readings)
     sil = detect.silences(nb, as_of_us)
-    delayed = sil.select(F.col("customer_id").alias("subject"), (F.col("_t") + F.lit(30 * SECOND)).alias("_a"),
+    delayed = sil.where(F.col("_end") - F.col("_t") > F.lit(30 * SECOND)).select(F.col("customer_id").alias("subject"), (F.col("_t") + F.lit(30 * SECOND)).alias("_a"),
                          F.col("_next_t").alias("_b"), *rule_columns("HeartbeatDeviceDelayed", 60, "warning"))
-    failed = sil.select(F.col("customer_id").alias("subject"), (F.col("_t") + F.lit(120 * SECOND - 1)).alias("_a"),
+    failed = sil.where(F.col("_end") - F.col("_t") >= F.lit(120 * SECOND)).select(F.col("customer_id").alias("subject"), (F.col("_t") + F.lit(120 * SECOND - 1)).alias("_a"),
                         F.col("_next_t").alias("_b"), *rule_columns("HeartbeatDeviceFailed", 120, "critical"))
     burst = spike_bursts(detect.spikes(nb))
     cols = ["alert_name", "subject", "_a", "_b", "_hold", "severity"]
@@ -88,6 +95,7 @@ def validation_rules(checked: DataFrame) -> DataFrame:
     buckets = checked.groupBy(_bucket_end(micros(F.col("arrived_at"))).alias("_t")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("valid").alias("v"),
         F.count_if(is_anomalous(F.col("heart_rate"))).alias("a"))
+    buckets = with_expiry(buckets, 300)
     life = Window.orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
     trail = Window.orderBy("_t").rangeBetween(-(300 * SECOND - 1), 0)
     b = buckets.select("_t", F.sum("n").over(life).alias("cn"), F.sum("v").over(life).alias("cv"),
@@ -122,6 +130,7 @@ def quality_rules(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
                          *rule_columns("DQTimelinessLow", 300, "warning")))
     buckets = per_batch.groupBy(_bucket_end(F.col("_t")).alias("_t")).agg(
         F.sum("quarantined").alias("q"), F.sum("_rule_failures").alias("f"))
+    buckets = with_expiry(buckets, 300)
     trail = Window.orderBy("_t").rangeBetween(-(300 * SECOND - 1), 0)
     rates = buckets.select("_t", (F.sum("q").over(trail) / 300.0).alias("qr"), (F.sum("f").over(trail) / 300.0).alias("fr"))
     samples = samples.unionByName(rates.select(fleet, "_t", (F.col("qr") > 1).alias("_on"),
@@ -138,6 +147,7 @@ def dead_letter_rules(inspected: DataFrame) -> DataFrame:
     """More than 50 dead letters of one failure kind within an hour."""
     buckets = inspected.groupBy(F.coalesce("reason_kind", F.lit("")).alias("subject"),
                                 _bucket_end(micros(F.col("arrived_at"))).alias("_t")).agg(F.count(F.lit(1)).alias("n"))
+    buckets = with_expiry(buckets, 3600, ("subject",))
     trail = Window.partitionBy("subject").orderBy("_t").rangeBetween(-(3600 * SECOND - 1), 0)
     return buckets.select("subject", "_t", (F.sum("n").over(trail) > 50).alias("_on"),
                           *rule_columns("DLQMessageAccumulation", 300, "warning"))
@@ -150,8 +160,11 @@ def metric_rules(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
         "alert_name", F.col("instance").alias("subject"), "started_at", "fired_at", "resolved_at", "severity")
     q = metrics.histogram_quantiles(samples).select(
         F.col("instance").alias("subject"), (micros(F.col("window_start")) + F.lit(300 * SECOND)).alias("_t"),
-        (F.col("p95") > 5).alias("_on"), *rule_columns("HighProcessingLatency", 300, "warning"))
-    return gauges, q
+        F.coalesce(F.col("p95") > 5, F.lit(False)).alias("_on"))
+    # A window without samples has no latency: the condition ends unless the next window continues it.
+    ends = q.select("subject", (F.col("_t") + F.lit(300 * SECOND)).alias("_t"), F.lit(False).alias("_on"))
+    q = q.unionByName(ends).groupBy("subject", "_t").agg(F.bool_or("_on").alias("_on"))
+    return gauges, q.select("*", *rule_columns("HighProcessingLatency", 300, "warning"))
 
 
 def evaluate(flagged: DataFrame, checked: DataFrame, readings: DataFrame, inspected: DataFrame,

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators import (analytics, deadletter, decode, detect, history, metrics, monitor_stats, quality, reports,
-                         registry, validate)
+from ..operators import (activity, analytics, copies, deadletter, decode, detect, history, levels, metrics, monitor_stats,
+                         quality, reports, registry, validate)
 from ..sources.tables import read_table, spread
 from . import ingest
 
@@ -290,6 +290,20 @@ def device_failures(spark, data_dir, as_of=None):
     return detect.device_failures(detect.silences(detect.with_neighbours(readings), as_of_us))
 
 
+def _activity_inputs(spark, data_dir, as_of=None):
+    readings, as_of_us = _device_inputs(spark, data_dir, as_of)
+    readings = readings.where(F.col("_t") <= as_of_us)
+    return readings, detect.device_failures(detect.silences(detect.with_neighbours(readings), as_of_us)), as_of_us
+
+
+def device_availability(spark, data_dir, as_of=None):
+    return activity.device_availability(*_activity_inputs(spark, data_dir, as_of))
+
+
+def fleet_activity(spark, data_dir, as_of=None):
+    return activity.fleet_activity(*_activity_inputs(spark, data_dir, as_of))
+
+
 def _cooldown_decisions(spark, data_dir, as_of=None):
     readings, as_of_us = _device_inputs(spark, data_dir, as_of)
     cands = detect.candidates(detect.with_neighbours(readings), readings, as_of_us)
@@ -420,6 +434,10 @@ def dlq_inspect(spark, data_dir):
         "original_partition", "original_offset")
 
 
+def dead_letter_audit(spark, data_dir):
+    return deadletter.audit(deadletter.inspect(_t(spark, data_dir, "dead_letters")), _t(spark, data_dir, "stored_readings"))
+
+
 def _replayed(spark, data_dir):
     inspected = deadletter.inspect(_t(spark, data_dir, "dead_letters"))
     return deadletter.replay(inspected, _t(spark, data_dir, "customer_profiles"))
@@ -431,7 +449,7 @@ def dlq_replay(spark, data_dir):
 
 
 def dlq_requeue(spark, data_dir):
-    return deadletter.requeue(_replayed(spark, data_dir))
+    return deadletter.requeue(_replayed(spark, data_dir)).drop("original_topic", "failed_at", "key")
 
 
 def dlq_stats(spark, data_dir):
@@ -494,6 +512,22 @@ def persist_readings(spark, data_dir, ingested_at=None):
     return registry.stored_rows(passing.withColumn("outcome", F.lit("stored")), when)
 
 
+def deduplicate_readings(spark, data_dir):
+    return copies.deduplicate(_t(spark, data_dir, "stored_readings"), _t(spark, data_dir, "anomaly_log"))
+
+
+def personal_anomalies(spark, data_dir, days=7, k=3):
+    return levels.personal_anomalies(_t(spark, data_dir, "stored_readings"), days, k)
+
+
+def anomaly_episodes(spark, data_dir):
+    return levels.anomaly_episodes(_t(spark, data_dir, "stored_readings"))
+
+
+def resting_rates(spark, data_dir, minutes=5, least=30):
+    return levels.resting_rates(_t(spark, data_dir, "stored_readings"), minutes, least)
+
+
 def anomaly_log_entries(spark, data_dir):
     return registry.anomaly_log_rows(_t(spark, data_dir, "stored_readings"))
 
@@ -619,3 +653,14 @@ def write_registry(spark, data_dir, out_path):
     from ..sources import sinks
 
     sinks.write_table(customer_upsert(spark, data_dir), out_path)
+
+
+def write_deduplicated(spark, data_dir, out_dir):
+    """Write stored_readings.parquet without copies, and anomaly_log.parquet repointed at the rows that stay, below out_dir.
+
+    out_dir must be a new folder; swapping the tables in is the catalog's job.
+    """
+    readings, log = _t(spark, data_dir, "stored_readings"), _t(spark, data_dir, "anomaly_log")
+    kept = session.cut_lineage(copies.deduplicate(readings, log))
+    kept.select(*readings.columns).write.parquet(f"{out_dir}/stored_readings.parquet")
+    copies.repointed_log(readings, log, kept).write.parquet(f"{out_dir}/anomaly_log.parquet")

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from pulsekit.operators import alerts
+from pulsekit.operators.alerts import group_timeline
 from pulsekit.plans import alerting
 
 from .helpers import UTC
@@ -72,3 +73,60 @@ def test_notification_routing(spark):
     assert [k for k, _, _ in warn] == ["firing", "repeat", "repeat"]
     assert all(rcv == "default" for _, rcv, _ in warn)
     assert warn[0][2] == dt.timedelta(minutes=5, seconds=30)
+
+
+def timeline(alerts, until=100_000):
+    return list(group_timeline(sorted(alerts, key=lambda a: (a[0], a[2])), 30, 14_400, 300, until))
+
+
+def test_alerts_of_one_group_share_notices():
+    # b joins within the wait, c has to wait for the next interval, d is over before anyone hears of it.
+    rows = [(0, 1000, "a"), (20, 500, "b"), (40, None, "c"), (350, 400, "d")]
+    assert timeline(rows, 15_000) == [
+        (30, "firing", ["a", "b"], []), (330, "firing", ["a", "b", "c"], []), (630, "resolved", ["a", "c"], ["b"]),
+        (1230, "resolved", ["c"], ["a"])]
+    assert timeline([(0, 10, "a"), (100, 140, "a")]) == [(130, "firing", ["a"], []), (430, "resolved", [], ["a"])]
+
+
+def test_group_timeline_matches_every_tick():
+    rnd = random.Random(5)
+    for _ in range(200):
+        rows = sorted((a, rnd.choice([None, a + rnd.randint(1, 3000)]), str(k)) for k in range(6) for a in [rnd.randint(0, 20_000)])
+        want, at, until = [], 0, 40_000
+        while at < len(rows) and rows[at][0] + 30 <= until:
+            tick, sent, told = rows[at][0] + 30, set(), 0
+            first = at
+            while tick <= until:
+                while at < len(rows) and rows[at][0] <= tick:
+                    at += 1
+                firing = {r for r in rows[first:at] if r[1] is None or r[1] > tick}
+                if firing != sent or firing and tick >= told + 14_400:
+                    kind = "firing" if firing - sent else "resolved" if sent - firing else "repeat"
+                    want.append((tick, kind, sorted(r[2] for r in firing), sorted(r[2] for r in sent - firing)))
+                    told = tick
+                sent = firing
+                if not firing:
+                    break
+                tick += 300
+            else:
+                break
+        assert timeline(rows, until) == want
+
+
+def test_spikes_of_a_device_share_a_notice(spark):
+    base = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    row = lambda subject, name="HeartbeatSuddenSpike": (name, subject, base, base, base + dt.timedelta(minutes=3), "warning")
+    eps = spark.createDataFrame([row("CUST-001/up"), row("CUST-001/down"), row("CUST-002/up"), row("x:1", "DQValidityLow"),
+                                 row("y:1", "DQValidityLow")], "alert_name string, subject string, started_at timestamp, "
+                                "fired_at timestamp, resolved_at timestamp, severity string")
+    got = {(r.alert_name, r.customer_id, r.kind): (r.firing, r.resolved) for r in alerts.notifications(
+        eps, F.lit(base + dt.timedelta(hours=1))).collect()}
+    assert len(got) == 6 and got["HeartbeatSuddenSpike", "CUST-001", "firing"] == (["CUST-001/down", "CUST-001/up"], [])
+    assert got["DQValidityLow", "", "resolved"] == ([], ["x:1", "y:1"])
+
+
+def test_conditions_end_with_their_window(spark):
+    at = lambda s: dt.datetime(2026, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=s)
+    letters = spark.createDataFrame([("db", at(k)) for k in range(60)] + [("db", at(90_000))], "reason_kind string, arrived_at timestamp")
+    rows = alerts.sampled_episodes(alerting.dead_letter_rules(letters)).collect()
+    assert len(rows) == 1 and 3600 <= (rows[0].resolved_at.replace(tzinfo=UTC) - at(0)).total_seconds() <= 3690
