@@ -37,6 +37,7 @@ ROUNDS = 3  # of expectation maximisation
 
 LONG_WORD = 256  # bytes from which words are cut one at a time
 BATCH_WORDS = 100_000
+INDEX_BYTES = 6 << 20  # text of a block: longer ones repeat fewer words and take more memory
 
 # A row with a word holds its uses in training texts; one without says which documents use the block's words.
 INDEX = "block long, place int, word binary, train long, docs binary, held binary, words binary, owners binary, times binary"
@@ -54,7 +55,7 @@ def indexed(batches):
     for batch in batches:
         names = batch.column("doc_id").to_numpy().astype(np.int64)
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), INDEX_BYTES):
             block = block.lowered()
             found = words(block)
             owner = np.repeat(np.arange(block.last - block.first), np.diff(found.firsts))

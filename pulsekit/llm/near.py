@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pulsekit.llm.blocks import blocks, mix, shingle_sets
 from pulsekit.llm.graph import components
+from pulsekit.llm.storage import id_list
 from pulsekit.session import cut_lineage
 
 TREES = 8
@@ -163,7 +164,7 @@ def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets among marks(doc_id, n, sketch, roots, paths), one row per set."""
     def full(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        ids = id_list(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
         return cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary"))
 
     # Every document is compared with the most central plausible pivot of its nodes, then with the group's best one.

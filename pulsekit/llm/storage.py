@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pulsekit.session import work_dir
+from pulsekit.session import cut_lineage, work_dir
+
+BROADCAST_IDS = 2_000_000
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -20,3 +22,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
         folder = tempfile.mkdtemp(prefix="checkpoints-")
         spark.sparkContext.setCheckpointDir(folder)
     return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+def id_list(ids: DataFrame) -> DataFrame:
+    """Materialise a column of ids to join texts with, and mark it for broadcast if it holds few.
+
+    Left to itself, a join may start to shuffle the texts before it knows how short the list is.
+    """
+    ids = cut_lineage(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
