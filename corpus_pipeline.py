@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pulsekit.llm import bpe, decontaminate, near, personal, quality
-from pulsekit.llm.storage import new_folder
+from pulsekit.llm.storage import id_list, new_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,8 +24,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     Of rows that repeat an id and a text one stays. Rows without an id are compared with each other only, for equal texts.
     """
-    later = near.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated"))
+    later = id_list(near.near_duplicates(docs).where("not kept").select("doc_id").distinct())
+    repeated = id_list(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated")))
     same = F.col("doc_id").eqNullSafe(F.col("repeated"))
     firsts = docs.join(later, "doc_id", "left_anti")
     return firsts.join(repeated, same, "left_anti").union(
