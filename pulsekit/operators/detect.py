@@ -8,10 +8,7 @@ neighbour across a bucket edge comes from a small per-bucket table (one row
 per device and non-empty hour). Range windows copy the few rows that reach
 across an edge into the next bucket instead.
 
-The cooldown recurrence is split exactly at gaps of a full cooldown; runs
-longer than one cooldown are folded by a pandas step over partitions sorted
-by run and time, jumping from one emitted alert to the next with a binary
-search and carrying the last emit across batches.
+The cooldown recurrence runs over one small table per hour, see `cooldown.py`.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import SECOND, from_micros, micros
+from .cooldown import cooldown as hold_back
 from .validate import DEFAULT_LIMITS, Limits
 
 ORDER_COLS = ("_t", "partition", "offset")
@@ -194,84 +192,9 @@ def candidates(neighboured: DataFrame, readings: DataFrame, as_of_us: Column,
     return sp.unionByName(su).unionByName(de).unionByName(fa)
 
 
-RUN_SCHEMA = "alert_type string, customer_id string, _at long, partition int, offset long, _run long, emitted boolean"
-
-
 def cooldown(cands: DataFrame, params: MonitorParams = DEFAULT_MONITOR) -> DataFrame:
-    """Mark each candidate emitted or suppressed by the per (type, device) cooldown.
-
-    A candidate a full cooldown after the previous candidate always emits, so
-    runs are cut there exactly (lag over the per-bucket neighbours); the
-    greedy fold of the longer runs streams through sorted partitions.
-    """
-    cd = params.cooldown_s * SECOND
-    step = params.bucket_s * SECOND
-    key = ["alert_type", "customer_id"]
-    c = cands.withColumn("_b", F.floor(F.col("_at") / F.lit(step)).cast("long"))
-    order = (F.col("_at"), F.col("partition"), F.col("offset"))
-    w = Window.partitionBy(*key, "_b").orderBy(*order)
-    c = c.withColumn("_prev_at", F.lag("_at").over(w))
-    edges = c.groupBy(*key, "_b").agg(F.max("_at").alias("_last_at"))
-    edges = edges.select(*key, "_b", F.lag("_last_at").over(Window.partitionBy(*key).orderBy("_b")).alias("_edge"))
-    c = c.join(edges, key + ["_b"], "left").withColumn("_prev_at", F.coalesce("_prev_at", "_edge"))
-    starts = F.col("_prev_at").isNull() | (F.col("_at") - F.col("_prev_at") >= F.lit(cd))
-    # A run is identified by the time of its first candidate: the largest start at or before each row.
-    c = c.withColumn("_start_at", F.when(starts, F.col("_at")))
-    run_w = Window.partitionBy(*key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    c = c.withColumn("_run", F.max("_start_at").over(run_w))
-    # Rows before the first start of their bucket belong to a run begun in an earlier bucket.
-    bucket_starts = c.groupBy(*key, "_b").agg(F.max("_start_at").alias("_bs"))
-    carry = bucket_starts.select(
-        *key, "_b",
-        F.last("_bs", ignorenulls=True).over(
-            Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    c = c.join(carry, key + ["_b"], "left").withColumn("_run", F.coalesce("_run", "_carry"))
-    runs = c.select(*key, "_at", "partition", "offset", "_run")
-    # In a run shorter than one cooldown only its first candidate emits; only
-    # longer runs need the sequential fold.
-    rw = Window.partitionBy(*key, "_run")
-    runs = runs.withColumn("_rn", F.row_number().over(rw.orderBy(*order))).withColumn(
-        "_span", F.max("_at").over(rw) - F.col("_run"))
-    short = runs.where(F.col("_span") < F.lit(cd)).select(
-        *key, "_at", "partition", "offset", "_run", (F.col("_rn") == 1).alias("emitted"))
-    long_ = runs.where(F.col("_span") >= F.lit(cd)).select(*key, "_at", "partition", "offset", "_run")
-
-    def fold_sorted(batches):
-        # Defined here so it ships to the Python workers by value, with no package import.
-        # Rows arrive sorted by (type, device, run, time, partition, offset); the
-        # last emitted time is carried across Arrow batches, so memory stays
-        # constant however long a run is.
-        import numpy as np
-
-        carried_key, carried_emit = None, None
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            times = pdf["_at"].to_numpy()
-            keys = list(zip(pdf["alert_type"], pdf["customer_id"], pdf["_run"]))
-            emitted = np.zeros(n, dtype=bool)
-            i = 0
-            while i < n:
-                j = i
-                while j < n and keys[j] == keys[i]:
-                    j += 1
-                seg = times[i:j]
-                k = 0
-                if keys[i] == carried_key and carried_emit is not None:
-                    k = int(np.searchsorted(seg, carried_emit + cd, side="left"))
-                while k < len(seg):
-                    emitted[i + k] = True
-                    carried_emit = int(seg[k])
-                    k = int(np.searchsorted(seg, seg[k] + cd, side="left"))
-                carried_key = keys[i]
-                i = j
-            pdf["emitted"] = emitted
-            yield pdf
-
-    parts = int(cands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = long_.repartition(parts, *key, "_run").sortWithinPartitions(*key, "_run", "_at", "partition", "offset")
-    return short.unionByName(ordered.mapInPandas(fold_sorted, RUN_SCHEMA))
+    """Mark each candidate emitted or suppressed by the per (type, device) cooldown."""
+    return hold_back(cands, params.cooldown_s * SECOND)
 
 
 def alert_feed(decisions: DataFrame) -> DataFrame:
