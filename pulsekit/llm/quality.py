@@ -89,9 +89,9 @@ def verdicts(rows: DataFrame, version: int = 2) -> DataFrame:
 def passing(documents: DataFrame, version: int = 2) -> DataFrame:
     """The documents that a policy keeps, with all their columns; every row is judged alone, whatever its doc_id."""
     whole = documents.select(F.struct("*").alias("doc_id"), "text")
-    # The row number keeps the filter above the measurements; pushed below them, it would repeat them all.
+    # A filter on the row number stays above the measurements; pushed below them, it would repeat them all.
     judged = verdicts(ledger(whole), version).select("doc_id", "kept", F.monotonically_increasing_id().alias("row"))
-    return judged.where("kept").select("doc_id.*")
+    return judged.where("kept and row >= 0").select("doc_id.*")
 
 
 def ablation(rows: DataFrame, version: int = 2) -> DataFrame:
