@@ -7,8 +7,8 @@ import pytest
 from pulsekit.plans import jobs
 
 STREAMING = {"hourly_stats_stream", "land_topic", "ingest_readings_stream", "device_monitor_stream"}
-# Jobs whose per-device cooldown fold runs as a pandas step over sorted partitions.
-PANDAS_STEPS = {"alert_cooldown", "device_monitor"}
+# Jobs with a recurrence that SQL cannot state: the per-device cooldown, and the timeline of a group of alerts.
+PANDAS_STEPS = {"alert_cooldown", "device_monitor", "alert_notifications"}
 PYTHON_NODES = ("PythonUDF", "MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython")
 REDUCERS = ("GlobalLimit", "LocalLimit", "Aggregate")
 
