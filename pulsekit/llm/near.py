@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pulsekit.llm.blocks import blocks, mix, shingle_sets
 from pulsekit.llm.graph import components
-from pulsekit.llm.storage import id_list
+from pulsekit.llm.storage import id_list, release_shuffles
 from pulsekit.session import cut_lineage
 
 TREES = 8
@@ -168,10 +168,12 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
         return cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary"))
 
     # Every document is compared with the most central plausible pivot of its nodes, then with the group's best one.
-    near = with_pivots(cut_lineage(branched(marks, 0))).alias("m").where(
-        F.col("pivot.doc_id") != F.col("doc_id")).where(plausible("m", "pivot", percent))
-    stars = cut_lineage(near.groupBy("doc_id").agg(F.max(F.struct("pivot.weight", "pivot.doc_id")).alias("best")).select(
-        F.col("doc_id").alias("a"), F.col("best.doc_id").alias("b")))
+    sketches = marks.select("doc_id", "n", "sketch")
+    near = with_pivots(cut_lineage(branched(marks.drop("n", "sketch"), 0))).join(
+        sketches.alias("m"), F.col("a") == F.col("m.doc_id")).join(
+        sketches.alias("pivot"), F.col("b") == F.col("pivot.doc_id")).where(plausible("m", "pivot", percent))
+    stars = cut_lineage(near.groupBy("a").agg(F.max(F.struct("weight", "b")).alias("best")).select("a", "best.b"))
+    release_shuffles(docs.sparkSession)
     sets = full(stars)
     compared = cut_lineage(with_sets(stars, sets).mapInArrow(differences, DIFFERENCES))
     links, homes = around_pivots(cut_lineage(with_sets(centred(compared), sets).mapInArrow(
@@ -183,12 +185,14 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
         return with_sets(pairs, full(pairs)).mapInArrow(confirm(percent), "a long, b long")
 
     marks = cut_lineage(marks.join(homes, "doc_id", "left").withColumn("home", F.coalesce("home", "doc_id")))
-    nodes = branched(marks, 0)
+    release_shuffles(docs.sparkSession)
+    sketches, paths = marks.select("doc_id", "n", "sketch"), marks.drop("n", "sketch")
+    nodes = branched(paths, 0)
     for level in range(LEVELS):
         groups = nodes.groupBy("node", "home").agg(F.count("*").alias("size"))
         mixed = groups.groupBy("node").agg(F.max(F.struct("size", "home")).alias("top"), F.sum("size").alias("all")).select(
             "node", F.col("top.home").alias("top"), (F.col("all") - F.col("top.size")).alias("strangers"))
-        nodes = cut_lineage(nodes.join(mixed.where("strangers > 0"), "node"))
+        nodes = cut_lineage(nodes.join(mixed.where("strangers > 0"), "node").join(sketches, "doc_id"))
         last = level == LEVELS - 1
         small = nodes.where(F.lit(last) | (F.col("strangers") <= NODE_LIMIT))
         x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
@@ -198,10 +202,11 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
             & plausible("x", "y", percent)).select(
             F.least(x("doc_id"), y("doc_id")).alias("a"), F.greatest(x("doc_id"), y("doc_id")).alias("b"))
         links = links.union(cut_lineage(confirmed(pairs)))
+        release_shuffles(docs.sparkSession)
         rest = nodes.where(F.col("strangers") > NODE_LIMIT).select(F.col("node").alias("parent"), "doc_id")
         if last or rest.isEmpty():
             return links
-        nodes = branched(rest.join(marks, "doc_id"), level + 1)
+        nodes = branched(rest.join(paths, "doc_id"), level + 1)
     return links
 
 
@@ -259,7 +264,7 @@ def around_pivots(compared: DataFrame, marks: DataFrame, percent: int) -> tuple[
 
 
 def with_pivots(nodes: DataFrame) -> DataFrame:
-    """Members of nodes with company, each with its node's pivot.
+    """Members a of nodes(node, doc_id) with the pivots b of their nodes and the pivots' weights.
 
     The pivot is the member whose nodes are largest in sum: the original of a
     group of edited copies shares more paths with the copies than they do with
@@ -268,9 +273,9 @@ def with_pivots(nodes: DataFrame) -> DataFrame:
     sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     shared = nodes.join(sizes, "node")
     weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    pivots = shared.join(weights, "doc_id").groupBy("node").agg(
-        F.max(F.struct("weight", "doc_id", "n", "sketch")).alias("pivot"))
-    return nodes.join(pivots, "node")
+    pivots = shared.join(weights, "doc_id").groupBy("node").agg(F.max(F.struct("weight", "doc_id")).alias("pivot"))
+    return shared.join(pivots, "node").select(
+        F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"), "pivot.weight").where("a <> b").distinct()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:

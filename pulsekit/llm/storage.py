@@ -31,3 +31,12 @@ def id_list(ids: DataFrame) -> DataFrame:
     """
     ids = cut_lineage(ids)
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished steps deleted.
+
+    Spark deletes them once the driver's JVM has collected their frames, which may take it half an hour. A job
+    of many steps calls this between them, or its old shuffles fill the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
