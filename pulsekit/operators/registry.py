@@ -77,3 +77,25 @@ def reconcile(readings: DataFrame, log: DataFrame, limits: Limits = DEFAULT_LIMI
     stale = matched.where(F.col("_new").isNull() | (F.col("_new") != F.col("_logged"))).select(
         F.lit("stale_log").alias("action"), "reading_id", F.col("_new").alias("anomaly_type")).distinct()
     return reflag.unionByName(add).unionByName(stale)
+
+
+def reflagged(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The readings whose stored flags differ from those of their rates."""
+    kind = anomaly_type(F.col("heart_rate"), limits)
+    return readings.where(~F.col("is_anomaly").eqNullSafe(kind.isNotNull()) | ~F.col("anomaly_type").eqNullSafe(kind))
+
+
+def corrected_flags(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The readings with flags recomputed from their rates."""
+    kind = anomaly_type(F.col("heart_rate"), limits)
+    return readings.withColumns({"is_anomaly": kind.isNotNull(), "anomaly_type": kind})
+
+
+def missing_log_rows(readings: DataFrame, log: DataFrame, detected_at: Column, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Log rows of the anomalous readings that have none, in the log's columns.
+
+    The id is the bitwise complement of the reading's: unique, the same in
+    every run, and negative, so it meets no id that the log's own sequence gave.
+    """
+    rows = anomaly_log_rows(readings, limits).join(log.select("reading_id"), "reading_id", "left_anti")
+    return rows.select(F.bitwise_not("reading_id").alias("id"), "*", detected_at.alias("detected_at")).select(*log.columns)

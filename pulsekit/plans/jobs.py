@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators import (activity, analytics, copies, deadletter, decode, detect, history, levels, metrics, monitor_stats,
+from ..operators import (activity, analytics, copies, deadletter, decode, detect, erasure, history, levels, metrics, monitor_stats,
                          quality, reports, registry, validate)
-from ..sources.tables import read_table, spread
+from ..sources.tables import TABLES, read_table, spread
 from . import ingest
 
 
@@ -536,6 +536,15 @@ def reclassify_stored(spark, data_dir):
     return registry.reconcile(_t(spark, data_dir, "stored_readings"), _t(spark, data_dir, "anomaly_log"))
 
 
+def _erased(spark, data_dir, customer_id):
+    session.configure(spark)
+    return erasure.erase({name: read_table(spark, data_dir, name) for name in TABLES}, customer_id)
+
+
+def erase_customer(spark, data_dir, customer_id="CUST-007"):
+    return erasure.counts(_erased(spark, data_dir, customer_id))
+
+
 def publish_readings(spark, data_dir):
     return decode.encode_readings(_t(spark, data_dir, "stored_readings"))
 
@@ -664,3 +673,37 @@ def write_deduplicated(spark, data_dir, out_dir):
     kept = session.cut_lineage(copies.deduplicate(readings, log))
     kept.select(*readings.columns).write.parquet(f"{out_dir}/stored_readings.parquet")
     copies.repointed_log(readings, log, kept).write.parquet(f"{out_dir}/anomaly_log.parquet")
+
+
+def write_erased(spark, data_dir, out_dir, customer_id):
+    """Write every table below out_dir without the rows and entries that name the customer.
+
+    out_dir must be a new folder; swapping the tables in is the catalog's job.
+    """
+    for name, table in _erased(spark, data_dir, customer_id).items():
+        table.where("fate <> 'removed'").drop("fate").write.parquet(f"{out_dir}/{name}.parquet")
+
+
+def write_persisted(spark, data_dir, out_path, run):
+    """Append the checked readings to the table at out_path as one run; repeating the run replaces its own rows only."""
+    from ..sources import sinks
+
+    sinks.replace_run(persist_readings(spark, data_dir), out_path, run)
+
+
+def write_reclassified(spark, readings_path, log_path):
+    """Correct stored flags in place and append the log rows that are missing.
+
+    The readings lie in one folder per UTC date (column date). Only dates with
+    a wrong flag are rewritten, so a second run writes nothing.
+    """
+    from ..sources import sinks
+
+    readings, log = spark.read.parquet(readings_path), spark.read.parquet(log_path)
+    # The log depends on the rates only, so it comes first, while the files of the readings are still those just listed.
+    missing = registry.missing_log_rows(readings, log, F.current_timestamp())
+    if not missing.isEmpty():
+        missing.write.mode("append").parquet(log_path)
+    days = registry.reflagged(readings).select("date").distinct()
+    corrected = registry.corrected_flags(readings.join(days, "date", "left_semi"))
+    sinks.replace_partitions(corrected.select(*readings.columns), readings_path, ("date",))

@@ -13,6 +13,7 @@ TABLES = (
     "dead_letters",
     "dq_snapshots",
     "metric_samples",
+    "monitor_samples",
 )
 
 
