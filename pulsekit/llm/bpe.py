@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pulsekit.llm.blocks import blocks
 from pulsekit.llm.pieces import Lexicon, gathered
 
+# Texts are encoded in blocks of this size; work arrays take about 60 bytes for each byte of a block.
+ENCODED_BYTES = 2 << 20
+
 
 def load_ranks(path: str) -> list[bytes]:
     """Token bytes in rank order from a rank file (base64 token and rank per line)."""
@@ -134,7 +137,7 @@ def encoder(path: str):
     def run(batches):
         lexicon = Lexicon(MergeReplay(tokens, pairs))
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), ENCODED_BYTES):
                 ids, firsts = lexicon.tokens(block)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, block.last - block.first).cast(pa.int64()),
