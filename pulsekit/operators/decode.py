@@ -46,9 +46,14 @@ def parse_object(text: Column) -> Column:
     trimmed = F.trim(text, F.lit(" \t\n\r"))
     looks = F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
-    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "long") == F.xxhash64(text), F.lit(False)) & F.try_variant_get(
-        wrapped, "$[2]", "variant").isNull()
-    return F.when(looks & single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def only(parsed: Column) -> Column:
+        single = F.coalesce(F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(text), F.lit(False)) & F.try_variant_get(
+            parsed, "$[2]", "variant").isNull()
+        return F.when(single, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    # Binding the parsed text to a name keeps it from being parsed again for each of its uses.
+    return F.when(looks, F.transform(F.array(wrapped), only)[0])
 
 
 def _field(v: Column, name: str) -> Column:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pulsekit.functions.isotime import parse_iso
 from pulsekit.operators import decode, validate
 
 from .helpers import messages, payload
@@ -124,3 +125,14 @@ def test_encode_then_decode_round_trip(spark):
     for got, want in zip(joined, sorted(rows)):
         assert got.decoded and got.customer_id == want[1] and got.heart_rate == want[2]
         assert got.event_ts == got.orig_ts and got.is_anomaly == want[4] and got.anomaly_type == want[5]
+
+
+def test_timestamp_is_taken_apart_once(spark):
+    df = spark.createDataFrame([("2026-01-01T12",), ("2026-01-01 12:30+23:15",), ("2026-01-01T12:00:00.5-17:59",),
+                                ("2026-02-30T12:00:00Z",), ("0000-01-01T00:00:00Z",), ("soon",), (None,)], "t string").select(
+        F.unix_micros(parse_iso(F.col("t"))).alias("us"))
+    noon = 1767268800000000
+    assert [r.us for r in df.collect()] == [
+        noon, noon + (30 * 60 - 23 * 3600 - 15 * 60) * 10**6, noon + 500_000 + (17 * 60 + 59) * 60 * 10**6, None,
+        -62167219200000000, None, None]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
