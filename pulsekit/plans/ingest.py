@@ -71,10 +71,15 @@ def outcomes(messages: DataFrame, customers: DataFrame,
     Keeps the message coordinates, payload, arrival time, failed rules,
     validation error and constraint violation for the sinks downstream.
     """
-    prepared = prepared_messages(messages)
-    # Rules run over every message in one pass; undecodable rows (null rate,
-    # so never a duplicate of a decoded row) have their rule results masked.
-    flagged = quality.with_rule_flags(prepared, params)
+    return judged(quality.with_rule_flags(prepared_messages(messages), params), customers, limits)
+
+
+def judged(flagged: DataFrame, customers: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The outcomes of prepared messages that have their rule columns.
+
+    Rules run over every message in one pass; undecodable rows (null rate, so
+    never a duplicate of a decoded row) have their rule results masked here.
+    """
     decoded = F.col("decoded")
     both = (
         flagged.withColumn("failed_rules", F.when(decoded, F.col("failed_rules")))

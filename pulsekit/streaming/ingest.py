@@ -23,6 +23,7 @@ from . import versions
 
 POSITION = ["partition", "offset"]
 BLOCK = 50_000  # offsets per landed-table partition, for pruning touched batches
+BROADCAST_ROWS = 1_000_000
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -34,29 +35,36 @@ def process(batch: DataFrame, batch_id: int, customers: DataFrame, root: str) ->
     """Work of one micro-batch."""
     p = _paths(root)
     spark = batch.sparkSession
-    new = batch.dropDuplicates(POSITION).withColumn("_block", F.floor(F.col("offset") / F.lit(BLOCK)).cast("long"))
+    # One task writes a block, so the landed table gains one file per topic partition and block.
+    new = batch.withColumn("_block", F.floor(F.col("offset") / F.lit(BLOCK)).cast("long")).repartition(
+        "partition", "_block").dropDuplicates(["_block", *POSITION])
     versions.write_version(new, p["landed"], batch_id, ("_block",))
     # A micro-batch touches few blocks of offsets; only their folders are read again.
-    blocks = [r["_block"] for r in new.select("_block").distinct().toLocalIterator()]
-    landed = spark.read.parquet(p["landed"]).where(F.col("_block").isin(blocks)).withColumn(
+    landed = spark.read.parquet(p["landed"])
+    run = F.col(RUN_COLUMN).cast("long")
+    blocks = [r["_block"] for r in landed.where(run == batch_id).select("_block").distinct().toLocalIterator()]
+    landed = landed.where(F.col("_block").isin(blocks)).withColumn(
         "_batch", F.floor(F.col("offset") / F.lit(quality.BATCH_SIZE)).cast("long"))
-    earlier = landed.where(F.col(RUN_COLUMN).cast("long") < batch_id).select(*POSITION)
-    fresh = new.select(*POSITION).join(earlier, POSITION, "left_anti")
-    touched = landed.where(F.col(RUN_COLUMN).cast("long") == batch_id).select("partition", "_batch").distinct()
-    rows = landed.join(touched, ["partition", "_batch"], "left_semi").drop(RUN_COLUMN, "_block", "_batch")
-    out = ingest.outcomes(rows, customers).join(fresh, POSITION, "left_semi").persist()
+    mine, earlier = landed.where(run == batch_id), landed.where(run < batch_id)
+    # Only earlier micro-batches can hold messages that came before, or other parts of a quality batch.
+    parts = earlier.join(mine.select("partition", "_batch").distinct(), ["partition", "_batch"], "left_semi").select(
+        *mine.columns).persist()
+    rows = mine.unionByName(parts).drop(RUN_COLUMN, "_block", "_batch")
+    flagged = quality.with_rule_flags(ingest.prepared_messages(rows), quality.DEFAULT_PARAMS).persist()
+    before = parts.select(*POSITION)
+    before = F.broadcast(before) if before.count() <= BROADCAST_ROWS else before
+    out = ingest.judged(flagged, customers).join(before, POSITION, "left_anti").persist()
     try:
+        versions.write_version(quality.history_rows(flagged.where("decoded")), p["snapshots"], batch_id)
         versions.write_version(out.drop("key", "value"), p["outcomes"], batch_id)
         stored = registry.stored_rows(out, F.col("arrived_at"))
         versions.write_version(stored, p["readings"], batch_id)
         versions.write_version(registry.anomaly_log_rows(stored), p["anomaly_log"], batch_id)
         env = deadletter.envelopes(out, ingest.failure_reason(out))
         versions.write_version(env, p["dead_letters"], batch_id)
-        prepared = ingest.prepared_messages(rows)
-        snaps = quality.history_rows(ingest.quality_flagged(prepared))
-        versions.write_version(snaps, p["snapshots"], batch_id)
     finally:
-        out.unpersist()
+        for kept in (parts, flagged, out):
+            kept.unpersist()
 
 
 def start(messages: DataFrame, customers: DataFrame, root: str, checkpoint: str,

@@ -110,3 +110,23 @@ def test_quiet_device_raises_live_alerts(spark, checkpoint_root):
     start = int(at(0).timestamp()) * 1_000_000
     assert sorted((r.alert_type, (r.alert_at_us - start) // 1_000_000) for r in live.collect()) == [
         ("delay", 30), ("failure", 120)]
+
+
+def test_late_part_of_a_quality_batch_decodes_once_and_lands_in_few_files(spark, checkpoint_root):
+    """Two deliveries share a quality batch and one message."""
+    from pulsekit.streaming import ingest as ingest_stream
+
+    customers = spark.createDataFrame([("CUST-001",)], "customer_id string")
+    values = [payload(timestamp=at(i).isoformat()) for i in range(40)]
+    root, every = str(checkpoint_root / "out"), messages(spark, values)
+    spread = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ingest_stream.process(every.where("offset <= 20"), 0, customers, root)
+        ingest_stream.process(every.where("offset >= 20"), 1, customers, root)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", spread)
+    assert sorted(r.offset for r in ingest_stream.read_outcomes(spark, root).collect()) == list(range(40))
+    assert [r.batch_size for r in ingest_stream.read_snapshots(spark, root).collect()] == [40]
+    landed = spark.read.parquet(f"{root}/landed")
+    assert landed.select(F.input_file_name()).distinct().count() == 2
