@@ -112,6 +112,12 @@ def test_quiet_device_raises_live_alerts(spark, checkpoint_root):
         ("delay", 30), ("failure", 120)]
 
 
+def test_live_readings_decode_each_payload_once(spark):
+    df = monitor.live_readings(messages(spark, [payload("CUST-001"), b"no reading", payload(None)]))
+    assert [(r.customer_id, r.offset, r.heart_rate) for r in df.collect()] == [("CUST-001", 0, 72)]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("xxhash64") <= 2
+
+
 def test_late_part_of_a_quality_batch_decodes_once_and_lands_in_few_files(spark, checkpoint_root):
     """Two deliveries share a quality batch and one message."""
     from pulsekit.streaming import ingest as ingest_stream
