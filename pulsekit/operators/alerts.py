@@ -15,10 +15,12 @@ evaluation where it no longer holds. Evaluations happen on a fixed grid
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import SECOND, from_micros
+from .cooldown import edges, whole_groups
 
 EVAL_STEP_S = 15
 EPISODE_COLUMNS = ("alert_name", "subject", "started_at", "fired_at", "resolved_at", "severity")
@@ -86,6 +88,7 @@ CRITICAL_ROUTE = ("critical", 10, 3600)
 GROUP_INTERVAL_S = 300
 # Rules whose subject is a device, for spikes with the direction behind it; others are grouped by name alone.
 DEVICE_ALERTS = ("HeartbeatDeviceDelayed", "HeartbeatDeviceFailed", "HeartbeatSuddenSpike")
+STRETCH = ["alert_name", "customer_id", "severity", "_stretch"]
 NOTICE = ("alert_name string, customer_id string, severity string, receiver string, notify_at long, kind string, "
           "firing array<string>, resolved array<string>")
 
@@ -121,6 +124,22 @@ def group_timeline(alerts: list[tuple[int, int | None, str]], wait: int, repeat:
             return
 
 
+def timelines(frames):
+    """The notices of every stretch, from alerts sorted by stretch, time and subject."""
+    for pdf in whole_groups(frames, STRETCH):
+        starts, notices = edges(pdf, STRETCH), []
+        fired, subjects = pdf["_a"].tolist(), pdf["subject"].tolist()
+        ends = [None if pd.isna(b) else int(b) for b in pdf["_b"]]
+        for a, b in zip(starts[:-1], starts[1:], strict=True):
+            name, customer, severity, until = pdf.loc[a, ["alert_name", "customer_id", "severity", "_until"]]
+            receiver, wait, repeat = CRITICAL_ROUTE if severity == "critical" else DEFAULT_ROUTE
+            found = list(zip(fired[a:b], ends[a:b], subjects[a:b], strict=True))
+            notices += [(name, customer, severity, receiver, *n) for n in group_timeline(
+                found, wait * SECOND, repeat * SECOND, GROUP_INTERVAL_S * SECOND, int(until))]
+        yield pd.DataFrame(notices, columns=[
+            "alert_name", "customer_id", "severity", "receiver", "notify_at", "kind", "firing", "resolved"])
+
+
 def notifications(episodes: DataFrame, as_of: Column) -> DataFrame:
     """Notices for fired episodes, grouped by alert name and device.
 
@@ -142,16 +161,7 @@ def notifications(episodes: DataFrame, as_of: Column) -> DataFrame:
     opens = F.coalesce(F.col("_a") > reach + F.lit(pause), F.lit(True)).cast("long")
     stretches = alerts.withColumn("_open", opens).withColumn("_stretch", F.sum("_open").over(group))
 
-    def fold(key, rows):
-        import pandas as pd
-
-        name, customer, severity, _ = key
-        receiver, wait, repeat = CRITICAL_ROUTE if severity == "critical" else DEFAULT_ROUTE
-        ends = [None if pd.isna(b) else int(b) for b in rows["_b"]]
-        found = sorted(zip(rows["_a"].tolist(), ends, rows["subject"], strict=True), key=lambda r: (r[0], r[2]))
-        notices = group_timeline(found, wait * SECOND, repeat * SECOND, GROUP_INTERVAL_S * SECOND, int(rows["_until"].iloc[0]))
-        return pd.DataFrame([(name, customer, severity, receiver, *n) for n in notices], columns=[
-            "alert_name", "customer_id", "severity", "receiver", "notify_at", "kind", "firing", "resolved"])
-
-    sent = stretches.groupBy("alert_name", "customer_id", "severity", "_stretch").applyInPandas(fold, NOTICE)
+    parts = int(episodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = stretches.repartition(parts, *STRETCH).sortWithinPartitions(*STRETCH, "_a", "subject")
+    sent = ordered.mapInPandas(timelines, NOTICE)
     return sent.withColumn("notify_at", from_micros(F.col("notify_at")))

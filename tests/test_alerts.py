@@ -130,3 +130,15 @@ def test_conditions_end_with_their_window(spark):
     letters = spark.createDataFrame([("db", at(k)) for k in range(60)] + [("db", at(90_000))], "reason_kind string, arrived_at timestamp")
     rows = alerts.sampled_episodes(alerting.dead_letter_rules(letters)).collect()
     assert len(rows) == 1 and 3600 <= (rows[0].resolved_at.replace(tzinfo=UTC) - at(0)).total_seconds() <= 3690
+
+
+def test_groups_of_alerts_are_worked_through_per_partition(spark):
+    """Fleets have far more groups than tasks, so a group costs no call of its own."""
+    base = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    eps = spark.createDataFrame(
+        [("HeartbeatDeviceFailed", f"CUST-{k:03d}", base, base, base + dt.timedelta(minutes=2), "critical") for k in range(20)],
+        "alert_name string, subject string, started_at timestamp, fired_at timestamp, resolved_at timestamp, severity string")
+    out = alerts.notifications(eps, F.lit(base + dt.timedelta(hours=1)))
+    assert "FlatMapGroupsInPandas" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.customer_id, r.kind) for r in out.collect()) == sorted(
+        (f"CUST-{k:03d}", kind) for k in range(20) for kind in ("firing", "resolved"))
