@@ -34,7 +34,7 @@ TREES = 8
 BRANCHES = 2
 LEVELS = 29
 NODE_LIMIT = 500
-AROUND = 15  # how far below the linking percentage a document still counts as near its pivot
+AROUND = 25  # how far below the linking percentage a document still counts as near its pivot
 # A sketch keeps two bits of each of 256 minwise values, as two bit-planes of four words. It differs in a
 # quarter fewer values than the sets do. Pairs are kept up to 5.4 standard deviations above that.
 SKETCHED = 256
@@ -167,12 +167,17 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
         ids = id_list(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
         return cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary"))
 
-    # Every document is compared with the most central plausible pivot of its nodes, then with the group's best one.
+    # Every document is compared with the most central pivot of its nodes that it may be linked with, or else that it
+    # may be near to, then with the group's best one. One without a pivot would meet each member of the group below.
     sketches = marks.select("doc_id", "n", "sketch")
     near = with_pivots(cut_lineage(branched(marks.drop("n", "sketch"), 0))).join(
         sketches.alias("m"), F.col("a") == F.col("m.doc_id")).join(
-        sketches.alias("pivot"), F.col("b") == F.col("pivot.doc_id")).where(plausible("m", "pivot", percent))
-    stars = cut_lineage(near.groupBy("a").agg(F.max(F.struct("weight", "b")).alias("best")).select("a", "best.b"))
+        sketches.alias("pivot"), F.col("b") == F.col("pivot.doc_id")).where(plausible("m", "pivot", percent - AROUND))
+    stars = cut_lineage(near.groupBy("a").agg(F.max(F.struct(
+        plausible("m", "pivot", percent).alias("close"), "weight", "b")).alias("best")).select("a", "best.b", "best.close"))
+    # A pivot that is itself a copy of a more central one takes its followers along; they are one group.
+    above = stars.where("close").select(F.col("a").alias("b"), F.col("b").alias("higher"))
+    stars = cut_lineage(stars.join(above, "b", "left").select("a", F.coalesce("higher", "b").alias("b")))
     release_shuffles(docs.sparkSession)
     sets = full(stars)
     compared = cut_lineage(with_sets(stars, sets).mapInArrow(differences, DIFFERENCES))
@@ -249,9 +254,12 @@ def around_pivots(compared: DataFrame, marks: DataFrame, percent: int) -> tuple[
         F.array().cast("array<long>"))
     pairs = None
     for left, right in (("own", F.col("own")), ("gone", gone)):
-        x = judged.where("not linked").select("a", "b", F.explode(left).alias("e")).alias("x")
-        y = judged.select("a", "b", "linked", F.explode(right).alias("e")).alias("y")
-        met = x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.e") == F.col("y.e")) & (F.col("x.a") != F.col("y.a"))).select(
+        x = judged.where("not linked").select("a", "b", "n", "apart", F.explode(left).alias("e")).alias("x")
+        y = judged.select("a", "b", "n", "apart", F.explode(right).alias("e")).alias("y")
+        # Two documents differ in at least as many shingles as their distances from the pivot do.
+        least = F.abs(F.col("x.apart") - F.col("y.apart"))
+        met = x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.e") == F.col("y.e")) & (F.col("x.a") != F.col("y.a"))
+                     & similar(F.col("x.n"), F.col("y.n"), least, percent)).select(
             F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.col("x.b").alias("home")).distinct()
         pairs = pairs.union(met) if pairs else met
     sides = [judged.select(F.col("a").alias(side), F.col("b").alias("home"), F.struct(

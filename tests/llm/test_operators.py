@@ -72,6 +72,23 @@ def test_similar_sets_part_in_some_nodes_only(base_session):
         assert sum(k == 2 for k in nodes.values()) == (near.TREES - 1) * near.BRANCHES
 
 
+def test_edited_copies_are_compared_in_proportion_to_their_number(docs, monkeypatch):
+    """Copies of one text, most of them too much edited to be linked with it or each other."""
+    pick = random.Random(9)
+    base = [f"w{k}" for k in range(150)]
+    rows = [" ".join(base)]
+    for i in range(600):
+        w = base.copy()
+        for place in pick.sample(range(len(w)), i % 12):
+            w[place] = f"x{pick.randrange(10**6)}"
+        rows.append(" ".join(w))
+    compared = []
+    with_sets = near.with_sets
+    monkeypatch.setattr(near, "with_sets", lambda pairs, sets: compared.append(pairs.count()) or with_sets(pairs, sets))
+    assert near.near_duplicates(docs(list(enumerate(rows)))).where("component_id = 0").count() > 100
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near.near_duplicates(docs([])).count() == 0
 
