@@ -35,6 +35,7 @@ BRANCHES = 2
 LEVELS = 29
 NODE_LIMIT = 500
 AROUND = 25  # how far below the linking percentage a document still counts as near its pivot
+BLOCK_BYTES = 1 << 20  # texts taken apart at once; a task's working arrays are many times as large
 # A sketch keeps two bits of each of 256 minwise values, as two bit-planes of four words. It differs in a
 # quarter fewer values than the sets do. Pairs are kept up to 5.4 standard deviations above that.
 SKETCHED = 256
@@ -53,7 +54,7 @@ MARKS = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long
 def signatures(batches):
     """Per document: set size, a 128-bit fingerprint of the set, minwise tokens and their sketch."""
     for batch in batches:
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), BLOCK_BYTES):
             sets = shingle_sets(block.lowered())
             sizes = np.array([len(s) for s in sets], np.int64)
             some = np.flatnonzero(sizes)
@@ -85,7 +86,7 @@ def signatures(batches):
 def full_sets(batches):
     """Per document: its distinct shingles as sorted 64-bit fingerprints."""
     for batch in batches:
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), BLOCK_BYTES):
             sets = [s.tobytes() for s in shingle_sets(block.lowered())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(block.first, block.last - block.first).cast(pa.int64()),
