@@ -35,6 +35,7 @@ BRANCHES = 2
 LEVELS = 29
 NODE_LIMIT = 500
 AROUND = 25  # how far below the linking percentage a document still counts as near its pivot
+CROWD = 20  # members in a pivot's nodes, on average, from which on it also takes documents it can't be linked with
 BLOCK_BYTES = 1 << 20  # texts taken apart at once; a task's working arrays are many times as large
 # A sketch keeps two bits of each of 256 minwise values, as two bit-planes of four words. It differs in a
 # quarter fewer values than the sets do. Pairs are kept up to 5.4 standard deviations above that.
@@ -169,11 +170,13 @@ def linked_classes(docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
         return cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles binary"))
 
     # Every document is compared with the most central pivot of its nodes that it may be linked with, or else that it
-    # may be near to, then with the group's best one. One without a pivot would meet each member of the group below.
+    # may be near to, then with the group's best one. One without a pivot would meet each member of the group below;
+    # that costs little where the group is small.
     sketches = marks.select("doc_id", "n", "sketch")
     near = with_pivots(cut_lineage(branched(marks.drop("n", "sketch"), 0))).join(
         sketches.alias("m"), F.col("a") == F.col("m.doc_id")).join(
-        sketches.alias("pivot"), F.col("b") == F.col("pivot.doc_id")).where(plausible("m", "pivot", percent - AROUND))
+        sketches.alias("pivot"), F.col("b") == F.col("pivot.doc_id")).where(
+        plausible("m", "pivot", percent) | (F.col("weight") > CROWD * TREES) & plausible("m", "pivot", percent - AROUND))
     stars = cut_lineage(near.groupBy("a").agg(F.max(F.struct(
         plausible("m", "pivot", percent).alias("close"), "weight", "b")).alias("best")).select("a", "best.b", "best.close"))
     # A pivot that is itself a copy of a more central one takes its followers along; they are one group.
