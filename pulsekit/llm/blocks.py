@@ -9,6 +9,7 @@ found on bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,17 +34,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the hash base and of its inverse (kept between blocks)."""
-    if len(_powers["up"]) < n:
-        for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:n], _powers["down"][:n]
+    """The first n powers of the hash base and of its inverse."""
+    both = np.full((2, n), [[_BASE], [_BASE_INVERSE]], np.uint64)
+    both[:, 0] = 1
+    up, down = np.multiply.accumulate(both, axis=1, out=both)
+    return up, down
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -69,6 +67,15 @@ class Block:
         return Block(self.first, self.last, _LOWER[self.data], self.offsets)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    Worker processes live on from task to task. Left to itself, each would keep the working arrays of its largest block.
+    """
+    if hasattr(ctypes.pythonapi, "malloc_trim"):
+        ctypes.pythonapi.malloc_trim(ctypes.c_size_t(0))
+
+
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks of at most `limit` bytes (or one longer text); null is empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -83,6 +90,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         last = min(max(last, first + 1), len(column))
         yield Block(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    release_memory()
 
 
 @dataclass

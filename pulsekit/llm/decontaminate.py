@@ -25,6 +25,7 @@ from pulsekit.llm.blocks import blocks, shingle_sets
 
 SMALL_ITEM = 8
 ITEM_BYTES = 16 << 20  # text of the items held at once
+BLOCK_BYTES = 1 << 20  # texts taken apart at once; a task's working arrays are many times as large
 HITS = "doc_id long, item_id long, n_shared long, n_shingles long"
 
 
@@ -77,7 +78,7 @@ class Items:
 
 def hits(items: Items, percent: int, texts: pa.Array):
     """Items whose containment in a text reaches the limit: (row, item, shared shingles, its shingles)."""
-    for block in blocks(texts):
+    for block in blocks(texts, BLOCK_BYTES):
         for k, shingles in enumerate(shingle_sets(block.lowered())):
             if len(shingles):
                 for i in items.candidates(shingles).tolist():

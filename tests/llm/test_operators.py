@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from datetime import datetime
@@ -310,3 +312,30 @@ def test_header_names_in_two_spellings(base_session):
     assert len(found) == 1 and found[0].match == "mismatch" and found[0].headers == {"Age": "1", "age": "2"}
     merged = frame.where("status = 200").select(revisits.merged_headers(frame.headers, frame.headers).alias("h")).first().h
     assert merged["vary"] == "a, b" and len(merged) == 2
+
+
+def test_workers_keep_little_memory():
+    """A process that took large batches apart holds little more than before: its next task may need the room."""
+    program = """
+import re
+import pyarrow as pa
+from pulsekit.llm import decontaminate, near
+from pulsekit.llm.blocks import blocks, shingle_sets
+
+def held():
+    return int(re.search(r"RssAnon:\\s+(\\d+)", open("/proc/self/status").read())[1]) / 1024
+
+def texts():
+    lines = [" ".join(str((i * 7919 + k * k) % 99991) for k in range(400)) for i in range(3000)]
+    yield pa.RecordBatch.from_pydict({"doc_id": range(len(lines)), "text": lines})
+
+sum(map(len, texts()))
+before = held()
+items = decontaminate.Items([1], shingle_sets(next(blocks(pa.array(["a b c d e f g h i j k l m n"])))))
+for step in (near.signatures, near.full_sets, decontaminate.keep_clean(items, 80)):
+    sum(map(len, step(texts())))
+print(held() - before)
+"""
+    done = subprocess.run([sys.executable, "-c", program], capture_output=True, text=True, check=True,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert float(done.stdout) < 60
