@@ -84,7 +84,7 @@ class Lexicon:
         self.clear()
 
     def clear(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted fingerprints, places in starts
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def tokens(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -92,19 +92,22 @@ class Lexicon:
         starts, firsts = split(block)
         ends = np.r_[starts[1:], len(block.data)]
         values, where, inverse = np.unique(piece_hashes(block, starts), return_index=True, return_inverse=True)
-        if len(self.slots) > self.limit:
+        if len(self.known) > self.limit:
             self.clear()
-        keys = values.tolist()
-        slots = np.fromiter((self.slots.get(k, -1) for k in keys), np.int64, len(keys))
-        new = np.flatnonzero(slots < 0)
+        at = np.searchsorted(self.known, values)
+        met = np.r_[self.known, np.uint64(0)][at] == values
+        met[at == len(self.known)] = False
+        slots = np.r_[self.slots, -1][at]
+        new = np.flatnonzero(~met)
         if len(new):
             raw = block.data.tobytes()
-            at = where[new]
-            ids, sizes = self.encode([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
-            slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.slots.update(zip(values[new].tolist(), slots[new].tolist(), strict=True))
-            self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(sizes)]
-            self.ids = np.r_[self.ids, ids]
+            spans = zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)
+            ids, sizes = self.encode([raw[a:b] for a, b in spans])
+            slots[new] = np.arange(len(self.known), len(self.known) + len(new))
+            # All at once: a task that fails here must not leave half of it to the next one.
+            self.known, self.slots, self.starts, self.ids = (
+                np.insert(self.known, at[new], values[new]), np.insert(self.slots, at[new], slots[new]),
+                np.r_[self.starts, self.starts[-1] + np.cumsum(sizes)], np.r_[self.ids, ids])
         picked = slots[inverse]
         sizes = self.starts[picked + 1] - self.starts[picked]
         totals = np.r_[0, np.cumsum(sizes)]

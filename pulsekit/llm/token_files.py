@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,20 @@ from pulsekit.llm.pieces import Lexicon
 from pulsekit.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 20
+# A worker process remembers the ids of this many distinct pieces, about 40 bytes each.
+KNOWN_PIECES = 1_200_000
 SHARDS = "part long, shard long, n_tokens long, levels int, doc_ids array<long>, sizes array<long>, planes binary"
 
 
 def piece_encoder(model: str):
     """Encode lists of pieces with a tokenizer given as JSON text."""
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    if isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        tokenizer.pre_tokenizer.use_regex = False  # pieces are split already
 
     def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = tokenizer.encode([p.decode() for p in pieces], is_pretokenized=True, add_special_tokens=False)
@@ -38,10 +44,16 @@ def piece_encoder(model: str):
     return encode
 
 
+@lru_cache(maxsize=1)
+def shared_lexicon(model: str) -> Lexicon:
+    """The pieces this worker process has met, kept from task to task, so that each is encoded once."""
+    return Lexicon(piece_encoder(model), KNOWN_PIECES)
+
+
 def shard_writer(model: str, end_id: int, shard_tokens: int):
     """From batches of (doc_id, text) in order to shards of whole documents."""
     def run(batches):
-        lexicon, part, shard = Lexicon(piece_encoder(model)), TaskContext.get().partitionId(), 0
+        lexicon, part, shard = shared_lexicon(model), TaskContext.get().partitionId(), 0
         doc_ids, rows, held = [], [], 0
 
         def packed():

@@ -47,10 +47,11 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray, levels: int) -> "WaveletMatrix":
         """Planes for values below 2 ** levels, highest bit first."""
         n, planes = len(values), []
+        values = values.astype(np.min_scalar_type((1 << levels) - 1))
         for k in reversed(range(levels)):
             bits = (values >> k & 1).astype(bool)
             planes.append(BitPlane.pack(bits))
-            values = np.concatenate([values[~bits], values[bits]])
+            values = np.concatenate([values.compress(~bits), values.compress(bits)])
         return cls(planes, n)
 
     def to_bytes(self) -> bytes:
@@ -68,8 +69,8 @@ class WaveletMatrix:
         out = np.zeros(self.n, np.uint32)
         for k, plane in enumerate(reversed(self.planes)):
             bits, above = plane.unpack(), np.empty(self.n, np.uint32)
-            above[~bits] = out[:plane.zeros]
-            above[bits] = out[plane.zeros:] | np.uint32(1 << k)
+            above[np.flatnonzero(~bits)] = out[:plane.zeros]
+            above[np.flatnonzero(bits)] = out[plane.zeros:] | np.uint32(1 << k)
             out = above
         return out
 

@@ -11,9 +11,12 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulsekit.llm import (article, bpe, decontaminate, lattice, near, personal, quality, repeats, revisits, token_files)
+from pulsekit.llm.blocks import blocks
+from pulsekit.llm.pieces import Lexicon
 from pulsekit.llm.wavelet import WaveletMatrix
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -142,6 +145,31 @@ def test_token_shards(base_session, docs, corpus, tmp_path):
         start += len(ids)
 
 
+def test_pieces_are_encoded_once_and_whole():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    ids, sizes = token_files.piece_encoder(model)([b" the", b"\n\na"])
+    assert (ids.tolist(), sizes.tolist()) == ([262, 628, 64], [1, 2])  # not split anew into two line ends
+
+    assert token_files.shared_lexicon(model) is token_files.shared_lexicon(model)
+    asked = []
+
+    def lengths(pieces):
+        asked.extend(pieces)
+        return np.array([len(p) for p in pieces], np.int32), np.ones(len(pieces), np.int64)
+
+    pick = random.Random(3)
+    texts = [" ".join("x" * pick.randint(1, 60) for _ in range(30)) for _ in range(20)]
+    for limit in (1000, 50):
+        asked.clear()
+        lexicon = Lexicon(lengths, limit)
+        for text in texts:
+            ids, firsts = lexicon.tokens(next(blocks(pa.array([text]))))
+            first, *rest = text.split(" ")
+            assert ids.tolist() == [len(first), *(len(w) + 1 for w in rest)] and firsts.tolist() == [0, 30]
+        assert (len(asked) == len(set(asked))) == (limit == 1000)
+
+
 def test_wavelet_matrix():
     values = np.random.default_rng(1).integers(0, 300, 5000)
     matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(values, 9).to_bytes(), len(values), 9)
